@@ -63,7 +63,8 @@ def in_scope(target: DataFrame, scope) -> DataFrame:
 
 def merge_plan(target: DataFrame, source: DataFrame, keys: list[str], compare: list[str],
                scope=None, defaults: dict | None = None, null_safe: bool = False,
-               check_duplicates: bool = True) -> DataFrame:
+               check_duplicates: bool = True,
+               update_columns: list[str] | None = None) -> DataFrame:
     """Tag every row of a three-way merge with its action and its new values.
 
     Output: the target's columns, then ``action``. Matched rows are updated when a
@@ -71,12 +72,15 @@ def merge_plan(target: DataFrame, source: DataFrame, keys: list[str], compare: l
     compared column from the source, NULLs included, and keeps target-only columns.
     Inserted rows take source values, then ``defaults`` for columns the source lacks.
     Deleted rows keep their target values and are dropped by ``merged``.
+    ``update_columns`` widens what an update copies (by default the compared columns),
+    for example to replace a whole row when only some columns decide whether it changed.
 
     One full outer join on the key does all matching; the target's scope is marked before
     it, by a join to the (small) scope keys that the planner broadcasts when it measures
     them small enough.
     """
     defaults = defaults or {}
+    copied = set(update_columns or compare) | set(compare)
     tcols = target.columns
     scols = set(source.columns)
     if check_duplicates:
@@ -107,7 +111,7 @@ def merge_plan(target: DataFrame, source: DataFrame, keys: list[str], compare: l
         if c in keys:
             i = keys.index(c)
             v = F.when(F.col("_s").isNotNull(), F.col(f"_k{i}")).otherwise(F.col(f"_j{i}"))
-        elif c in compare:
+        elif c in copied:
             v = F.when(from_source, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}"))
         else:
             if c in scols:
