@@ -37,7 +37,7 @@ def max_key(history: DataFrame, sk: str) -> int:
 
 
 def scd_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked: list[str],
-              overwritten: list[str], as_of, sk: str) -> DataFrame:
+              overwritten: list[str], as_of, sk: str, with_actions: bool = False) -> DataFrame:
     """Merge a staged extract into a history dimension; returns the whole new history.
 
     For each source row whose key has open versions: when a tracked column differs
@@ -45,7 +45,8 @@ def scd_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked: l
     version opens; otherwise open versions whose overwritten columns differ take the
     source's values in place. A source key without an open version opens one. New
     versions get surrogate keys above every existing key. Closed versions and keys absent
-    from the source are returned unchanged.
+    from the source are returned unchanged. ``with_actions`` adds ``_action`` ('opened',
+    'closed', 'overwritten' or NULL) for counting what changed.
     """
     day = run_date(as_of)
     hcols = history.columns
@@ -79,7 +80,8 @@ def scd_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked: l
         else:
             v = F.col(c)
         updated.append(v.cast(history.schema[c].dataType).alias(c))
-    kept = kept.select(*updated)
+    action = F.when(close, "closed").when(overwrite, "overwritten")
+    kept = kept.select(*updated, action.alias("_action"))
 
     opening = j.filter(F.col("_s").isNotNull() &
                        (F.col("_h").isNull() | (F.col("_key_tracked") & (F.col("_first") == 1))))
@@ -89,17 +91,20 @@ def scd_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked: l
               CURRENT: F.lit("Y")}
     fresh = opening.select(*[
         (values[c] if c in values else (F.col(c) if c in opening.columns else F.lit(None)))
-        .cast(history.schema[c].dataType).alias(c) for c in hcols])
-    return passive.unionByName(kept).unionByName(fresh)
+        .cast(history.schema[c].dataType).alias(c) for c in hcols],
+        F.lit("opened").alias("_action"))
+    out = (passive.withColumn("_action", F.lit(None).cast("string"))
+           .unionByName(kept).unionByName(fresh))
+    return out if with_actions else out.drop("_action")
 
 
 def expire_missing(history: DataFrame, current: DataFrame, keys: list[str], as_of,
-                   flag_col: str | None = None) -> DataFrame:
+                   flag_col: str | None = None, with_actions: bool = False) -> DataFrame:
     """Close open versions whose key left the current-state table.
 
     The two dates are set to ``as_of``; the flag column changes only when ``flag_col`` is
     given. One join to the distinct current keys does the work; a history row with a
-    NULL key part is never expired.
+    NULL key part is never expired. ``with_actions`` adds ``_action`` ('expired' or NULL).
     """
     day = run_date(as_of)
     present = current.select(*keys).distinct().withColumn("_present", F.lit(True))
@@ -114,6 +119,8 @@ def expire_missing(history: DataFrame, current: DataFrame, keys: list[str], as_o
         else:
             v = F.col(c)
         out.append(v.cast(history.schema[c].dataType).alias(c))
+    if with_actions:
+        out.append(F.when(gone, "expired").alias("_action"))
     return j.select(*out)
 
 

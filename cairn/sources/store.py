@@ -99,6 +99,16 @@ class TableStore:
         aligned.write.mode("errorifexists").parquet(folder)
         return self._commit(name, list(head["paths"]) + [folder], current.schema)
 
+    def adopt(self, name: str, paths: list[str], schema: T.StructType | None = None) -> int:
+        """Commit existing Parquet files as a new version of ``name`` without copying.
+
+        The files are only read, never changed: a later write of the table lands in a
+        new folder of this store.
+        """
+        if schema is None:
+            schema = self.spark.read.parquet(*paths).schema
+        return self._commit(name, list(paths), schema)
+
     def create_if_absent(self, name: str, schema: T.StructType) -> bool:
         """Create an empty table with ``schema`` unless one exists; True when created."""
         if self.exists(name):
