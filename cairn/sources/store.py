@@ -40,20 +40,28 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self._heads: dict | None = None
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return None
+    def _load_heads(self) -> dict:
+        """Newest commit record per table, read from the log once per store object.
+
+        The store assumes a single writer, so after the first read the object keeps its
+        view current by recording its own commits.
+        """
+        if self._heads is None:
+            self._heads = {}
+            try:
+                log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+                for row in log.collect():
+                    head = self._heads.get(row["table_name"])
+                    if head is None or row["version"] > head["version"]:
+                        self._heads[row["table_name"]] = row.asDict()
+            except AnalysisException:
+                pass
+        return self._heads
 
     def _head(self, name: str):
-        log = self._log()
-        if log is None:
-            return None
-        rows = (log.filter(F.col("table_name") == name)
-                .orderBy(F.col("version").desc()).limit(1).collect())
-        return rows[0] if rows else None
+        return self._load_heads().get(name)
 
     def exists(self, name: str) -> bool:
         return self._head(name) is not None
@@ -77,6 +85,8 @@ class TableStore:
         record = self.spark.createDataFrame(
             [(name, version, paths, schema.json(), datetime.now(timezone.utc))], LOG_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._load_heads()[name] = {"table_name": name, "version": version,
+                                    "paths": list(paths), "schema_json": schema.json()}
         return version
 
     def _new_folder(self, name: str) -> str:

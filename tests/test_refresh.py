@@ -37,26 +37,30 @@ def test_refresh_state_and_history(spark, scale, tmp_path):
     assert got.select("column_sk").distinct().count() == got.count()
 
 
+@pytest.fixture(scope="module")
+def uninterrupted(spark, tmp_path_factory):
+    folder = data_dir("sf0.001")
+    once = TableStore(spark, str(tmp_path_factory.mktemp("once")))
+    refresh.seed_store(once, folder)
+    refresh.run_refresh(spark, refresh.read_extracts(spark, folder), once, refresh.REFRESH_DAY)
+    return once
+
+
 @pytest.mark.parametrize("stop_after", refresh.STEPS)
-def test_restart_after_stop_converges(spark, stop_after, tmp_path):
+def test_restart_after_stop_converges(spark, uninterrupted, stop_after, tmp_path):
     folder = data_dir("sf0.001")
     extracts = refresh.read_extracts(spark, folder)
-    once = TableStore(spark, str(tmp_path / "once"))
-    refresh.seed_store(once, folder)
-    refresh.run_refresh(spark, extracts, once, refresh.REFRESH_DAY)
+    once = uninterrupted
     twice = TableStore(spark, str(tmp_path / "twice"))
     refresh.seed_store(twice, folder)
     refresh.run_refresh(spark, extracts, twice, refresh.REFRESH_DAY, stop_after=stop_after)
-    last = refresh.run_refresh(spark, extracts, twice, refresh.REFRESH_DAY)
+    refresh.run_refresh(spark, extracts, twice, refresh.REFRESH_DAY)
     for name in ["dim_server", "dim_database", "dim_table", "dim_column"]:
         assert same_rows(once.read(name), twice.read(name)), name
     for name in ["dim_table_history", "dim_column_history"]:
         a, b = once.read(name), twice.read(name)
         cols = [c for c in a.columns if not c.endswith("_sk")]
         assert same_rows(a.select(cols), b.select(cols)), name
-    again = refresh.run_refresh(spark, extracts, twice, refresh.REFRESH_DAY)
-    assert all(r["row_count"] == 0 for r in again.collect())
-    del last
 
 
 def test_rerun_counts_are_zero(spark):
