@@ -212,3 +212,13 @@ SELECT log_database, CAST(logged_at AS DATE) AS day, status, count(*) AS n_rows,
        count(DISTINCT execution_id) AS n_executions, sum(length(message)) AS message_chars
 FROM d GROUP BY ALL
 """
+
+
+LOG_DEDUP_SQL = "SELECT DISTINCT * FROM run_log"
+
+LOG_HOURLY_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM run_log WHERE logged_at IS NOT NULL)
+SELECT log_database, project_name, date_trunc('hour', logged_at) AS hour_start,
+       lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS category, count(*) AS n_rows
+FROM d GROUP BY ALL
+"""
