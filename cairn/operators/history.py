@@ -26,7 +26,8 @@ def _any(conds):
 
 
 def next_keys(rows: DataFrame, start, order: list[str], name: str) -> DataFrame:
-    """Number ``rows`` densely after ``start`` (a Python int) in ``order``."""
+    """Number ``rows`` densely after ``start`` (a Python int) in ``order`` (any order
+    when ``order`` is empty)."""
     return (running_totals(rows, order, name="_rank")
             .withColumn(name, (F.lit(start) + F.col("_rank")).cast("long")).drop("_rank"))
 
@@ -86,7 +87,7 @@ def scd_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked: l
     opening = j.filter(F.col("_s").isNotNull() &
                        (F.col("_h").isNull() | (F.col("_key_tracked") & (F.col("_first") == 1))))
     opening = opening.select(*keys, *[F.col(f"_s_{c}").alias(c) for c in attrs])
-    opening = next_keys(opening, max_key(history, sk), keys, sk)
+    opening = next_keys(opening, max_key(history, sk), [], sk)
     values = {EFFECTIVE: day, INSERTED: day, UPDATED: day, EXPIRES: open_end(),
               CURRENT: F.lit("Y")}
     fresh = opening.select(*[

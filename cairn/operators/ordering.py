@@ -1,19 +1,20 @@
 """Positions in a global order without funnelling rows through one task.
 
 A window ordered over a whole table runs on a single partition. Instead the rows are
-range-partitioned on the order, each partition computes running sums locally, and a
-table with one row per partition supplies the offsets. The locally numbered rows are
-checkpointed first, so that the offsets and the rows they are added to come from the same
-partitioning even if an executor is lost and a stage is recomputed.
+range-partitioned on the order and sorted within each partition; every row is then tagged
+with its partition index and a monotonically increasing id (partition index in the high
+bits, position within the partition in the low bits), and the tagged rows are
+checkpointed so that the numbering is fixed even if an executor is lost and a stage
+reruns. A table with one row per partition supplies each partition's offset.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+# monotonically_increasing_id keeps the row's position within its partition in these bits
+_ROW_BITS = 33
 
 
 def running_totals(df: DataFrame, order: list, weight: str | None = None,
@@ -22,34 +23,34 @@ def running_totals(df: DataFrame, order: list, weight: str | None = None,
     including this one in ``order``.
 
     ``order`` is a list of column names or sort expressions; rows that tie on it may be
-    numbered in any order. Only the columns of ``df`` travel through the running-sum step,
-    so callers should select what they need first.
+    numbered in any order. With an empty ``order`` the rows are numbered densely in the
+    order they already have, which skips the range shuffle. Counting rows needs no
+    further shuffle; a weighted sum adds a window over each partition's own rows.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    out_schema = T.StructType(df.schema.fields + [
-        T.StructField("_part", T.IntegerType()), T.StructField("_local", T.LongType())])
-
-    def local_sums(batches):
-        part = TaskContext.get().partitionId()
-        carried = 0
-        for pdf in batches:
-            w = pdf[weight].fillna(0).astype("int64") if weight else pd.Series(
-                1, index=pdf.index, dtype="int64")
-            sums = w.cumsum() + carried
-            if len(sums):
-                carried = int(sums.iloc[-1])
-            yield pdf.assign(_part=part, _local=sums.astype("int64"))
-
-    numbered = ranged.mapInPandas(local_sums, out_schema).checkpoint()
-    totals = numbered.groupBy("_part").agg(F.max("_local").alias("_total"))
+    if order:
+        sort_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+        ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    else:
+        ranged = df
+    tagged = ranged.select("*", F.spark_partition_id().alias("_part"),
+                           F.monotonically_increasing_id().alias("_id")).checkpoint()
+    if weight is None:
+        local = tagged.withColumn(
+            "_local", F.col("_id") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS) + 1)
+        totals = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_total"))
+    else:
+        w = F.coalesce(F.col(weight).cast("long"), F.lit(0))
+        within = (Window.partitionBy("_part").orderBy("_id")
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        local = tagged.withColumn("_local", F.sum(w).over(within))
+        totals = tagged.groupBy("_part").agg(F.sum(w).alias("_total"))
     offsets = totals.select(
         "_part",
         F.coalesce(F.sum("_total").over(
             Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)).alias("_offset"))
-    return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.col("_local") + F.col("_offset"))
-            .drop("_part", "_local", "_offset"))
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
+            .drop("_part", "_id", "_local", "_offset"))
