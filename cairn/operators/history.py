@@ -191,3 +191,20 @@ def reconcile(state: DataFrame, history: DataFrame, keys: list[str],
                for k in keys]
     return (j.select(*key_out, finding.alias("finding"))
             .filter(F.col("finding").isNotNull()).distinct())
+
+
+def churn_by_month(history: DataFrame, group: list[str]) -> DataFrame:
+    """Versions opened and closed per group and calendar month.
+
+    A version counts as opened in the month of its effective date and as closed in the
+    month of its expiration date unless it is still open. One aggregation with map-side
+    combining; a group holding most of the history is combined like any other.
+    """
+    opened = history.select(*group, F.trunc(EFFECTIVE, "month").alias("month"),
+                            F.lit(1).alias("_o"), F.lit(0).alias("_c"))
+    closed = (history.filter(~is_open(EXPIRES))
+              .select(*group, F.trunc(EXPIRES, "month").alias("month"),
+                      F.lit(0).alias("_o"), F.lit(1).alias("_c")))
+    return (opened.unionByName(closed).groupBy(*group, "month")
+            .agg(F.sum("_o").cast("long").alias("versions_opened"),
+                 F.sum("_c").cast("long").alias("versions_closed")))

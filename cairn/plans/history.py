@@ -173,3 +173,22 @@ SELECT DISTINCT
     AS finding
 FROM j WHERE NOT hi OR NOT st OR diff
 """
+
+
+def column_churn_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Column versions opened and closed per database and month, to see where schemas
+    change most and how retention of history grows."""
+    return ops.churn_by_month(read_table(spark, folder, "column_history"),
+                              ["server_name", "database_name"])
+
+
+COLUMN_CHURN_BY_MONTH_SQL = """
+WITH e AS (SELECT server_name, database_name, date_trunc('month', row_effective_date) AS month,
+                  1 AS o, 0 AS c FROM column_history
+           UNION ALL
+           SELECT server_name, database_name, date_trunc('month', row_expiration_date), 0, 1
+           FROM column_history WHERE row_expiration_date <> DATE '9999-12-31')
+SELECT server_name, database_name, CAST(month AS DATE) AS month,
+       sum(o)::BIGINT AS versions_opened, sum(c)::BIGINT AS versions_closed
+FROM e GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ CASES = [
     (history.history_as_of, history.HISTORY_AS_OF_SQL),
     (history.history_integrity_check, history.HISTORY_INTEGRITY_CHECK_SQL),
     (history.state_history_reconcile, history.STATE_HISTORY_RECONCILE_SQL),
+    (history.column_churn_by_month, history.COLUMN_CHURN_BY_MONTH_SQL),
 ]
 
 
