@@ -105,11 +105,13 @@ def overlapping_executions(summary: DataFrame, family_prefix: str) -> DataFrame:
     #{b: b.first <= a.last} - #{b: b.last < a.first} - 1, because every b ending before a
     starts also starts before a ends. Both counts are running totals over one sorted
     sequence of start (or end) events and query points, so no pair of executions is ever
-    formed, however many overlap.
+    formed, however many overlap. The family's executions (one row each) are checkpointed
+    once, since three plans read them.
     """
     fam = (summary.filter(starts_with_ignoring_case("project_name", family_prefix) &
                           F.col("first_at").isNotNull() & F.col("last_at").isNotNull())
-           .select("execution_id", "project_name", "first_at", "last_at"))
+           .select("execution_id", "project_name", "first_at", "last_at")
+           .checkpoint())
 
     def counted(event_time: str, probe_time: str, event_kind: int, probe_kind: int) -> DataFrame:
         events = fam.select(F.col(event_time).alias("_t"), F.lit(event_kind).alias("_k"),

@@ -82,9 +82,12 @@ class TableStore:
 
     def _commit(self, name: str, paths: list[str], schema: T.StructType) -> int:
         version = self.version(name) + 1
-        record = self.spark.createDataFrame(
-            [(name, version, paths, schema.json(), datetime.now(timezone.utc))], LOG_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(self.log_path)
+        record = self.spark.range(1).select(
+            F.lit(name).alias("table_name"), F.lit(version).cast("long").alias("version"),
+            F.array(*[F.lit(p) for p in paths]).cast("array<string>").alias("paths"),
+            F.lit(schema.json()).alias("schema_json"),
+            F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("committed_at"))
+        record.write.mode("append").parquet(self.log_path)
         self._load_heads()[name] = {"table_name": name, "version": version,
                                     "paths": list(paths), "schema_json": schema.json()}
         return version
