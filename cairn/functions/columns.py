@@ -104,3 +104,17 @@ def differs(a: Column, b: Column, null_safe: bool) -> Column:
     if null_safe:
         return ~a.eqNullSafe(b)
     return F.coalesce(a != b, F.lit(False))
+
+
+def path_parts(path: str | Column, root_pattern: str, separator: str = "\\") -> dict:
+    """Relative name, base name and extension of a file path below a root.
+
+    ``root_pattern`` is a regular expression matching everything up to and including the
+    root folder's trailing slash. The relative name uses ``separator`` between folders;
+    the extension is what follows the last dot of the file name, without the dot.
+    """
+    relative = F.regexp_replace(col(path), root_pattern, "")
+    name = F.regexp_extract(relative, r"([^/]*)$", 1)
+    return {"full_name": F.replace(relative, F.lit("/"), F.lit(separator)),
+            "base_name": F.regexp_extract(name, r"^(.*)\.[^.]*$", 1),
+            "extension": F.regexp_extract(name, r"\.([^.]*)$", 1)}

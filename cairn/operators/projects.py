@@ -6,7 +6,7 @@ ingested code cells exactly (trailing spaces and case count).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.columns import new_id, starts_with_ignoring_case
@@ -124,7 +124,8 @@ def dependency_groups(links: DataFrame) -> DataFrame:
     linked. Labels start as the project's own name and repeatedly take the smallest label
     among projects sharing a resource, computed as one aggregate per resource and one per
     project, until no label changes; that takes at most one round more than the longest
-    chain of links. Each round is checkpointed so the lineage stays short. Returns project_name, group_name (smallest name in the group), group_size.
+    chain of links. Each round is checkpointed so the lineage stays short. Returns
+    project_name, group_name (smallest name in the group) and group_size.
     """
     links = links.select("project_name", "resource").distinct().checkpoint()
     labels = links.select("project_name").distinct().withColumn("label", F.col("project_name"))
@@ -149,31 +150,62 @@ def dependency_groups(links: DataFrame) -> DataFrame:
             .select("project_name", F.col("label").alias("group_name"), "group_size"))
 
 
-def peer_constraints(projects: DataFrame, prefix: str, rule_id: int,
+def peer_constraints(projects: DataFrame, prefix: str, rule_id,
                      wait_quantity: int = 1, wait_unit: str = "Minutes") -> DataFrame:
     """One no-concurrent-run constraint per project of a family, listing all its ids.
 
     The family's id list is one global aggregate (bounded by the family's size) joined to
-    every member, which is the one-row side of the join.
+    every member, which is the one-row side of the join. ``rule_id`` is a number or the
+    one-row frame of ``rule_lookup``; a missing rule gives a NULL rule id.
     """
     family = projects.filter(starts_with_ignoring_case("project_name", prefix)) \
         .select("project_id").distinct()
     listed = family.agg(F.array_join(
         F.transform(F.array_sort(F.collect_list("project_id")), lambda x: x.cast("string")),
         ",").alias("referenced_projects"))
+    if isinstance(rule_id, DataFrame):
+        listed = listed.crossJoin(rule_id.select(F.col("rule_id").alias("_rule")).limit(1)
+                                  .unionByName(listed.sparkSession.createDataFrame(
+                                      [(None,)], "_rule int")).groupBy()
+                                  .agg(F.first("_rule", ignorenulls=True).alias("_rule")))
+        rule = F.col("_rule")
+    else:
+        rule = F.lit(rule_id)
     return (family.crossJoin(F.broadcast(listed))
             .select(new_id().alias("id"), F.lit(wait_quantity).cast("int")
                     .alias("wait_time_quantity"), F.lit(wait_unit).alias("wait_time_unit"),
-                    "project_id", F.lit(rule_id).cast("int").alias("rule_id"),
+                    "project_id", rule.cast("int").alias("rule_id"),
                     "referenced_projects", F.lit(None).cast("int").alias("rule_quantity"),
                     F.lit(None).cast("string").alias("rule_date_part")))
 
 
+def rule_lookup(rules: DataFrame, rule: str, qualifier: str | None = None) -> DataFrame:
+    """The id of a named rule as a frame of at most one row (column ``rule_id``).
+
+    Like a scalar subquery, a missing rule gives no row, so a delete keyed on it deletes
+    nothing and a constraint built from it gets a NULL rule id; two matching rules are an
+    error rather than a silent choice.
+    """
+    hit = rules.filter(F.col("rule") == rule)
+    if qualifier is not None:
+        hit = hit.filter(F.col("rule_qualifier") == qualifier)
+    counted = hit.select("rule_id", F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"))
+    return counted.filter(F.when(F.col("_n") > 1, F.raise_error(
+        F.lit(f"rule {rule!r} matches several rules"))).otherwise(F.lit(True))).select("rule_id")
+
+
 def delete_by_lookup(constraints: DataFrame, projects: DataFrame, prefix: str,
-                     rule_id: int) -> DataFrame:
-    """Constraint rows kept after deleting the rule's rows of the family's projects."""
+                     rule_id) -> DataFrame:
+    """Constraint rows kept after deleting the rule's rows of the family's projects.
+
+    ``rule_id`` is a number or the one-row frame of ``rule_lookup``.
+    """
     family = (projects.filter(starts_with_ignoring_case("project_name", prefix))
-              .select("project_id").distinct().withColumn("rule_id", F.lit(rule_id)))
+              .select("project_id").distinct())
+    if isinstance(rule_id, DataFrame):
+        family = family.crossJoin(F.broadcast(rule_id.select(F.col("rule_id").cast("int"))))
+    else:
+        family = family.withColumn("rule_id", F.lit(rule_id))
     return constraints.join(broadcast_if_small(family), ["project_id", "rule_id"], "left_anti")
 
 

@@ -180,3 +180,25 @@ def test_notebook_source_shapes_and_bad_json(spark):
     assert rows["z.ipynb"]["parse_error"] and rows["z.ipynb"]["cell_index"] is None
     (sql,) = sql_file_cells(files).collect()
     assert sql["code"] == "/* not json */ select 1" and sql["cell_name"] is None
+
+
+def test_rule_lookup_missing_rule_deletes_nothing_and_gives_null(spark):
+    from cairn.operators import projects as proj
+    # made-up projects and rules for the test
+    projects = spark.createDataFrame([(10, "Catalog Refresh"), (2, "catalog refresh b"),
+                                      (1, "Catalog Refresh - c"), (7, "Other")],
+                                     "project_id long, project_name string")
+    rules = spark.createDataFrame([(3, "Cannot Run While Any", "Running")],
+                                  "rule_id int, rule string, rule_qualifier string")
+    prior = spark.createDataFrame([(10, 3), (2, 5), (7, 3)], "project_id long, rule_id int")
+    found = proj.rule_lookup(rules, "Cannot Run While Any", "Running")
+    kept = sorted(tuple(r) for r in proj.delete_by_lookup(prior, projects, "catalog refresh",
+                                                          found).collect())
+    assert kept == [(2, 5), (7, 3)]
+    missing = proj.rule_lookup(rules, "No Such Rule")
+    assert proj.delete_by_lookup(prior, projects, "catalog refresh", missing).count() == 3
+    rows = proj.peer_constraints(projects, "catalog refresh", missing).collect()
+    assert len(rows) == 3 and all(r["rule_id"] is None for r in rows)
+    assert {r["referenced_projects"] for r in rows} == {"1,2,10"}
+    rows = proj.peer_constraints(projects, "catalog refresh", found).collect()
+    assert all(r["rule_id"] == 3 for r in rows)
