@@ -24,7 +24,8 @@ def build_session(master: str | None = None, app_name: str = "cairn",
     Adaptive execution coalesces small shuffle partitions, converts joins to broadcast
     joins only when the measured size of one side is below the threshold, and splits
     skewed join partitions. Time is pinned to UTC so that dates derived from timestamps do
-    not depend on the machine.
+    not depend on the machine. Streaming state lives in RocksDB, so state keyed on log
+    ids can outgrow executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,6 +37,9 @@ def build_session(master: str | None = None, app_name: str = "cairn",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # streaming state (seen log ids, running aggregates) spills to local disk
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
