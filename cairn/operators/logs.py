@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.columns import normalized_category, starts_with_ignoring_case, trim_space
 from cairn.operators.ordering import running_totals
+from cairn.session import checkpointed
 
 LOG_COLUMNS = ["log_id", "log_database", "logged_at", "category", "project_name",
                "package_name", "execution_id", "status", "duration_ms", "message"]
@@ -110,8 +111,8 @@ def overlapping_executions(summary: DataFrame, family_prefix: str) -> DataFrame:
     """
     fam = (summary.filter(starts_with_ignoring_case("project_name", family_prefix) &
                           F.col("first_at").isNotNull() & F.col("last_at").isNotNull())
-           .select("execution_id", "project_name", "first_at", "last_at")
-           .checkpoint())
+           .select("execution_id", "project_name", "first_at", "last_at"))
+    fam = checkpointed(fam)
 
     def counted(event_time: str, probe_time: str, event_kind: int, probe_kind: int) -> DataFrame:
         events = fam.select(F.col(event_time).alias("_t"), F.lit(event_kind).alias("_k"),

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.session import checkpointed
+
 # monotonically_increasing_id keeps the row's position within its partition in these bits
 _ROW_BITS = 33
 
@@ -34,8 +36,8 @@ def running_totals(df: DataFrame, order: list, weight: str | None = None,
         ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
     else:
         ranged = df
-    tagged = ranged.select("*", F.spark_partition_id().alias("_part"),
-                           F.monotonically_increasing_id().alias("_id")).checkpoint()
+    tagged = checkpointed(ranged.select("*", F.spark_partition_id().alias("_part"),
+                                        F.monotonically_increasing_id().alias("_id")))
     if weight is None:
         local = tagged.withColumn(
             "_local", F.col("_id") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS) + 1)

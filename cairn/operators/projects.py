@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cairn.functions.columns import new_id, starts_with_ignoring_case
 from cairn.operators.logs import broadcast_if_small
 from cairn.operators.sync import replace_where
+from cairn.session import checkpointed
 
 REFERENCE = ["project_name", "full_name", "cell_name", "sequence_number"]
 
@@ -127,20 +128,20 @@ def dependency_groups(links: DataFrame) -> DataFrame:
     chain of links. Each round is checkpointed so the lineage stays short. Returns
     project_name, group_name (smallest name in the group) and group_size.
     """
-    links = links.select("project_name", "resource").distinct().checkpoint()
+    links = checkpointed(links.select("project_name", "resource").distinct())
     labels = links.select("project_name").distinct().withColumn("label", F.col("project_name"))
-    labels = labels.checkpoint()
+    labels = checkpointed(labels)
     while True:
         per_resource = (links.filter(F.col("resource").isNotNull())
                         .join(labels, "project_name")
                         .groupBy("resource").agg(F.min("label").alias("_r")))
         offered = (links.join(per_resource, "resource")
                    .groupBy("project_name").agg(F.min("_r").alias("_offer")))
-        updated = (labels.join(offered, "project_name", "left")
-                   .select("project_name",
-                           F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                           (F.col("_offer") < F.col("label")).alias("_moved"))
-                   .checkpoint())
+        updated = checkpointed(
+            labels.join(offered, "project_name", "left")
+            .select("project_name",
+                    F.least("label", F.coalesce("_offer", "label")).alias("label"),
+                    (F.col("_offer") < F.col("label")).alias("_moved")))
         moved = updated.filter(F.coalesce("_moved", F.lit(False))).limit(1).count()
         labels = updated.drop("_moved")
         if not moved:

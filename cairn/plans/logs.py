@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import logs as ops
-from cairn.session import new_run_folder
+from cairn.session import checkpointed, new_run_folder
 from cairn.sources.store import TableStore
 from cairn.sources.tables import read_table
 
@@ -158,7 +158,7 @@ def log_quarantine(spark: SparkSession, folder: str, span_end: str = SPAN_END) -
     """Validate log rows: write a clean copy and a quarantine; return the quarantine."""
     store = TableStore(spark, new_run_folder(spark, "log_quarantine"))
     log = _log(spark, folder)
-    checks = ops.quarantine_checks(log, span_end).checkpoint()
+    checks = checkpointed(ops.quarantine_checks(log, span_end))
     store.write("run_log_clean", ops.clean_rows(checks, log.columns))
     store.write("run_log_quarantine", ops.quarantine_reasons(checks))
     return store.read("run_log_quarantine")

@@ -74,3 +74,9 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder below the work folder for one run of one job."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{work_folder(spark)}/cairn-runs/{label}-{stamp}-{uuid.uuid4().hex[:10]}"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared work folder, set up first if needed."""
+    work_folder(df.sparkSession)
+    return df.checkpoint()
