@@ -74,12 +74,19 @@ def run_dedup(stream: DataFrame, sink: str, checkpoint: str) -> None:
          .outputMode("append").trigger(availableNow=True).start())
 
 
+def hour_of(ts: str):
+    """The hour a time-zone-free timestamp falls in, itself without time zone."""
+    c = F.col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                F.lit(0), F.lit(0))
+
+
 def hourly_counts(stream: DataFrame) -> DataFrame:
     """Distinct log rows per database, project, hour and normalized category."""
     timed = stream.filter(F.col("logged_at").isNotNull())
     return (distinct_log_rows(timed)
             .groupBy("log_database", "project_name",
-                     F.date_trunc("hour", "logged_at").alias("hour_start"),
+                     hour_of("logged_at").alias("hour_start"),
                      normalized_category("category").alias("category"))
             .agg(F.count(F.lit(1)).alias("n_rows")))
 

@@ -202,3 +202,19 @@ def test_rule_lookup_missing_rule_deletes_nothing_and_gives_null(spark):
     assert {r["referenced_projects"] for r in rows} == {"1,2,10"}
     rows = proj.peer_constraints(projects, "catalog refresh", found).collect()
     assert all(r["rule_id"] == 3 for r in rows)
+
+
+def test_file_scan_reads_nested_folders_any_case_and_byte_order_marks(spark, tmp_path):
+    from cairn.sources.files import file_scan
+    root = tmp_path / "repo"
+    (root / "a" / "b").mkdir(parents=True)
+    # made-up file contents for the test
+    (root / "a" / "b" / "one.IPYNB").write_bytes("\ufeff{}".encode("utf-8"))
+    (root / "two.sql").write_bytes("select 1".encode("utf-16"))
+    (root / "skip.txt").write_bytes(b"not loaded")
+    rows = {r["full_name"]: r for r in file_scan(spark, str(root)).collect()}
+    assert set(rows) == {"a\\b\\one.IPYNB", "two.sql"}
+    assert rows["a\\b\\one.IPYNB"]["contents"] == "{}"
+    assert rows["a\\b\\one.IPYNB"]["extension"] == "IPYNB"
+    assert rows["a\\b\\one.IPYNB"]["base_name"] == "one"
+    assert rows["two.sql"]["contents"] == "select 1"
