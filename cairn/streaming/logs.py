@@ -3,9 +3,9 @@
 Log files are read with Structured Streaming's file source, so a stream picks up new
 files as they land and a restart from the checkpoint resumes after the last committed
 micro-batch. No watermark drops late rows: duplicates are removed with state keyed on
-``log_id`` (RocksDB state scales it past memory when the session configures the RocksDB
-provider), and aggregates are kept in state and upserted, absolute values replacing the
-previous ones, into a versioned result table. Upserts are idempotent, so a micro-batch
+``log_id`` (kept in RocksDB by ``build_session``, so it can outgrow memory), and
+aggregates are kept in state and upserted, absolute values replacing the previous ones,
+into a versioned result table. Upserts are idempotent, so a micro-batch
 replayed after a failure leaves the same table.
 """
 
@@ -21,7 +21,8 @@ from cairn.functions.columns import normalized_category
 from cairn.sources.store import TableStore
 
 
-def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema,
+                files_per_batch: int | None = None) -> DataFrame:
     """A streaming frame over the Parquet files matching ``path`` (a folder or a glob)."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
