@@ -42,7 +42,7 @@ def latest_files(files: DataFrame, before=None) -> DataFrame:
 
 
 def last_batch(files: DataFrame):
-    """The greatest ``loaded_at`` as a one-row frame's value, for filtering."""
+    """The greatest ``loaded_at`` of the staged loads (one small aggregate job)."""
     return files.agg(F.max("loaded_at")).first()[0]
 
 

@@ -9,19 +9,13 @@ replayed after a restart from the checkpoint changes nothing further.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from cairn.operators import catalog as cat
 from cairn.operators.documents import latest_files
 from cairn.operators.history import scd_merge
 from cairn.sources.store import TableStore
 from cairn.sources.tables import COLUMN_KEY
-
-
-def _run(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+from cairn.streaming.logs import run_until_drained
 
 
 def latest_file_batches(store: TableStore, name: str = "files"):
@@ -39,7 +33,7 @@ def latest_file_batches(store: TableStore, name: str = "files"):
 def run_file_ingest(stream: DataFrame, store: TableStore, checkpoint: str,
                     name: str = "files") -> None:
     """Upsert every micro-batch of file loads into the file table on path."""
-    _run(stream.writeStream.option("checkpointLocation", checkpoint)
+    run_until_drained(stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(latest_file_batches(store, name))
          .trigger(availableNow=True).start())
 
@@ -61,6 +55,6 @@ def run_catalog_history(stream: DataFrame, store: TableStore, checkpoint: str,
                         constraints: DataFrame, usage: DataFrame, as_of,
                         tracked: list[str], overwritten: list[str]) -> None:
     """Apply column extracts to the column history as they arrive."""
-    _run(stream.writeStream.option("checkpointLocation", checkpoint)
+    run_until_drained(stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(history_batches(store, constraints, usage, as_of, tracked, overwritten))
          .trigger(availableNow=True).start())

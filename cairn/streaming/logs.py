@@ -53,7 +53,8 @@ def upsert_batches(store: TableStore, name: str, keys: list[str]):
     return apply
 
 
-def _run(query: StreamingQuery) -> None:
+def run_until_drained(query: StreamingQuery) -> None:
+    """Wait for an available-now query to finish and re-raise its failure, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -70,7 +71,7 @@ def run_dedup(stream: DataFrame, sink: str, checkpoint: str) -> None:
     The file sink records each committed micro-batch, so a restart from ``checkpoint``
     neither repeats nor loses rows.
     """
-    _run(distinct_log_rows(stream).writeStream.format("parquet")
+    run_until_drained(distinct_log_rows(stream).writeStream.format("parquet")
          .option("path", sink).option("checkpointLocation", checkpoint)
          .outputMode("append").trigger(availableNow=True).start())
 
@@ -98,7 +99,7 @@ HOURLY_KEYS = ["log_database", "project_name", "hour_start", "category"]
 def run_hourly_counts(stream: DataFrame, store: TableStore, checkpoint: str,
                       name: str = "log_hourly_counts") -> None:
     """Maintain the hourly count table in ``store`` from the stream until drained."""
-    _run(hourly_counts(stream).writeStream.outputMode("update")
+    run_until_drained(hourly_counts(stream).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint)
          .foreachBatch(upsert_batches(store, name, HOURLY_KEYS))
          .trigger(availableNow=True).start())
@@ -123,7 +124,7 @@ def execution_summaries(stream: DataFrame) -> DataFrame:
 def run_execution_summaries(stream: DataFrame, store: TableStore, checkpoint: str,
                             name: str = "execution_summary") -> None:
     """Maintain the per-execution summary table in ``store`` until the stream drains."""
-    _run(execution_summaries(stream).writeStream.outputMode("update")
+    run_until_drained(execution_summaries(stream).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint)
          .foreachBatch(upsert_batches(store, name, ["execution_id"]))
          .trigger(availableNow=True).start())
