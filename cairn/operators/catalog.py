@@ -91,7 +91,7 @@ def column_inventory(columns: DataFrame, constraints: DataFrame, usage: DataFram
         F.substring("is_nullable", 1, nullable_length).alias("is_nullable"),
         "data_type", F.col("character_maximum_length").alias("char_max_length")
     ).dropDuplicates(COLUMN5)
-    keyed = (primary_key_columns(columns, constraints, usage, qualified)
+    keyed = (primary_key_columns(listed.select(*COLUMN5), constraints, usage, qualified)
              .withColumn("_keyed", F.lit(True)))
     return (listed.join(keyed, COLUMN5, "left")
             .select("server_name", F.col("table_catalog").alias("database_name"),
