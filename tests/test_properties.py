@@ -99,3 +99,32 @@ def test_retention_kept_and_purged_partition_the_log(spark, log):
     purged = plan.filter(F.col("purged")).count()
     assert kept + purged == len(rows)
     assert logs.retention_purge(df, policy, "2026-01-01 00:00:00").count() == kept
+
+
+pieces = st.sampled_from(["/*${", "}*/", "/**/", "<#${", "}#>", "<##>", "${", "}", "'",
+                          "a", "sys:", "x-y", "\n", " ", "O'Neil", "\r\n", "*/", "/*"])
+texts = st.lists(st.lists(pieces, max_size=14).map("".join), min_size=1, max_size=25)
+
+
+@settings(max_examples=25, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(codes=texts)
+def test_placeholder_scan_and_binding_match_python(spark, codes):
+    from brute_documents import bind, placeholders
+    from cairn.operators import documents
+    # made-up cell texts for the test
+    cells = spark.createDataFrame([("f.sql", i, "code", c) for i, c in enumerate(codes)],
+                                  "full_name string, cell_index int, cell_type string, "
+                                  "code string")
+    values = {"a": "v'1", "x-y": "2", "sys:a": "S"}
+    found = {}
+    for r in documents.extract_parameters(cells).collect():
+        found.setdefault(r["cell_index"], []).append(
+            (r["occurrence"], r["name"], r["syntax"], r["default_value"]))
+    bound = {r["cell_index"]: (r["bound_code"], list(r["unresolved"]))
+             for r in documents.bind_parameters(cells, values).collect()}
+    for i, code in enumerate(codes):
+        want = [(n + 1, name, syntax, default)
+                for n, (_, name, syntax, default) in enumerate(placeholders(code))]
+        assert sorted(found.get(i, [])) == want
+        assert bound[i] == bind(code, values)
