@@ -128,3 +128,34 @@ def test_placeholder_scan_and_binding_match_python(spark, codes):
                 for n, (_, name, syntax, default) in enumerate(placeholders(code))]
         assert sorted(found.get(i, [])) == want
         assert bound[i] == bind(code, values)
+
+
+words = st.sampled_from(["# Load", "## Merge state ", "text", "#no space", " # indented",
+                         "line\r", "", "Δ"])
+source_text = st.lists(words, max_size=4).map("\n".join)
+cell = st.fixed_dictionaries({
+    "cell_type": st.sampled_from(["code", "markdown", "raw"]),
+    "source": st.one_of(source_text, st.lists(source_text, max_size=3)),
+    "metadata": st.one_of(st.just({}), st.fixed_dictionaries({"jobcell": st.fixed_dictionaries(
+        {}, optional={"cell_name": st.sampled_from(["A", "B "]),
+                      "connection": st.sampled_from(["conn_a", "conn_b"])})}))})
+notebook = st.one_of(st.lists(cell, max_size=5).map(lambda cs: {"cells": cs}),
+                     st.sampled_from(['{"cells": [', "[1, 2]", '{"cells": 3}', "not json"]))
+
+
+@settings(max_examples=15, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(books=st.lists(notebook, min_size=1, max_size=6))
+def test_notebook_cells_match_python(spark, books):
+    import json
+    from collections import Counter
+    from brute_documents import notebook_cells as brute
+    from cairn.operators.documents import notebook_cells
+    # made-up notebooks for the test
+    files = [{"full_name": f"n{i}.ipynb", "extension": "ipynb",
+              "contents": b if isinstance(b, str) else json.dumps(b)}
+             for i, b in enumerate(books)]
+    df = spark.createDataFrame([(f["full_name"], f["extension"], f["contents"]) for f in files],
+                               "full_name string, extension string, contents string")
+    got = Counter(tuple(r) for r in notebook_cells(df).collect())
+    assert got == Counter(brute(files))
