@@ -73,14 +73,16 @@ def backup_databases(spark: SparkSession, databases: DataFrame, destinations: di
     labels = list(destinations)
     first = destinations[labels[0]]
     keep.write.mode("overwrite").partitionBy("server_name", "name").parquet(first)
+    # read back with the declared schema, so partition values stay text ("007" is no 7)
+    schema = keep.schema
     for label in labels[1:]:
-        spark.read.parquet(first).write.mode("overwrite") \
+        spark.read.schema(schema).parquet(first).write.mode("overwrite") \
             .partitionBy("server_name", "name").parquet(destinations[label])
     plan = backup_plan(databases, "D:\\db backup", exclude)
     manifests = []
     for label in labels:
-        counted = (spark.read.parquet(destinations[label])
-                   .groupBy("server_name", F.col("name").cast("string").alias("database_name"))
+        counted = (spark.read.schema(schema).parquet(destinations[label])
+                   .groupBy("server_name", F.col("name").alias("database_name"))
                    .agg(F.count(F.lit(1)).alias("rows_backed_up")))
         manifests.append(plan.join(counted, ["server_name", "database_name"], "left")
                          .withColumn("destination", F.lit(label)))

@@ -38,3 +38,19 @@ def test_database_backup_skips_tempdb(spark):
     assert rows and all(r["database_name"].lower() != "tempdb" for r in rows)
     assert all(r["rows_backed_up"] >= 1 for r in rows)
     assert {r["destination"] for r in rows} == {"backup", "copy"}
+
+
+def test_database_backup_keeps_numeric_looking_names(spark, tmp_path):
+    import datetime as dt
+    # made-up databases for the test
+    dbs = spark.createDataFrame(
+        [("srv 1", 1, "007", dt.datetime(2020, 1, 1), None, "ONLINE", None),
+         ("srv 1", 2, "tempdb", dt.datetime(2020, 1, 1), None, "ONLINE", None),
+         ("srv 1", 3, "sales db", dt.datetime(2020, 1, 1), None, "ONLINE", 2)],
+        "server_name string, database_id int, name string, create_date timestamp_ntz, "
+        "collation_name string, state_desc string, ct_retention_days int")
+    rows = backup.backup_databases(spark, dbs, {"backup": str(tmp_path / "b"),
+                                                "copy": str(tmp_path / "c")}).collect()
+    got = {(r["database_name"], r["destination"]): r["rows_backed_up"] for r in rows}
+    assert got == {("007", "backup"): 1, ("007", "copy"): 1,
+                   ("sales db", "backup"): 1, ("sales db", "copy"): 1}
