@@ -72,7 +72,10 @@ def backup_databases(spark: SparkSession, databases: DataFrame, destinations: di
     keep = databases.filter(~F.lower("name").isin(*[e.lower() for e in exclude]))
     labels = list(destinations)
     first = destinations[labels[0]]
-    keep.write.mode("overwrite").partitionBy("server_name", "name").parquet(first)
+    # one task per database writes its folder, rather than every task writing a file
+    # into every database's folder
+    (keep.repartition("server_name", "name").write.mode("overwrite")
+     .partitionBy("server_name", "name").parquet(first))
     # read back with the declared schema, so partition values stay text ("007" is no 7)
     schema = keep.schema
     for label in labels[1:]:
