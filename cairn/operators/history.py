@@ -25,16 +25,18 @@ def _any(conds):
     return reduce(lambda a, b: a | b, conds, F.lit(False))
 
 
-def next_keys(rows: DataFrame, start, order: list[str], name: str) -> DataFrame:
-    """Number ``rows`` densely after ``start`` (a Python int) in ``order`` (any order
-    when ``order`` is empty)."""
-    return (running_totals(rows, order, name="_rank")
-            .withColumn(name, (F.lit(start) + F.col("_rank")).cast("long")).drop("_rank"))
+def next_keys(rows: DataFrame, existing: DataFrame, sk: str, order: list[str],
+              name: str | None = None) -> DataFrame:
+    """Number ``rows`` densely after the largest ``sk`` of ``existing``, in ``order``
+    (any order when ``order`` is empty).
 
-
-def max_key(history: DataFrame, sk: str) -> int:
-    value = history.agg(F.max(sk)).first()[0]
-    return int(value or 0)
+    The largest key is a one-row aggregate joined to the numbered rows, so it is computed
+    inside the same job rather than fetched to the driver first.
+    """
+    start = existing.agg(F.coalesce(F.max(sk), F.lit(0)).cast("long").alias("_start"))
+    return (running_totals(rows, order, name="_rank").crossJoin(F.broadcast(start))
+            .withColumn(name or sk, (F.col("_start") + F.col("_rank")).cast("long"))
+            .drop("_rank", "_start"))
 
 
 def scd_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked: list[str],
@@ -87,7 +89,7 @@ def scd_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked: l
     opening = j.filter(F.col("_s").isNotNull() &
                        (F.col("_h").isNull() | (F.col("_key_tracked") & (F.col("_first") == 1))))
     opening = opening.select(*keys, *[F.col(f"_s_{c}").alias(c) for c in attrs])
-    opening = next_keys(opening, max_key(history, sk), [], sk)
+    opening = next_keys(opening, history, sk, [])
     values = {EFFECTIVE: day, INSERTED: day, UPDATED: day, EXPIRES: open_end(),
               CURRENT: F.lit("Y")}
     fresh = opening.select(*[
@@ -130,7 +132,7 @@ def surrogate_keys(source: DataFrame, history: DataFrame, keys: list[str],
     """Dense new surrogate keys for source keys without history, in key order."""
     new = (source.select(*keys).distinct()
            .join(history.select(*keys).distinct(), keys, "left_anti"))
-    return next_keys(new, max_key(history, sk), keys, sk)
+    return next_keys(new, history, sk, keys)
 
 
 def as_of(history: DataFrame, day) -> DataFrame:
