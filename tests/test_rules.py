@@ -218,3 +218,27 @@ def test_file_scan_reads_nested_folders_any_case_and_byte_order_marks(spark, tmp
     assert rows["a\\b\\one.IPYNB"]["extension"] == "IPYNB"
     assert rows["a\\b\\one.IPYNB"]["base_name"] == "one"
     assert rows["two.sql"]["contents"] == "select 1"
+
+
+@pytest.mark.parametrize("scale,null_safe,expected", [
+    ("sf0.001", False, (15, 30, 90, 7, 8)), ("sf0.001", True, (15, 45, 75, 7, 8)),
+    ("sf0.01", False, (150, 300, 900, 76, 74)), ("sf0.01", True, (150, 450, 750, 76, 74))])
+def test_merge_counts_on_a_customer_pair(spark, scale, null_safe, expected):
+    from conftest import data_dir
+    customers = spark.read.parquet(f"{data_dir(scale)}/customer.parquet")
+    r = F.col("c_custkey") % 10
+    target = customers.filter(r != 0).select("c_custkey", "c_name", "c_nationkey",
+                                             "c_acctbal", "c_mktsegment")
+    source = (customers.filter(r != 1)
+              .withColumn("c_mktsegment", F.when(r == 2, F.lit("CHANGED"))
+                          .otherwise(F.col("c_mktsegment")))
+              .withColumn("c_acctbal", F.when(r == 3, F.lit(None).cast("double"))
+                          .otherwise(F.col("c_acctbal")))
+              .withColumn("c_name", F.when(r == 4, F.concat("c_name", F.lit("*")))
+                          .otherwise(F.col("c_name")))
+              .select(*target.columns))
+    plan = sync.merge_plan(target, source, ["c_custkey"], ["c_name", "c_acctbal", "c_mktsegment"],
+                           scope=F.col("c_nationkey") < 13, null_safe=null_safe)
+    counts = {row["action"]: row["row_count"] for row in sync.action_counts(plan).collect()}
+    assert tuple(counts[a] for a in ["insert", "update", "unchanged", "delete",
+                                     "protected"]) == expected
