@@ -40,7 +40,8 @@ def next_keys(rows: DataFrame, existing: DataFrame, sk: str, order: list[str],
 
 
 def scd_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked: list[str],
-              overwritten: list[str], as_of, sk: str, with_actions: bool = False) -> DataFrame:
+              overwritten: list[str], as_of, sk: str, with_actions: bool = False,
+              key_floor: DataFrame | None = None) -> DataFrame:
     """Merge a staged extract into a history dimension; returns the whole new history.
 
     For each source row whose key has open versions: when a tracked column differs
@@ -49,7 +50,9 @@ def scd_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked: l
     source's values in place. A source key without an open version opens one. New
     versions get surrogate keys above every existing key. Closed versions and keys absent
     from the source are returned unchanged. ``with_actions`` adds ``_action`` ('opened',
-    'closed', 'overwritten' or NULL) for counting what changed.
+    'closed', 'overwritten' or NULL) for counting what changed. ``key_floor`` is the frame
+    whose largest surrogate key new keys must exceed, when ``history`` is only part of
+    the table.
     """
     day = run_date(as_of)
     hcols = history.columns
@@ -89,7 +92,7 @@ def scd_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked: l
     opening = j.filter(F.col("_s").isNotNull() &
                        (F.col("_h").isNull() | (F.col("_key_tracked") & (F.col("_first") == 1))))
     opening = opening.select(*keys, *[F.col(f"_s_{c}").alias(c) for c in attrs])
-    opening = next_keys(opening, history, sk, [])
+    opening = next_keys(opening, history if key_floor is None else key_floor, sk, [])
     values = {EFFECTIVE: day, INSERTED: day, UPDATED: day, EXPIRES: open_end(),
               CURRENT: F.lit("Y")}
     fresh = opening.select(*[

@@ -45,8 +45,14 @@ def history_batches(store: TableStore, constraints: DataFrame, usage: DataFrame,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         staged = cat.column_inventory(batch, constraints, usage)
-        store.write(name, scd_merge(store.read(name), staged, COLUMN_KEY, tracked,
-                                    overwritten, as_of, "column_sk"))
+        current = store.read(name)
+        servers = staged.select("server_name").distinct()
+        # only the batch's servers take part in the merge; the rest pass through
+        mine = current.join(servers, "server_name", "left_semi")
+        others = current.join(servers, "server_name", "left_anti")
+        merged = scd_merge(mine, staged, COLUMN_KEY, tracked, overwritten, as_of,
+                           "column_sk", key_floor=current)
+        store.write(name, merged.unionByName(others))
 
     return apply
 

@@ -73,3 +73,13 @@ def test_catalog_history_stream_keeps_keys_unique(spark, tmp_path):
     assert out.select("column_sk").distinct().count() == out.count()
     _, (n,) = duck(folder, "SELECT count(*) FROM column_history")
     assert out.count() >= n[0]
+
+
+def test_catalog_history_stream_equals_one_merge(spark, tmp_path):
+    from cairn.plans import history as history_plans
+    folder = data_dir("sf0.001")
+    streamed = streams.catalog_history_stream(spark, folder, run=str(tmp_path / "run"))
+    merged = history_plans.column_scd_merge(spark, folder)
+    cols = [c for c in merged.columns if c != "column_sk"]
+    assert streamed.select(cols).exceptAll(merged.select(cols)).count() == 0
+    assert merged.select(cols).exceptAll(streamed.select(cols)).count() == 0
