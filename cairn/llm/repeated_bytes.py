@@ -115,7 +115,7 @@ def repeated_starts(pieces: list[bytes], windows: np.ndarray, width: int) -> np.
 
     Piece ``i`` has ``windows[i]`` window starts and ``width - 1`` bytes after the last.
     """
-    joined = np.frombuffer(b"\0".join(pieces) + b"\0\0", np.uint8).astype(np.int64) + 2
+    joined = np.frombuffer(b"\0".join(pieces) + b"\0\0", np.uint8).astype(np.uint16) + 2
     ends = np.cumsum([len(p) + 1 for p in pieces])
     joined[ends - 1] = 1
     joined[-1] = 0

@@ -23,40 +23,48 @@ def _smaller(text: np.ndarray) -> np.ndarray:
     return np.repeat(rises[places], np.diff(places, prepend=-1))
 
 
-def _place_before(text, order, heads, wanted, start, stop, step_size=512):
-    """Read ``order`` from ``start`` on and place each entry's left neighbour.
+def _place_before(text, order, heads, wanted):
+    """Read ``order`` front to back and place each entry's left neighbour.
 
     Neighbours for which ``wanted`` holds go to the next free place of their symbol, in
-    reading order. ``heads`` holds the next free place per symbol.
+    reading order. ``heads`` holds the next free place per symbol. Empty places of ``order``
+    hold -1; their neighbour, and that of position 0, are never wanted.
     """
-    at, size = start, step_size
+    wanted = np.concatenate((wanted, (False, False)))
+    at, size, stop = 0, 512, len(order)
     while at < stop:
-        entries = order[at:min(at + size, stop)]
-        left = entries - 1
-        use = np.flatnonzero((left >= 0) & wanted[left])
+        left = order[at:at + size] - 1
+        done = len(left)
+        use = wanted[left].nonzero()[0]
         if not len(use):
-            at += len(entries)
+            at += done
             size *= 2
             continue
         left = left[use]
         symbols = text[left]
-        reach = int(heads[symbols].min()) - at
-        if reach < len(entries):
-            kept = int(np.searchsorted(use, reach))
-            left, symbols = left[:kept], symbols[:kept]
+        places = heads[symbols]
+        reach = int(places.min()) - at
+        if reach < done:
             done = reach
+            kept = int(use.searchsorted(reach))
+            left, symbols, places = left[:kept], symbols[:kept], places[:kept]
             size = max(64, 2 * reach)
         else:
-            done = len(entries)
             size *= 2
-        if len(left):
-            by_symbol = np.argsort(symbols, kind="stable")
-            sorted_symbols = symbols[by_symbol]
-            first = np.flatnonzero(np.diff(sorted_symbols, prepend=-1))
-            counts = np.diff(first, append=len(sorted_symbols))
-            rank = np.arange(len(sorted_symbols)) - np.repeat(first, counts)
-            order[heads[sorted_symbols] + rank] = left[by_symbol]
-            heads[sorted_symbols[first]] += counts
+        if len(left) == 1:
+            order[places[0]] = left[0]
+            heads[symbols[0]] += 1
+        elif len(left):
+            by_symbol = symbols.argsort(kind="stable")
+            symbols = symbols[by_symbol]
+            starts_run = np.ones(len(symbols), bool)
+            np.not_equal(symbols[1:], symbols[:-1], out=starts_run[1:])
+            first = starts_run.nonzero()[0]
+            places = places[by_symbol] + np.arange(len(symbols))
+            places -= first[starts_run.cumsum() - 1]
+            order[places] = left[by_symbol]
+            last = np.append(first[1:], len(symbols)) - 1
+            heads[symbols[last]] = places[last] + 1
         at += done
 
 
@@ -70,13 +78,12 @@ def _induced(text, smaller, sizes, seeds):
     counts = np.bincount(symbols, minlength=len(sizes))
     before = np.cumsum(counts) - counts
     order[ends[symbols] - counts[symbols] + np.arange(len(seeds)) - before[symbols]] = seeds
-    larger = ~smaller
-    _place_before(text, order, ends - sizes, larger, 0, n)
+    _place_before(text, order, ends - sizes, ~smaller)
     # The second pass is the mirror image of the first: read backwards, fill from the end.
     order[(order >= 0) & smaller[order]] = -1
     order[0] = n - 1
     mirrored = order[::-1].copy()
-    _place_before(text, mirrored, n - ends, smaller, 0, n)
+    _place_before(text, mirrored, n - ends, smaller)
     return mirrored[::-1]
 
 
@@ -95,7 +102,7 @@ def _named(text, order, starts, is_start):
         offset += 1
         open_pairs = open_pairs[equal]
         open_pairs = open_pairs[length[a[open_pairs]] > offset]
-    names = np.zeros(len(text), np.int64)
+    names = np.zeros(len(text), np.int32)
     names[in_order] = np.concatenate(([0], np.cumsum(~same)))
     return names[starts]
 
