@@ -212,8 +212,14 @@ def test_file_scan_reads_nested_folders_any_case_and_byte_order_marks(spark, tmp
     (root / "a" / "b" / "one.IPYNB").write_bytes("\ufeff{}".encode("utf-8"))
     (root / "two.sql").write_bytes("select 1".encode("utf-16"))
     (root / "skip.txt").write_bytes(b"not loaded")
+    (root / "_lib").mkdir()
+    for name in ("_b.sql", ".c.sql", "_lib/f.sql"):
+        (root / name).write_bytes(b"select 2")
+    (root / "e.sql").write_bytes(b"")
     rows = {r["full_name"]: r for r in file_scan(spark, str(root)).collect()}
-    assert set(rows) == {"a\\b\\one.IPYNB", "two.sql"}
+    assert set(rows) == {"a\\b\\one.IPYNB", "two.sql", "_b.sql", ".c.sql", "_lib\\f.sql",
+                         "e.sql"}
+    assert (rows["e.sql"]["contents"], rows["e.sql"]["length"]) == ("", 0)
     assert rows["a\\b\\one.IPYNB"]["contents"] == "{}"
     assert rows["a\\b\\one.IPYNB"]["extension"] == "IPYNB"
     assert rows["a\\b\\one.IPYNB"]["base_name"] == "one"
