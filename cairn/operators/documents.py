@@ -41,9 +41,13 @@ def latest_files(files: DataFrame, before=None) -> DataFrame:
             .select("full_name", *[F.col(f"_row.{c}").alias(c) for c in cols]))
 
 
-def last_batch(files: DataFrame):
-    """The greatest ``loaded_at`` of the staged loads (one small aggregate job)."""
-    return files.agg(F.max("loaded_at")).first()[0]
+def last_batch(files: DataFrame) -> Column:
+    """The greatest ``loaded_at`` of the staged loads, as a literal of the column's type.
+
+    It is fetched as text: a Python time would pass through the time zone of this process.
+    """
+    last = files.agg(F.max("loaded_at").cast("string")).first()[0]
+    return F.lit(last).cast(files.schema["loaded_at"].dataType)
 
 
 def _by_extension(files: DataFrame, extension: str) -> DataFrame:

@@ -46,7 +46,7 @@ def deployed_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of the versions deployed before the last load: per path, its latest row
     loaded before the greatest load time."""
     files = read_table(spark, folder, "repo_files")
-    return docs.all_cells(docs.latest_files(files, before=F.lit(docs.last_batch(files))))
+    return docs.all_cells(docs.latest_files(files, before=docs.last_batch(files)))
 
 
 def resolution(spark: SparkSession, folder: str) -> DataFrame:

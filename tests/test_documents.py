@@ -2,6 +2,8 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from cairn.plans import documents
 from brute_documents import (bind, latest_files, notebook_cells, placeholders,
                              sql_file_cells)
@@ -92,3 +94,20 @@ def test_file_version_history(spark, scale):
     folder = data_dir(scale)
     assert_same(documents.file_version_history(spark, folder), folder,
                 documents.FILE_VERSION_HISTORY_SQL)
+
+
+def test_last_load_is_the_same_in_any_time_zone_of_the_process(spark, monkeypatch):
+    import time
+    from cairn.plans import projects
+    folder = data_dir("odd")
+    results = []
+    for zone in ("UTC", "America/New_York"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        results.append([sorted(df.select("full_name", F.col("loaded_at").cast("string"))
+                               .collect(), key=str)
+                        for df in [documents.file_table_merge(spark, folder)]]
+                       + [sorted(map(str, projects.impact_check(spark, folder).collect()))])
+    monkeypatch.undo()
+    time.tzset()
+    assert results[0] == results[1]
