@@ -9,12 +9,13 @@ job rather than a loop over databases.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators.catalog import backup_plan
 from cairn.session import new_run_folder
 from cairn.sources.tables import read_table
 
@@ -64,30 +65,37 @@ def backup_databases(spark: SparkSession, databases: DataFrame, destinations: di
                      exclude=("tempdb",)) -> DataFrame:
     """Back up every database but the excluded ones, then copy the backups.
 
-    Each database's rows are written below ``<destination>/server_name=../name=..`` in
-    one job partitioned by server and database, replacing the previous backup; further
-    destinations are copies of the first. Returns a manifest per database and
-    destination with the backup file name and the rows read back.
+    Each run writes a new folder below every destination, partitioned by server and
+    database, so earlier backups stay whole whatever happens to this one; further
+    destinations are copies of the first. Returns a manifest per database and destination
+    with the folder that holds the backup and the rows read back from it.
     """
+    run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S-") + uuid.uuid4().hex[:8]
+    destinations = {label: f"{path}/{run}" for label, path in destinations.items()}
     keep = databases.filter(~F.lower("name").isin(*[e.lower() for e in exclude]))
     labels = list(destinations)
     first = destinations[labels[0]]
     # one task per database writes its folder, rather than every task writing a file
     # into every database's folder
-    (keep.repartition("server_name", "name").write.mode("overwrite")
+    (keep.repartition("server_name", "name").write
      .partitionBy("server_name", "name").parquet(first))
     # read back with the declared schema, so partition values stay text ("007" is no 7)
     schema = keep.schema
     for label in labels[1:]:
-        spark.read.schema(schema).parquet(first).write.mode("overwrite") \
-            .partitionBy("server_name", "name").parquet(destinations[label])
-    plan = backup_plan(databases, "D:\\db backup", exclude)
+        spark.read.schema(schema).parquet(first).write.partitionBy(
+            "server_name", "name").parquet(destinations[label])
+    listed = keep.select("server_name", F.col("name").alias("database_name")).distinct()
+    # file names come as URIs, in which a plus sign stands for itself
+    file = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+    folder = F.regexp_extract(file, r"^(.*)/[^/]*$", 1)
     manifests = []
     for label in labels:
         counted = (spark.read.schema(schema).parquet(destinations[label])
+                   .withColumn("backup_file", folder)
                    .groupBy("server_name", F.col("name").alias("database_name"))
-                   .agg(F.count(F.lit(1)).alias("rows_backed_up")))
-        manifests.append(plan.join(counted, ["server_name", "database_name"], "left")
+                   .agg(F.max("backup_file").alias("backup_file"),
+                        F.count(F.lit(1)).alias("rows_backed_up")))
+        manifests.append(listed.join(counted, ["server_name", "database_name"], "left")
                          .withColumn("destination", F.lit(label)))
     return reduce(DataFrame.unionByName, manifests)
 

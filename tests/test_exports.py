@@ -54,3 +54,14 @@ def test_database_backup_keeps_numeric_looking_names(spark, tmp_path):
     got = {(r["database_name"], r["destination"]): r["rows_backed_up"] for r in rows}
     assert got == {("007", "backup"): 1, ("007", "copy"): 1,
                    ("sales db", "backup"): 1, ("sales db", "copy"): 1}
+
+
+def test_backup_manifest_names_folders_that_hold_the_backup(spark, tmp_path):
+    dbs = spark.createDataFrame([("s1", 1, "a b"), ("s1", 2, "c"), ("s1", 3, "TempDB")],
+                                "server_name string, database_id int, name string")
+    places = {"backup": str(tmp_path / "b"), "copy": str(tmp_path / "c")}
+    first = backup.backup_databases(spark, dbs, places).collect()
+    second = backup.backup_databases(spark, dbs, places).collect()
+    assert len(first) == 4 and len({r["backup_file"] for r in first + second}) == 8
+    for row in first + second:  # an earlier backup stays whole after the next one
+        assert spark.read.parquet(row["backup_file"]).count() == row["rows_backed_up"] == 1
