@@ -133,25 +133,15 @@ def case_insensitive_collisions(tables: DataFrame) -> DataFrame:
             .filter(F.col("n_spellings") >= 2))
 
 
-def distinct_columns_by_type(columns: DataFrame, rsd: float = 0.01,
-                             exact_below: int = 2000) -> DataFrame:
+def distinct_columns_by_type(columns: DataFrame) -> DataFrame:
     """Estimated number of distinct columns per data type.
 
-    A HyperLogLog sketch per type gives the estimate in one pass with map-side combining.
-    Types whose estimate falls below ``exact_below`` are recounted exactly, because a
-    sketch is not exact at small counts; those types hold few rows by construction, so
-    the recount is cheap.
+    A theta sketch per type combines map-side and takes one pass. It keeps up to 2^14
+    hashes, so smaller counts are exact and larger ones are off by about one percent.
     """
-    key = F.xxhash64(*COLUMN5)
-    sketch = columns.groupBy("data_type").agg(
-        F.approx_count_distinct(key, rsd).alias("estimate"))
-    small = sketch.filter(F.col("estimate") < exact_below).select("data_type")
-    exact = (columns.join(small, "data_type", "left_semi")
-             .select("data_type", *COLUMN5).distinct()
-             .groupBy("data_type").agg(F.count("*").alias("exact")))
-    return (sketch.join(exact, "data_type", "left")
-            .select("data_type",
-                    F.coalesce("exact", "estimate").cast("long").alias("distinct_columns")))
+    sketch = F.theta_sketch_agg(F.xxhash64(*COLUMN5), 14)
+    return columns.groupBy("data_type").agg(
+        F.theta_sketch_estimate(sketch).cast("long").alias("distinct_columns"))
 
 
 def backup_plan(databases: DataFrame, folder: str, exclude=("tempdb",),

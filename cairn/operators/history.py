@@ -109,13 +109,15 @@ def expire_missing(history: DataFrame, current: DataFrame, keys: list[str], as_o
     """Close open versions whose key left the current-state table.
 
     The two dates are set to ``as_of``; the flag column changes only when ``flag_col`` is
-    given. One join to the distinct current keys does the work; a history row with a
-    NULL key part is never expired. ``with_actions`` adds ``_action`` ('expired' or NULL).
+    given. Only open versions are joined to the distinct current keys; closed ones pass
+    by. A history row with a NULL key part is never expired. ``with_actions`` adds ``_action`` ('expired' or NULL).
     """
     day = run_date(as_of)
     present = current.select(*keys).distinct().withColumn("_present", F.lit(True))
-    j = history.join(present, keys, "left")
-    gone = is_open(EXPIRES) & all_not_null(keys) & F.col("_present").isNull()
+    may_close = F.coalesce(is_open(EXPIRES) & all_not_null(keys), F.lit(False))
+    j = (history.filter(may_close).join(present, keys, "left")
+         .unionByName(history.filter(~may_close).withColumn("_present", F.lit(True))))
+    gone = F.col("_present").isNull()
     out = []
     for c in history.columns:
         if c in (EXPIRES, UPDATED):
@@ -156,7 +158,7 @@ def integrity_problems(history: DataFrame, keys: list[str]) -> DataFrame:
     nonempty = h.filter(a < b)
     w = Window.partitionBy(*keys).orderBy(EFFECTIVE, EXPIRES, h.columns[0])
     prev_end = F.max(b).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    next_start = F.min(a).over(w.rowsBetween(1, Window.unboundedFollowing))
+    next_start = F.lead(a).over(w)  # the least later start, as rows are sorted by start
     overlapping = (nonempty.withColumn("_prev_end", prev_end)
                    .withColumn("_next_start", next_start)
                    .filter(F.coalesce(F.col("_prev_end") > a, F.lit(False)) |

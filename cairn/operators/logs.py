@@ -20,16 +20,6 @@ LOG_COLUMNS = ["log_id", "log_database", "logged_at", "category", "project_name"
                "package_name", "execution_id", "status", "duration_ms", "message"]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    For control tables (policies, rules) whose size is bounded by configuration rather
-    than by data; anything larger is joined by a shuffle instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def retention_plan(log: DataFrame, policy: DataFrame, as_of: str) -> DataFrame:
     """Log rows with ``_category`` (normalized), ``retention_days`` and ``purged``.
 
@@ -41,7 +31,6 @@ def retention_plan(log: DataFrame, policy: DataFrame, as_of: str) -> DataFrame:
     rules = (policy.groupBy(F.col("log_database").alias("_p_db"),
                             F.col("category").alias("_p_cat"))
              .agg(F.min("retention_days").alias("retention_days")))
-    rules = broadcast_if_small(rules)
     tagged = log.withColumn("_category", normalized_category("category"))
     j = tagged.join(rules, (F.col("log_database") == F.col("_p_db")) &
                     (F.col("_category") == F.col("_p_cat")), "left")
@@ -218,8 +207,10 @@ def top_error_templates(log: DataFrame, k: int = 20) -> DataFrame:
 
 def volume_by_day(log: DataFrame) -> DataFrame:
     """Rows, executions and message characters per database, day and status."""
-    rows = distinct_rows(log.filter(F.col("logged_at").isNotNull()), [])
-    return (rows.groupBy("log_database", F.to_date("logged_at").alias("day"), "status")
+    slim = log.filter(F.col("logged_at").isNotNull()).select(
+        "log_id", "log_database", F.to_date("logged_at").alias("day"), "status",
+        "execution_id", F.length("message").alias("chars"))
+    return (distinct_rows(slim, []).groupBy("log_database", "day", "status")
             .agg(F.count("*").alias("n_rows"),
                  F.countDistinct("execution_id").alias("n_executions"),
-                 F.sum(F.length("message")).cast("long").alias("message_chars")))
+                 F.sum("chars").cast("long").alias("message_chars")))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.columns import new_id, starts_with_ignoring_case
-from cairn.operators.logs import broadcast_if_small
 from cairn.operators.sync import replace_where
 from cairn.session import checkpointed
 
@@ -207,7 +206,7 @@ def delete_by_lookup(constraints: DataFrame, projects: DataFrame, prefix: str,
         family = family.crossJoin(F.broadcast(rule_id.select(F.col("rule_id").cast("int"))))
     else:
         family = family.withColumn("rule_id", F.lit(rule_id))
-    return constraints.join(broadcast_if_small(family), ["project_id", "rule_id"], "left_anti")
+    return constraints.join(family, ["project_id", "rule_id"], "left_anti")
 
 
 def replace_project_cells(project_cells: DataFrame, rows: DataFrame, prefix: str) -> DataFrame:

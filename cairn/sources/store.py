@@ -56,8 +56,9 @@ class TableStore:
                     head = self._heads.get(row["table_name"])
                     if head is None or row["version"] > head["version"]:
                         self._heads[row["table_name"]] = row.asDict()
-            except AnalysisException:
-                pass
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
         return self._heads
 
     def _head(self, name: str):

@@ -1,5 +1,7 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from cairn.plans import catalog, state
 from oracle import assert_same
 
@@ -31,3 +33,13 @@ def test_matches_sql(spark, query, sql, scale):
     from conftest import data_dir
     folder = data_dir(scale)
     assert_same(query(spark, folder), folder, sql)
+
+
+def test_approx_distinct_columns(spark, medium):
+    exact = {r[0]: r[1] for r in spark.read.parquet(f"{medium}/cat_columns.parquet").groupBy(
+        "data_type").agg(F.countDistinct(F.struct(
+            "server_name", "table_catalog", "table_schema", "table_name", "column_name"))
+        ).collect()}
+    got = {r[0]: r[1] for r in catalog.approx_distinct_columns(spark, medium).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - n) <= (0.05 * n if n >= 1000 else 0) for k, n in exact.items())
