@@ -132,24 +132,34 @@ def best_inner_products(vectors: DataFrame, is_query, k: int = 5, vec_id: str =
     pairs = needed_cells(
         centres, {r["cell"]: r["query_radius"] for r in summary if r["asking"]},
         {r["cell"]: (r["n"], r["radius"]) for r in summary}, k)
-    asking = {r["cell"]: -(-r["asking"] // QUERY_BLOCK) for r in summary}
-    sizes = {r["cell"]: -(-r["n"] // DATA_BLOCK) for r in summary}
+    # Query cells that need the same data share one copy of it.
+    needs: dict[int, list[int]] = {}
+    for query_cell, data_cell in pairs:
+        needs.setdefault(query_cell, []).append(data_cell)
+    groups: dict[tuple[int, ...], list[int]] = {}
+    for query_cell, cells in needs.items():
+        groups.setdefault(tuple(cells), []).append(query_cell)
+    asking, counts = ({r["cell"]: r[name] for r in summary} for name in ("asking", "n"))
+    query_routes, data_routes = [], []
+    for group, (data_cells, query_cells) in enumerate(groups.items()):
+        blocks = (-(-sum(asking[c] for c in query_cells) // QUERY_BLOCK),
+                  -(-sum(counts[c] for c in data_cells) // DATA_BLOCK))
+        query_routes += [(c, group, *blocks) for c in query_cells]
+        data_routes += [(c, group, *blocks) for c in data_cells]
     spark = vectors.sparkSession
-    routes = F.broadcast(spark.createDataFrame(
-        [(int(q), int(d), asking[q], sizes[d]) for q, d in pairs],
-        "query_cell int, data_cell int, query_blocks int, data_blocks int"))
+    kind = "cell int, group int, query_blocks int, data_blocks int"
     spread = F.xxhash64("vec_id", "vector")
-    block = ["query_cell", "data_cell", "query_block", "data_block"]
+    block = ["group", "query_block", "data_block"]
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    one_of = lambda blocks: F.pmod(spread, blocks).cast("int")
     asked = (placed.where("asks").dropDuplicates(["vec_id", "vector"])
-             .join(routes, F.col("cell") == F.col("query_cell"))
-             .withColumn("query_block", F.pmod(spread, "query_blocks").cast("int"))
-             .withColumn("data_block", F.explode(F.sequence(F.lit(0),
-                                                            F.col("data_blocks") - 1)))
+             .join(F.broadcast(spark.createDataFrame(query_routes, kind)), "cell")
+             .withColumn("query_block", one_of("query_blocks"))
+             .withColumn("data_block", every("data_blocks"))
              .select(*block, "vec_id", "vector"))
-    data = (placed.join(routes, F.col("cell") == F.col("data_cell"))
-            .withColumn("data_block", F.pmod(spread, "data_blocks").cast("int"))
-            .withColumn("query_block", F.explode(F.sequence(F.lit(0),
-                                                            F.col("query_blocks") - 1)))
+    data = (placed.join(F.broadcast(spark.createDataFrame(data_routes, kind)), "cell")
+            .withColumn("data_block", one_of("data_blocks"))
+            .withColumn("query_block", every("query_blocks"))
             .select(*block, "vec_id", "vector").toDF(*block, "vec_id", "vector"))
     solved = asked.groupBy(*block).cogroup(data.groupBy(*block)).applyInArrow(
         _solve(k), "query_id long, vec_id long, score long")
