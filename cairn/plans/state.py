@@ -7,10 +7,12 @@ database extract lists, so a run over some servers never deletes rows of the oth
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.functions.columns import differs
+from cairn.functions.columns import differs, fold
 from cairn.operators import catalog as cat
 from cairn.operators import sync
 from cairn.plans.catalog import COLUMN_INVENTORY_SQL, column_inventory
@@ -242,3 +244,67 @@ WHERE NOT EXISTS (SELECT 1 FROM column_state cs
 STAGE_RELOAD_SQL = COLUMN_INVENTORY_SQL
 
 HISTORY_TABLE_CREATE_SQL = "SELECT * FROM column_history"
+
+
+def extract_completeness_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per server, what a refresh would delete because its extract is missing or empty.
+
+    Counts stored tables of extracted databases that the table extract lacks, and lists the
+    stored databases the extract lacks as well as those it lists without any table.
+    """
+    registry, databases, tables, extract, extracted_tables = (
+        read_table(spark, folder, name) for name in (
+            "server_registry", "database_state", "table_state", "cat_databases", "cat_tables"))
+    pair = ["server_name", "database_name"]
+    listed = extract.select("server_name", F.col("name").alias("database_name")).distinct()
+    present = (extracted_tables.filter(fold("table_type").isin("base table", "view"))
+               .select("server_name", F.col("table_catalog").alias("database_name"),
+                       "table_schema", "table_name").distinct())
+    stored = tables.join(listed, pair, "left_semi")
+    missing = databases.select(*pair).distinct().join(listed, pair, "left_anti")
+    emptied = stored.select(*pair).distinct().join(present, pair, "left_anti")
+    at_risk = stored.join(present, [*pair, "table_schema", "table_name"], "left_anti")
+
+    def names(rows, column):
+        return rows.groupBy("server_name").agg(
+            F.sort_array(F.collect_list("database_name")).alias(column))
+
+    servers = reduce(DataFrame.union, [t.select("server_name") for t in (
+        registry, databases, tables, extract, extracted_tables)]).distinct()
+    flags = [t.select("server_name").distinct().withColumn(name, F.lit(True))
+             for t, name in ((registry, "registered"), (extract, "extracted"))]
+    parts = [*flags, names(missing, "missing_databases"), names(emptied, "emptied_databases"),
+             at_risk.groupBy("server_name").agg(F.count("*").alias("tables_at_risk"))]
+    joined = reduce(lambda a, b: a.join(b, "server_name", "left"), parts, servers)
+    none = F.array().cast("array<string>")
+    return joined.select(
+        "server_name", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("registered", "extracted")],
+        *[F.coalesce(c, none).alias(c) for c in ("missing_databases", "emptied_databases")],
+        F.coalesce("tables_at_risk", F.lit(0)).cast("long").alias("tables_at_risk"))
+
+
+EXTRACT_COMPLETENESS_CHECK_SQL = """
+WITH listed AS (SELECT DISTINCT server_name, name AS database_name FROM cat_databases),
+present AS (SELECT DISTINCT server_name, table_catalog AS database_name, table_schema, table_name
+            FROM cat_tables WHERE lower(rtrim(table_type)) IN ('base table', 'view')),
+stored AS (SELECT t.* FROM table_state t SEMI JOIN listed USING (server_name, database_name)),
+servers AS (SELECT server_name FROM server_registry UNION SELECT server_name FROM database_state
+            UNION SELECT server_name FROM table_state UNION SELECT server_name FROM cat_databases
+            UNION SELECT server_name FROM cat_tables)
+SELECT server_name,
+  server_name IN (SELECT server_name FROM server_registry) AS registered,
+  server_name IN (SELECT server_name FROM cat_databases) AS extracted,
+  coalesce((SELECT list(DISTINCT d.database_name ORDER BY d.database_name) FROM database_state d
+            WHERE d.server_name = s.server_name AND NOT EXISTS (SELECT 1 FROM listed l
+              WHERE l.server_name = d.server_name AND l.database_name = d.database_name)), [])
+    AS missing_databases,
+  coalesce((SELECT list(DISTINCT t.database_name ORDER BY t.database_name) FROM stored t
+            WHERE t.server_name = s.server_name AND NOT EXISTS (SELECT 1 FROM present p
+              WHERE p.server_name = t.server_name AND p.database_name = t.database_name)), [])
+    AS emptied_databases,
+  (SELECT count(*) FROM stored t WHERE t.server_name = s.server_name AND NOT EXISTS (
+     SELECT 1 FROM present p WHERE p.server_name = t.server_name
+       AND p.database_name = t.database_name AND p.table_schema = t.table_schema
+       AND p.table_name = t.table_name)) AS tables_at_risk
+FROM servers s
+"""

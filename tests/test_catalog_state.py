@@ -11,6 +11,7 @@ CASES = [
     (catalog.column_inventory, catalog.COLUMN_INVENTORY_SQL),
     (catalog.column_inventory_qualified, catalog.COLUMN_INVENTORY_QUALIFIED_SQL),
     (catalog.backup_file_plan, catalog.BACKUP_FILE_PLAN_SQL),
+    (state.extract_completeness_check, state.EXTRACT_COMPLETENESS_CHECK_SQL),
     (catalog.orphan_columns, catalog.ORPHAN_COLUMNS_SQL),
     (catalog.primary_key_coverage, catalog.PRIMARY_KEY_COVERAGE_SQL),
     (catalog.case_insensitive_collisions, catalog.CASE_INSENSITIVE_COLLISIONS_SQL),
