@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cairn.session import checkpointed
 
 
-def _to_least(links: DataFrame) -> DataFrame:
-    """Link every node's neighbours, and the node, to the least of them all."""
+def _to_least(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(a, low): the least node around each node, itself included; and the links with it."""
     least = links.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
     return least, links.join(least, "a")
 
