@@ -41,66 +41,77 @@ def next_keys(rows: DataFrame, existing: DataFrame, sk: str, order: list[str],
 
 def scd_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked: list[str],
               overwritten: list[str], as_of, sk: str, with_actions: bool = False,
-              key_floor: DataFrame | None = None) -> DataFrame:
+              key_floor: DataFrame | None = None, current: DataFrame | None = None) -> DataFrame:
     """Merge a staged extract into a history dimension; returns the whole new history.
 
     For each source row whose key has open versions: when a tracked column differs
     (NULL-safely) from any open version, every open version closes on ``as_of`` and one new
     version opens; otherwise open versions whose overwritten columns differ take the
-    source's values in place. A source key without an open version opens one. New
-    versions get surrogate keys above every existing key. Closed versions and keys absent
-    from the source are returned unchanged. ``with_actions`` adds ``_action`` ('opened',
-    'closed', 'overwritten' or NULL) for counting what changed. ``key_floor`` is the frame
-    whose largest surrogate key new keys must exceed, when ``history`` is only part of
-    the table.
+    source's values in place. A source key without an open version opens one. Closed
+    versions and keys absent from the source are returned unchanged; given ``current``, the
+    current-state table after the same refresh, open versions whose key is in neither are
+    closed as by ``expire_missing``. ``with_actions`` adds ``_action`` ('opened', 'closed',
+    'overwritten', 'expired' or NULL) for counting what changed.
+
+    New versions get unique surrogate keys above every key of ``key_floor`` (the history
+    unless given), with gaps, like a database's identity column. The keys are drawn while
+    the result is computed, so write the result before using it twice.
+
+    Open versions are shuffled once, to the source rows with their key; closed ones only
+    pass by.
     """
     day = run_date(as_of)
-    hcols = history.columns
     attrs = tracked + overwritten
-    source = fail_on_duplicate_keys(source.select(*keys, *attrs), keys)
-    matchable = is_open(EXPIRES) & all_not_null(keys)
-    passive = history.filter(~matchable)
-    active = history.filter(matchable).withColumn("_h", F.lit(True))
-    s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in attrs],
-                      F.lit(True).alias("_s"))
-    j = active.join(s, keys, "full_outer")
-    both = F.col("_h").isNotNull() & F.col("_s").isNotNull()
-    key_window = Window.partitionBy(*keys)
-    row_tracked = both & _any([differs(F.col(f"_s_{c}"), F.col(c), True) for c in tracked])
-    row_over = both & _any([differs(F.col(f"_s_{c}"), F.col(c), True) for c in overwritten])
-    j = (j.withColumn("_key_tracked", F.max(row_tracked).over(key_window))
-          .withColumn("_first", F.row_number().over(key_window.orderBy(F.col(sk).asc_nulls_last()))))
-    close = both & F.col("_key_tracked")
-    overwrite = both & ~F.col("_key_tracked") & row_over
-    kept = j.filter(F.col("_h").isNotNull())
-    updated = []
-    for c in hcols:
-        if c in overwritten:
-            v = F.when(overwrite, F.col(f"_s_{c}")).otherwise(F.col(c))
-        elif c == EXPIRES:
-            v = F.when(close, day).otherwise(F.col(c))
-        elif c == UPDATED:
-            v = F.when(close | overwrite, day).otherwise(F.col(c))
-        elif c == CURRENT:
-            v = F.when(close, F.lit("N")).otherwise(F.col(c))
-        else:
-            v = F.col(c)
-        updated.append(v.cast(history.schema[c].dataType).alias(c))
-    action = F.when(close, "closed").when(overwrite, "overwritten")
-    kept = kept.select(*updated, action.alias("_action"))
-
-    opening = j.filter(F.col("_s").isNotNull() &
-                       (F.col("_h").isNull() | (F.col("_key_tracked") & (F.col("_first") == 1))))
-    opening = opening.select(*keys, *[F.col(f"_s_{c}").alias(c) for c in attrs])
-    opening = next_keys(opening, history if key_floor is None else key_floor, sk, [])
-    values = {EFFECTIVE: day, INSERTED: day, UPDATED: day, EXPIRES: open_end(),
-              CURRENT: F.lit("Y")}
-    fresh = opening.select(*[
-        (values[c] if c in values else (F.col(c) if c in opening.columns else F.lit(None)))
-        .cast(history.schema[c].dataType).alias(c) for c in hcols],
-        F.lit("opened").alias("_action"))
-    out = (passive.withColumn("_action", F.lit(None).cast("string"))
-           .unionByName(kept).unionByName(fresh))
+    may_match = F.coalesce(is_open(EXPIRES) & all_not_null(keys), F.lit(False))
+    opened = history.filter(may_match)
+    source = source.select(*keys, *attrs)
+    joined = opened.join(source.select(*keys, F.struct(*attrs).alias("_new")), keys, "left")
+    found = F.col("_new").isNotNull()
+    gone = F.lit(False)
+    if current is not None:
+        present = current.select(*keys).distinct().withColumn("_present", F.lit(True))
+        joined = joined.join(present, keys, "left")
+        gone = ~found & F.col("_present").isNull()
+
+    def changed(columns):
+        return found & _any([differs(F.col(f"_new.{c}"), F.col(c), True) for c in columns])
+
+    by_key = Window.partitionBy(*keys).orderBy(F.col(sk).asc_nulls_last())
+    whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    joined = (joined.withColumn("_close", F.max(changed(tracked)).over(whole))
+              .withColumn("_first", F.row_number().over(by_key) == 1))
+    close = F.col("_close")
+    overwrite = ~close & changed(overwritten)
+    stored = {EXPIRES: F.when(close | gone, day), CURRENT: F.when(close, F.lit("N")),
+              UPDATED: F.when(close | overwrite | gone, day),
+              **{c: F.when(overwrite, F.col(f"_new.{c}")) for c in overwritten}}
+    fresh = {EFFECTIVE: day, INSERTED: day, UPDATED: day, EXPIRES: open_end(),
+             CURRENT: F.lit("Y")}
+
+    def version(values, action):
+        return F.struct(*[values(c).cast(history.schema[c].dataType).alias(c)
+                          for c in history.columns], action.cast("string").alias("_action"))
+
+    def new_version(new):
+        return version(lambda c: fresh[c] if c in fresh else F.col(c) if c in keys
+                       else new(c) if c in attrs else F.lit(None), F.lit("opened"))
+
+    kept = version(lambda c: stored[c].otherwise(F.col(c)) if c in stored else F.col(c),
+                   F.when(close, "closed").when(overwrite, "overwritten").when(gone, "expired"))
+    versions = F.when(close & F.col("_first"),
+                      F.array(kept, new_version(lambda c: F.col(f"_new.{c}"))))
+    merged = joined.select(F.inline(versions.otherwise(F.array(kept))))
+    # every source row passes here, so this is where repeated keys are found
+    added = (fail_on_duplicate_keys(source, keys)
+             .join(opened.select(*keys), keys, "left_anti")
+             .select(F.inline(F.array(new_version(F.col)))))
+    passive = history.filter(~may_match).withColumn("_action", F.lit(None).cast("string"))
+    floor = (history if key_floor is None else key_floor).agg(
+        F.coalesce(F.max(sk), F.lit(0)).cast("long")).scalar()
+    out = (passive.unionByName(merged).unionByName(added)
+           .withColumn("_id", F.monotonically_increasing_id() + 1)
+           .withColumn(sk, F.when(F.col("_action") == "opened", floor + F.col("_id"))
+                       .otherwise(F.col(sk)).cast(history.schema[sk].dataType)).drop("_id"))
     return out if with_actions else out.drop("_action")
 
 

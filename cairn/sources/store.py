@@ -7,20 +7,24 @@ Readers take the newest committed version. A job that stops half way leaves the
 version readable; the unfinished folder is never referenced.
 
 Appends commit a version that lists the previous files plus the new folder, so an append
-does not rewrite existing rows.
+does not rewrite existing rows. ``rewrite_parts`` does the same for upserts: the table is
+stored in parts, and only the parts that a change touches are written anew.
 
-The log holds one small row per committed version and is the only thing read on the
-driver; table data is always read by executors.
+Executors find the newest record of each table in the log; that one row per table is all the
+driver reads. Superseded versions stay until ``keep_versions`` or ``remove_superseded`` says
+otherwise, and only folders that the same store object wrote are ever deleted.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,14 +37,26 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+PART = "table_part"
+
+
 class TableStore:
-    """Versioned Parquet tables under one root folder, for a single writer."""
+    """Versioned Parquet tables under one root folder, for a single writer.
+
+    Several threads of that writer may write different tables at once. With
+    ``keep_versions`` every write also removes older versions than the newest so many; a
+    frame read from a removed version can no longer be evaluated.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self.keep_versions = keep_versions
         self._heads: dict | None = None
+        self._lock = threading.RLock()
+        self._folders: dict[str, list[str]] = {}
+        self._versions: dict[str, dict[int, dict]] = {}
 
     def _load_heads(self) -> dict:
         """Newest commit record per table, read from the log once per store object.
@@ -48,18 +64,20 @@ class TableStore:
         The store assumes a single writer, so after the first read the object keeps its
         view current by recording its own commits.
         """
-        if self._heads is None:
-            self._heads = {}
-            try:
-                log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-                for row in log.collect():
-                    head = self._heads.get(row["table_name"])
-                    if head is None or row["version"] > head["version"]:
-                        self._heads[row["table_name"]] = row.asDict()
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-        return self._heads
+        with self._lock:
+            if self._heads is None:
+                try:
+                    newest = (self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+                              .groupBy("table_name")
+                              .agg(F.max_by(F.struct("version", "paths", "schema_json"),
+                                            "version").alias("head")))
+                    self._heads = {row["table_name"]: row["head"].asDict()
+                                   for row in newest.collect()}
+                except AnalysisException as error:
+                    if error.getCondition() != "PATH_NOT_FOUND":
+                        raise
+                    self._heads = {}
+            return self._heads
 
     def _head(self, name: str):
         return self._load_heads().get(name)
@@ -71,30 +89,70 @@ class TableStore:
         head = self._head(name)
         return int(head["version"]) if head else 0
 
-    def read(self, name: str) -> DataFrame:
-        head = self._head(name)
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The newest version of a table, or an earlier one that this object wrote."""
+        head = self._head(name) if version is None else self._versions[name][version]
         if head is None:
             raise KeyError(f"table {name!r} does not exist in {self.root}")
-        schema = T.StructType.fromJson(json.loads(head["schema_json"]))
-        paths = list(head["paths"])
+        return self._frame(head["paths"], T.StructType.fromJson(json.loads(head["schema_json"])))
+
+    def _frame(self, paths: list[str], schema: T.StructType) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _commit(self, name: str, paths: list[str], schema: T.StructType) -> int:
-        version = self.version(name) + 1
-        record = self.spark.range(1).select(
-            F.lit(name).alias("table_name"), F.lit(version).cast("long").alias("version"),
-            F.array(*[F.lit(p) for p in paths]).cast("array<string>").alias("paths"),
-            F.lit(schema.json()).alias("schema_json"),
-            F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("committed_at"))
-        record.write.mode("append").parquet(self.log_path)
-        self._load_heads()[name] = {"table_name": name, "version": version,
-                                    "paths": list(paths), "schema_json": schema.json()}
+        with self._lock:  # two jobs must not append to the log at the same time
+            version = self.version(name) + 1
+            record = self.spark.range(0, 1, 1, 1).select(
+                F.lit(name).alias("table_name"), F.lit(version).cast("long").alias("version"),
+                F.array(*[F.lit(p) for p in paths]).cast("array<string>").alias("paths"),
+                F.lit(schema.json()).alias("schema_json"),
+                F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("committed_at"))
+            record.write.mode("append").parquet(self.log_path)
+            head = {"version": version, "paths": list(paths), "schema_json": schema.json()}
+            self._load_heads()[name] = head
+            self._versions.setdefault(name, {})[version] = head
+        if self.keep_versions:
+            self.remove_superseded(name, self.keep_versions)
         return version
 
     def _new_folder(self, name: str) -> str:
-        return f"{self.root}/{name}/{uuid.uuid4().hex}"
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        self._folders.setdefault(name, []).append(folder)
+        return folder
+
+    def versions(self, name: str) -> list[int]:
+        """Versions written by this object that are still stored, oldest first."""
+        return sorted(self._versions.get(name, {}))
+
+    def remove_superseded(self, name: str, keep: int) -> int:
+        """Delete the files that only versions older than the newest ``keep`` refer to.
+
+        Returns the number of folders deleted. Folders that this object did not write, such
+        as those of an earlier run or of an adopted table, are left alone.
+        """
+        if keep < 1:
+            raise ValueError("the current version cannot be removed")
+        versions = self._versions.get(name, {})
+        gone = [versions.pop(v) for v in self.versions(name)[:-keep]]
+        used = {path for head in versions.values() for path in head["paths"]}
+        removed = 0
+        for folder in list(self._folders.get(name, [])):
+            parts = {path for head in gone for path in head["paths"]
+                     if path == folder or path.startswith(f"{folder}/")}
+            if parts and not any(path.startswith(folder) for path in used):
+                parts = {folder}
+                self._folders[name].remove(folder)
+            for path in parts - used:
+                self._delete(path)
+                removed += 1
+        return removed
+
+    def _delete(self, folder: str) -> None:
+        """Delete a folder through the file system that Spark wrote it with."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def write(self, name: str, df: DataFrame) -> int:
         """Replace the table's contents with ``df``; returns the committed version."""
@@ -113,6 +171,28 @@ class TableStore:
         aligned.write.mode("errorifexists").parquet(folder)
         return self._commit(name, list(head["paths"]) + [folder], current.schema)
 
+    def rewrite_parts(self, name: str, changes: DataFrame, part: Column,
+                      fold: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Fold ``changes`` into the table, rewriting only the parts that they touch.
+
+        ``part`` places a row by its columns and gives a number or a day, so that the
+        changes of one batch fall into few parts. ``fold(stored, changes)`` gets the stored
+        rows of the touched parts and returns what replaces them. Untouched parts keep
+        their files. ``changes`` is read twice; persist it if it is costly.
+        """
+        place = F.coalesce(part.cast("string"), F.lit("none"))
+        touched = {row[0] for row in changes.select(place).distinct().collect()}
+        head = self._head(name)
+        schema = T.StructType.fromJson(json.loads(head["schema_json"])) if head else changes.schema
+        paths = head["paths"] if head else []
+        kept = [p for p in paths if f"/{PART}=" in p and p.rpartition("=")[2] not in touched]
+        rows = fold(self._frame([p for p in paths if p not in kept], schema), changes)
+        folder = self._new_folder(name)
+        (align_to(rows, schema).withColumn(PART, place).hint("rebalance", PART)
+         .write.partitionBy(PART).parquet(folder))
+        written = self.spark.read.schema(f"{PART} string").parquet(folder).distinct().collect()
+        return self._commit(name, kept + [f"{folder}/{PART}={row[0]}" for row in written], schema)
+
     def adopt(self, name: str, paths: list[str], schema: T.StructType | None = None) -> int:
         """Commit existing Parquet files as a new version of ``name`` without copying.
 
