@@ -1,16 +1,16 @@
 """The catalog metadata refresh: extracts to staging to current state to history.
 
-Steps, in order, each reading what the previous steps committed to the store:
-
-``register_servers``  add extracted servers the registry lacks
 ``stage``             overwrite the three staging tables from the extracts
+``register_servers``  add extracted servers the registry lacks
 ``load_databases``    delete vanished databases of extracted servers, insert new ones
 ``merge_tables``      scoped three-way merge of staged tables into the table state
+``history_tables``    versioned merge of staged tables into the table history, closing
+                      versions whose table left the table state
 ``merge_columns``     scoped three-way merge of staged columns into the column state
-``history_tables``    versioned merge of staged tables into the table history
-``history_columns``   versioned merge of staged columns into the column history
-``expire_tables``     close table versions whose table left the table state
-``expire_columns``    close column versions whose column left the column state
+``history_columns``   the same for the column history
+
+After staging, the server, database, table and column branches are independent and run at
+the same time, so that one branch's small jobs fill the gaps of another's.
 
 Every table is written as a new committed version, so a run stopped after any step
 leaves each table with its old or its new contents, and running again from the start
@@ -24,6 +24,9 @@ merge's delete scope is the set of (server, database) pairs the database extract
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +39,22 @@ from cairn.session import new_run_folder
 from cairn.sources.store import TableStore
 from cairn.sources.tables import (COLUMN_HISTORY_SCHEMA, COLUMN_KEY, COLUMN_STATE_SCHEMA,
                                   DATABASE_STATE_SCHEMA, SERVER_REGISTRY_SCHEMA, TABLE_KEY,
-                                  TABLE_HISTORY_SCHEMA, TABLE_STATE_SCHEMA, read_table)
+                                  TABLE_HISTORY_SCHEMA, TABLE_STATE_SCHEMA, read_table,
+                                  table_path)
 
-STEPS = ["register_servers", "stage", "load_databases", "merge_tables", "merge_columns",
-         "history_tables", "history_columns", "expire_tables", "expire_columns"]
+STEPS = ["stage", "register_servers", "load_databases", "merge_tables", "history_tables",
+         "merge_columns", "history_columns"]
 TABLE_COMPARE = ["table_type", "has_identity", "has_primary_key"]
 TABLE_TRACKED = ["table_type"]
 TABLE_OVERWRITTEN = ["has_identity", "has_primary_key"]
+VERSION_ACTIONS = ["opened", "closed", "overwritten", "expired"]
+# Stored tables a refresh starts from: name in the store, table of the folder, schema.
+STORED = {"dim_server": ("server_registry", SERVER_REGISTRY_SCHEMA),
+          "dim_database": ("database_state", DATABASE_STATE_SCHEMA),
+          "dim_table": ("table_state", TABLE_STATE_SCHEMA),
+          "dim_column": ("column_state", COLUMN_STATE_SCHEMA),
+          "dim_table_history": ("table_history", TABLE_HISTORY_SCHEMA),
+          "dim_column_history": ("column_history", COLUMN_HISTORY_SCHEMA)}
 EXTRACTS = ["cat_databases", "cat_tables", "cat_columns", "cat_constraints", "cat_key_usage"]
 
 
@@ -50,10 +62,17 @@ def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in EXTRACTS}
 
 
-def _table(store: TableStore, name: str, schema) -> DataFrame:
+def _table(store: TableStore, name: str) -> DataFrame:
     if store.exists(name):
         return store.read(name)
-    return store.spark.createDataFrame([], schema)
+    return store.spark.createDataFrame([], STORED[name][1])
+
+
+def in_parallel(spark: SparkSession, jobs: list) -> list:
+    """Run functions that start Spark jobs at the same time; returns their results."""
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in started]
 
 
 def _write_counted(store: TableStore, name: str, plan: DataFrame, step: str,
@@ -70,95 +89,89 @@ def _write_counted(store: TableStore, name: str, plan: DataFrame, step: str,
     return [(step, a, int(got.get(a, 0))) for a in actions]
 
 
+def _register_servers(store, extracts, as_of, server_type):
+    registry = _table(store, "dim_server")
+    seen = (extracts["cat_databases"].select("server_name").distinct()
+            .withColumn("server_type", F.lit(server_type)))
+    new = sync.insert_if_absent(registry, seen, ["server_name"])
+    plan = (registry.withColumn("action", F.lit("unchanged"))
+            .unionByName(new.withColumn("action", F.lit("insert"))))
+    return _write_counted(store, "dim_server", plan, "register_servers", ["insert"])
+
+
+def _load_databases(store, extracts, as_of, server_type):
+    staged = store.read("stg_dim_database")
+    state = _table(store, "dim_database")
+    keys = ["server_name", "database_name"]
+    kept = sync.delete_missing(state, staged, keys,
+                               scope_keys=extracts["cat_databases"].select("server_name"))
+    new = sync.insert_missing(state, staged, keys, {"flag_1": "N", "flag_2": "N"})
+    plan = (kept.withColumn("action", F.lit("unchanged"))
+            .unionByName(new.withColumn("action", F.lit("insert"))))
+    return _write_counted(store, "dim_database", plan, "load_databases", ["insert"])
+
+
+def _merge_tables(store, extracts, as_of, server_type):
+    plan = sync.merge_plan(_table(store, "dim_table"),
+                           store.read("stg_dim_table").drop("row_data_source"), TABLE_KEY,
+                           TABLE_COMPARE, scope=extract_scope(extracts["cat_databases"]),
+                           defaults={"enable_change_tracking": "N"})
+    return _write_counted(store, "dim_table", plan, "merge_tables", sync.CHANGES)
+
+
+def _merge_columns(store, extracts, as_of, server_type):
+    plan = sync.merge_plan(_table(store, "dim_column"),
+                           store.read("stg_dim_column").drop("row_data_source"), COLUMN_KEY,
+                           COLUMN_COMPARE, scope=extract_scope(extracts["cat_databases"]))
+    return _write_counted(store, "dim_column", plan, "merge_columns", sync.CHANGES)
+
+
+def _history_tables(store, extracts, as_of, server_type):
+    plan = hist.scd_merge(_table(store, "dim_table_history"), store.read("stg_dim_table"),
+                          TABLE_KEY, TABLE_TRACKED, TABLE_OVERWRITTEN, as_of, "table_sk",
+                          with_actions=True, current=store.read("dim_table"))
+    return _write_counted(store, "dim_table_history", plan, "history_tables",
+                          VERSION_ACTIONS, column="_action")
+
+
+def _history_columns(store, extracts, as_of, server_type):
+    plan = hist.scd_merge(_table(store, "dim_column_history"), store.read("stg_dim_column"),
+                          COLUMN_KEY, TRACKED, OVERWRITTEN, as_of, "column_sk",
+                          with_actions=True, current=store.read("dim_column"))
+    return _write_counted(store, "dim_column_history", plan, "history_columns",
+                          VERSION_ACTIONS, column="_action")
+
+
+BRANCHES = [{"merge_columns": _merge_columns, "history_columns": _history_columns},
+            {"merge_tables": _merge_tables, "history_tables": _history_tables},
+            {"load_databases": _load_databases}, {"register_servers": _register_servers}]
+
+
 def run_refresh(spark: SparkSession, extracts: dict[str, DataFrame], store: TableStore,
                 as_of, server_type: str = "SQL Server",
                 stop_after: str | None = None) -> DataFrame:
     """Run the refresh over ``extracts`` against the tables in ``store``.
 
     Returns the per-step row counts (step, action, row_count), also committed to the
-    store as ``refresh_counts``. ``stop_after`` ends the run after the named step, leaving
-    a partly refreshed store, as a stopped job would.
+    store as ``refresh_counts``. ``stop_after`` leaves out the steps listed after the named
+    one, leaving a partly refreshed store, as a stopped job would.
     """
-    counts: list[tuple] = []
-    databases = extracts["cat_databases"]
-    scope = extract_scope(databases)
-
-    def done(step):
-        return stop_after == step
-
-    # register servers: insert absent ones, never change a registered one
-    registry = _table(store, "dim_server", SERVER_REGISTRY_SCHEMA)
-    seen = databases.select("server_name").distinct().withColumn("server_type", F.lit(server_type))
-    new = sync.insert_if_absent(registry, seen, ["server_name"]).withColumn("action", F.lit("insert"))
-    plan = registry.withColumn("action", F.lit("unchanged")).unionByName(new)
-    counts += _write_counted(store, "dim_server", plan, "register_servers", ["insert"])
-    if done("register_servers"):
-        return _finish(store, counts)
-
-    store.write("stg_dim_database", cat.database_inventory(databases))
-    store.write("stg_dim_table", cat.table_inventory(
-        extracts["cat_tables"], extracts["cat_columns"], extracts["cat_constraints"]))
-    store.write("stg_dim_column", cat.column_inventory(
-        extracts["cat_columns"], extracts["cat_constraints"], extracts["cat_key_usage"]))
-    if done("stage"):
-        return _finish(store, counts)
-
-    staged_dbs = store.read("stg_dim_database")
-    state = _table(store, "dim_database", DATABASE_STATE_SCHEMA)
-    keys = ["server_name", "database_name"]
-    kept = sync.delete_missing(state, staged_dbs, keys,
-                               scope_keys=databases.select("server_name"))
-    inserted = sync.insert_missing(state, staged_dbs, keys, {"flag_1": "N", "flag_2": "N"})
-    plan = (kept.withColumn("action", F.lit("unchanged"))
-            .unionByName(inserted.withColumn("action", F.lit("insert"))))
-    counts += _write_counted(store, "dim_database", plan, "load_databases", ["insert"])
-    if done("load_databases"):
-        return _finish(store, counts)
-
-    staged_tables = store.read("stg_dim_table").drop("row_data_source")
-    plan = sync.merge_plan(_table(store, "dim_table", TABLE_STATE_SCHEMA), staged_tables,
-                           TABLE_KEY, TABLE_COMPARE, scope=scope,
-                           defaults={"enable_change_tracking": "N"})
-    counts += _write_counted(store, "dim_table", plan, "merge_tables", sync.CHANGES)
-    if done("merge_tables"):
-        return _finish(store, counts)
-
-    staged_columns = store.read("stg_dim_column").drop("row_data_source")
-    plan = sync.merge_plan(_table(store, "dim_column", COLUMN_STATE_SCHEMA), staged_columns,
-                           COLUMN_KEY, COLUMN_COMPARE, scope=scope)
-    counts += _write_counted(store, "dim_column", plan, "merge_columns", sync.CHANGES)
-    if done("merge_columns"):
-        return _finish(store, counts)
-
-    versions = ["opened", "closed", "overwritten"]
-    plan = hist.scd_merge(_table(store, "dim_table_history", TABLE_HISTORY_SCHEMA),
-                          staged_tables, TABLE_KEY, TABLE_TRACKED, TABLE_OVERWRITTEN, as_of,
-                          "table_sk", with_actions=True)
-    counts += _write_counted(store, "dim_table_history", plan, "history_tables", versions,
-                             column="_action")
-    if done("history_tables"):
-        return _finish(store, counts)
-
-    plan = hist.scd_merge(_table(store, "dim_column_history", COLUMN_HISTORY_SCHEMA),
-                          staged_columns, COLUMN_KEY, TRACKED, OVERWRITTEN, as_of,
-                          "column_sk", with_actions=True)
-    counts += _write_counted(store, "dim_column_history", plan, "history_columns", versions,
-                             column="_action")
-    if done("history_columns"):
-        return _finish(store, counts)
-
-    plan = hist.expire_missing(store.read("dim_table_history"), store.read("dim_table"),
-                               TABLE_KEY, as_of, with_actions=True)
-    counts += _write_counted(store, "dim_table_history", plan, "expire_tables", ["expired"],
-                             column="_action")
-    if done("expire_tables"):
-        return _finish(store, counts)
-
-    plan = hist.expire_missing(store.read("dim_column_history"), store.read("dim_column"),
-                               COLUMN_KEY, as_of, with_actions=True)
-    counts += _write_counted(store, "dim_column_history", plan, "expire_columns", ["expired"],
-                             column="_action")
-    return _finish(store, counts)
+    steps = STEPS[:STEPS.index(stop_after) + 1] if stop_after else STEPS
+    staged = {
+        "stg_dim_column": cat.column_inventory(
+            extracts["cat_columns"], extracts["cat_constraints"], extracts["cat_key_usage"]),
+        "stg_dim_table": cat.table_inventory(
+            extracts["cat_tables"], extracts["cat_columns"], extracts["cat_constraints"]),
+        "stg_dim_database": cat.database_inventory(extracts["cat_databases"])}
+    in_parallel(spark, [lambda name=name, rows=rows: store.write(name, rows)
+                        for name, rows in staged.items()])
+
+    def run(branch):
+        return [row for step, work in branch.items() if step in steps
+                for row in work(store, extracts, as_of, server_type)]
+
+    counts = in_parallel(spark, [lambda branch=branch: run(branch) for branch in BRANCHES])
+    return _finish(store, [row for rows in counts for row in rows])
 
 
 def _finish(store: TableStore, counts: list[tuple]) -> DataFrame:
@@ -168,18 +181,17 @@ def _finish(store: TableStore, counts: list[tuple]) -> DataFrame:
 
 
 def seed_store(store: TableStore, folder: str) -> None:
-    """Register a folder's stored column state and history as the store's first
+    """Register a folder's stored registry, state and history tables as the store's first
     versions, without copying them."""
-    store.adopt("dim_column", [f"{folder}/column_state.parquet"], COLUMN_STATE_SCHEMA)
-    store.adopt("dim_column_history", [f"{folder}/column_history.parquet"],
-                COLUMN_HISTORY_SCHEMA)
+    for name, (table, schema) in STORED.items():
+        store.adopt(name, [table_path(folder, table)], schema)
 
 
 REFRESH_DAY = "2026-01-02"
 
 
 def metadata_refresh(spark: SparkSession, folder: str, as_of: str = REFRESH_DAY) -> DataFrame:
-    """Refresh the stored column state and history from the catalog extracts of every
+    """Refresh the stored state and history tables from the catalog extracts of every
     server in ``folder``; returns the new column state."""
     store = TableStore(spark, new_run_folder(spark, "metadata_refresh"))
     seed_store(store, folder)

@@ -23,7 +23,6 @@ import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,17 +65,15 @@ class TableStore:
         """
         with self._lock:
             if self._heads is None:
-                try:
+                heads = {}
+                path, files = self._file_system(self.log_path)
+                if files.exists(path):
                     newest = (self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
                               .groupBy("table_name")
                               .agg(F.max_by(F.struct("version", "paths", "schema_json"),
                                             "version").alias("head")))
-                    self._heads = {row["table_name"]: row["head"].asDict()
-                                   for row in newest.collect()}
-                except AnalysisException as error:
-                    if error.getCondition() != "PATH_NOT_FOUND":
-                        raise
-                    self._heads = {}
+                    heads = {row["table_name"]: row["head"].asDict() for row in newest.collect()}
+                self._heads = heads
             return self._heads
 
     def _head(self, name: str):
@@ -144,15 +141,16 @@ class TableStore:
             if parts and not any(path.startswith(folder) for path in used):
                 parts = {folder}
                 self._folders[name].remove(folder)
-            for path in parts - used:
-                self._delete(path)
+            for part in parts - used:
+                path, files = self._file_system(part)
+                files.delete(path, True)
                 removed += 1
         return removed
 
-    def _delete(self, folder: str) -> None:
-        """Delete a folder through the file system that Spark wrote it with."""
+    def _file_system(self, folder: str):
+        """A folder's path and the file system that Spark itself reads and writes it with."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def write(self, name: str, df: DataFrame) -> int:
         """Replace the table's contents with ``df``; returns the committed version."""

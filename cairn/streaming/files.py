@@ -3,31 +3,36 @@
 Each micro-batch is folded into a versioned table of the store: file loads keep the row
 with the greatest load time per path; catalog extracts are merged into the column
 history. Both folds give the same table when a micro-batch is applied twice, so a batch
-replayed after a restart from the checkpoint changes nothing further.
+replayed after a restart from the checkpoint changes nothing further. Tables are stored in
+parts by repository or server, so a batch rewrites only those it has rows for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cairn.operators import catalog as cat
 from cairn.operators.documents import latest_files
 from cairn.operators.history import scd_merge
 from cairn.sources.store import TableStore
 from cairn.sources.tables import COLUMN_KEY
-from cairn.streaming.logs import run_until_drained
+from cairn.streaming.logs import folding_batches, run_until_drained
 
 
-def latest_file_batches(store: TableStore, name: str = "files"):
-    """A ``foreachBatch`` function keeping the latest load of every path."""
+PARTS = 256
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = latest_files(batch)
-        if store.exists(name):
-            rows = latest_files(store.read(name).unionByName(rows))
-        store.write(name, rows)
 
-    return apply
+def spread(value: str | Column) -> Column:
+    """One of ``PARTS`` parts for a repository or server, so their number stays bounded."""
+    return F.pmod(F.hash(value), F.lit(PARTS))
+
+
+def latest_file_batches(store: TableStore, name: str = "files"):
+    """A ``foreachBatch`` function keeping the latest load of every path."""
+    return folding_batches(
+        store, name, spread(F.substring_index("full_name", "\\", 1)),
+        lambda stored, batch: latest_files(stored.unionByName(latest_files(batch))))
 
 
 def run_file_ingest(stream: DataFrame, store: TableStore, checkpoint: str,
@@ -43,16 +48,13 @@ def history_batches(store: TableStore, constraints: DataFrame, usage: DataFrame,
     """A ``foreachBatch`` function merging each batch of column extract rows, as the
     extract of the servers it holds, into the column history."""
 
+    def merge(stored: DataFrame, staged: DataFrame) -> DataFrame:
+        return scd_merge(stored, staged, COLUMN_KEY, tracked, overwritten, as_of, "column_sk",
+                         key_floor=store.read(name))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         staged = cat.column_inventory(batch, constraints, usage)
-        current = store.read(name)
-        servers = staged.select("server_name").distinct()
-        # only the batch's servers take part in the merge; the rest pass through
-        mine = current.join(servers, "server_name", "left_semi")
-        others = current.join(servers, "server_name", "left_anti")
-        merged = scd_merge(mine, staged, COLUMN_KEY, tracked, overwritten, as_of,
-                           "column_sk", key_floor=current)
-        store.write(name, merged.unionByName(others))
+        folding_batches(store, name, spread("server_name"), merge)(staged, batch_id)
 
     return apply
 

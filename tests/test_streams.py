@@ -1,11 +1,17 @@
 """Streams over split copies of the tables: several micro-batches, then a restart."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from cairn.plans import history as history_plans
 from cairn.plans import streams
+from cairn.sources.store import TableStore
+from cairn.sources.tables import COLUMN_KEY
+from cairn.streaming import logs as log_streams
 from conftest import data_dir
 from oracle import assert_same, duck
 from cairn.plans import logs, documents
@@ -67,6 +73,43 @@ def test_file_stream_ingest(spark, tmp_path):
     assert_same(out, folder, documents.LATEST_FILES_SQL)
 
 
+def part_files(store, name):
+    """Files of every stored part of the table's current version."""
+    return {os.path.join(path, f) for path in store._head(name)["paths"]
+            for f in os.listdir(path) if f.endswith(".parquet")}
+
+
+def test_upserts_leave_untouched_parts_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), keep_versions=1)
+    kind = "hour_start timestamp_ntz, n int"
+    day = lambda d, n: (dt.datetime(2025, 7, d, 5), n)
+    upsert = log_streams.upsert_batches(store, "counts", ["hour_start"], F.to_date("hour_start"))
+    upsert(spark.createDataFrame([day(1, 1), day(2, 1), (None, 1)], kind), 0)
+    before = part_files(store, "counts")
+    batch = spark.createDataFrame([day(2, 7), day(3, 7)], kind)
+    for _ in range(2):  # a batch that is replayed changes nothing further
+        upsert(batch, 1)
+        assert {tuple(r) for r in store.read("counts").collect()} == {
+            day(1, 1), day(2, 7), day(3, 7), (None, 1)}
+        assert len(before & part_files(store, "counts")) == 2
+    stored = {os.path.join(d, f) for d, _, fs in os.walk(tmp_path / "counts")
+              for f in fs if f.endswith(".parquet")}
+    assert stored == part_files(store, "counts")  # superseded parts are gone
+
+
+def test_catalog_history_stream_over_several_batches(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    out = staged_run(spark, tmp_path, streams.catalog_history_stream, folder, "cat_columns",
+                     sort_by="server_name")
+    merged = history_plans.column_scd_merge(spark, folder)
+    # constraints of a server may come before its columns, so only types are compared
+    cols = [*COLUMN_KEY, "data_type", "is_nullable", "char_max_length", "row_expiration_date"]
+    latest = "row_expiration_date = DATE '9999-12-31'"
+    a, b = (x.where(latest).select(cols).distinct() for x in (out, merged))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert out.select("column_sk").distinct().count() == out.count()
+
+
 def test_catalog_history_stream_keeps_keys_unique(spark, tmp_path):
     folder = data_dir("sf0.001")
     out = streams.catalog_history_stream(spark, folder, run=str(tmp_path / "run"))
@@ -76,7 +119,6 @@ def test_catalog_history_stream_keeps_keys_unique(spark, tmp_path):
 
 
 def test_catalog_history_stream_equals_one_merge(spark, tmp_path):
-    from cairn.plans import history as history_plans
     folder = data_dir("sf0.001")
     streamed = streams.catalog_history_stream(spark, folder, run=str(tmp_path / "run"))
     merged = history_plans.column_scd_merge(spark, folder)
