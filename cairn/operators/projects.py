@@ -6,13 +6,19 @@ ingested code cells exactly (trailing spaces and case count).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.columns import new_id, starts_with_ignoring_case
 from cairn.operators.sync import replace_where
 from cairn.session import checkpointed
 
+# A table name of two or more parts behind a word that introduces one. The lookahead lets
+# every such word be tried, also inside a name found before it.
+_PART = r"(?:[A-Za-z0-9_]+|\[[^\]]*\])"
+TABLE_REFERENCE = (r"(?<![A-Za-z0-9_])(?=(?i:from|join|using|into|insert|update|delete|merge|table)"
+                   rf"\s+({_PART}(?:\.{_PART})+))")
+
 REFERENCE = ["project_name", "full_name", "cell_name", "sequence_number"]
 
 
@@ -104,6 +110,32 @@ def impact_check(incoming: DataFrame, deployed: DataFrame) -> DataFrame:
                                F.array().cast("array<string>")).alias("other_projects")))
 
 
+def table_references(code: Column) -> Column:
+    """Distinct (table_schema, table_name) pairs that code names, lower-cased."""
+    def part(name, group):
+        text = F.regexp_extract(name, rf"({_PART})\.({_PART})$", group)
+        return F.lower(F.regexp_replace(text, r"(?s)^\[(.*)\]$", "$1"))
+
+    return F.array_distinct(F.transform(
+        F.regexp_extract_all(code, F.lit(TABLE_REFERENCE), 1),
+        lambda name: F.struct(part(name, 1).alias("table_schema"),
+                              part(name, 2).alias("table_name"))))
+
+
+def changed_table_users(packages: DataFrame, cells: DataFrame, changed: DataFrame) -> DataFrame:
+    """Per project and changed table that its cells name: the cells, and the databases in
+    which a table of that name changed. Code is searched once per cell, not per project."""
+    pair = ["table_schema", "table_name"]
+    names = (changed.select("server_name", "database_name", *[F.lower(c).alias(c) for c in pair])
+             .distinct().groupBy(*pair).agg(F.count("*").alias("n_databases")))
+    named = _code(cells).select("full_name", "cell_index",
+                                F.inline(table_references(F.col("code"))))
+    used = packages.where("resolved").select("project_name", "full_name", "cell_index").distinct()
+    return (used.join(named.join(names, pair), ["full_name", "cell_index"])
+            .groupBy("project_name", *pair)
+            .agg(F.count("*").alias("n_cells"), F.first("n_databases").alias("n_databases")))
+
+
 def connection_usage(cells: DataFrame, resolution: DataFrame) -> DataFrame:
     """Per connection named in cell metadata: cells, files and dependent projects."""
     named = _code(cells).filter(F.col("connection").isNotNull())

@@ -182,6 +182,16 @@ def delete_missing(target: DataFrame, source_keys: DataFrame, keys: list[str],
             .drop("_in_scope", "_found"))
 
 
+def changed_tables(state: DataFrame, staged: DataFrame) -> DataFrame:
+    """Tables (server, database, schema, name) whose column rows differ, as sets, between
+    the stored state and a new extract. NULLs equal each other."""
+    rows = (state.withColumn("_new", F.lit(False))
+            .unionByName(staged.select(*state.columns).withColumn("_new", F.lit(True))))
+    return (rows.groupBy(*state.columns).agg(F.min("_new").alias("_a"), F.max("_new").alias("_b"))
+            .where("_a = _b")
+            .select("server_name", "database_name", "table_schema", "table_name").distinct())
+
+
 def replace_where(target: DataFrame, rows: DataFrame, predicate: Column) -> DataFrame:
     """Target rows for which ``predicate`` is not true, plus ``rows`` by column name."""
     kept = target.filter(~F.coalesce(predicate, F.lit(False)))

@@ -7,9 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.functions.columns import starts_with_ignoring_case
 from cairn.operators import documents as docs
 from cairn.operators import projects as ops
-from cairn.operators.sync import literal_rows
+from cairn.operators.sync import changed_tables, literal_rows
+from cairn.plans.state import staged_columns
 from cairn.session import new_run_folder
 from cairn.sources.store import TableStore
 from cairn.sources.tables import PROJECT_CELL_SCHEMA, read_table
@@ -66,10 +68,13 @@ def unresolved_cell_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def impact_check(spark: SparkSession, folder: str) -> DataFrame:
     """How importing the latest files would change each project's objects."""
+    store = TableStore(spark, new_run_folder(spark, "impact_check"))
     cells, projects = _inputs(spark, folder)
-    incoming = ops.resolve_references(cells, projects, latest_cells(spark, folder))
+    # the report reads the new resolution twice
+    store.write("resolution",
+                ops.resolve_references(cells, projects, latest_cells(spark, folder)))
     deployed = ops.resolve_references(cells, projects, deployed_cells(spark, folder))
-    return ops.impact_check(incoming, deployed)
+    return ops.impact_check(store.read("resolution"), deployed)
 
 
 def connection_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,27 +131,55 @@ UNION ALL SELECT 'Nightly Snapshot', 'ops\content\copy.sql', 'Copy extracts', 20
 """
 
 
-def project_setup(spark: SparkSession, folder: str) -> DataFrame:
-    """Define, check and import every project; returns the imported packages.
+def import_packages(store: TableStore, packages: DataFrame) -> DataFrame:
+    """Replace the stored packages of every project in ``packages``; others stay."""
+    if store.exists("packages"):
+        imported = packages.select(F.col("project_name").alias("_imported")).distinct()
+        packages = store.read("packages").join(
+            imported, F.col("project_name").eqNullSafe(F.col("_imported")),
+            "left_anti").unionByName(packages)
+    store.write("packages", packages)
+    return store.read("packages")
+
+
+def project_setup(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Define, check and import every project; returns the package table.
 
     Each project's definition is replaced by its distinct rows, the impact of the import
     is written as a report before anything is imported, and each imported project's
     packages replace its earlier packages only. Unresolved references are imported as
-    unresolved and also written to their own report.
+    unresolved and also written to their own report. ``store`` may hold packages already;
+    without it the table is new.
     """
-    store = TableStore(spark, new_run_folder(spark, "project_setup"))
+    store = store or TableStore(spark, new_run_folder(spark, "project_setup"))
     cells_def, projects = _inputs(spark, folder)
     store.write("project_cells", cells_def.distinct())
     definitions = store.read("project_cells")
     latest = latest_cells(spark, folder)
-    incoming = ops.resolve_references(definitions, projects, latest)
+    # every report reads the resolution back, so the notebooks are parsed once for it
+    store.write("resolution", ops.resolve_references(definitions, projects, latest))
+    incoming = store.read("resolution")
     deployed = ops.resolve_references(definitions, projects, deployed_cells(spark, folder))
     store.write("impact_report", ops.impact_check(incoming, deployed))
     store.write("unresolved_report", ops.unresolved_references(incoming, latest))
-    packages = incoming.drop("connection")
-    if store.exists("packages"):
-        imported = packages.select("project_name").distinct()
-        earlier = store.read("packages").join(imported, "project_name", "left_anti")
-        packages = earlier.unionByName(packages)
-    store.write("packages", packages)
-    return store.read("packages")
+    return import_packages(store, incoming.drop("connection"))
+
+
+def project_redeploy(spark: SparkSession, folder: str, family: str = FAMILY) -> DataFrame:
+    """The package table after one family of projects is imported anew from the latest
+    files, on top of all projects as deployed from the files before the last load."""
+    store = TableStore(spark, new_run_folder(spark, "project_redeploy"))
+    cells_def, projects = _inputs(spark, folder)
+    import_packages(store, ops.project_import(cells_def, projects, deployed_cells(spark, folder)))
+    chosen = cells_def.where(starts_with_ignoring_case("project_name", family))
+    return import_packages(store, ops.project_import(chosen, projects,
+                                                     latest_cells(spark, folder)))
+
+
+def schema_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Projects whose code names tables that the new column extract changes."""
+    changed = changed_tables(read_table(spark, folder, "column_state"),
+                             staged_columns(spark, folder))
+    cells_def, projects = _inputs(spark, folder)
+    cells = latest_cells(spark, folder)
+    return ops.changed_table_users(ops.project_import(cells_def, projects, cells), cells, changed)

@@ -25,15 +25,17 @@ merge's delete scope is the set of (server, database) pairs the database extract
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.functions.columns import is_open, run_date
 from cairn.operators import catalog as cat
 from cairn.operators import history as hist
 from cairn.operators import sync
-from cairn.plans.state import COLUMN_COMPARE, extract_scope
+from cairn.plans.state import COLUMN_COMPARE, COLUMN_MERGE_SYNC_SQL, extract_scope
 from cairn.plans.history import OVERWRITTEN, TRACKED
 from cairn.session import new_run_folder
 from cairn.sources.store import TableStore
@@ -210,3 +212,104 @@ def metadata_refresh_rerun(spark: SparkSession, folder: str, as_of: str = REFRES
         run_refresh(spark, extracts, store, as_of, stop_after=stop_after)
     run_refresh(spark, extracts, store, as_of)
     return run_refresh(spark, extracts, store, as_of)
+
+
+STATE_AND_HISTORY = [name for name in STORED if name != "dim_server"]
+
+
+def restore_server(store: TableStore, server: str) -> None:
+    """Replace one server's rows in the state and history tables by those of the backup."""
+    mine = F.col("server_name") == server
+
+    def restore(name):
+        store.write(name, sync.replace_where(
+            store.read(name), store.read(f"backup_{name}").where(mine), mine))
+
+    in_parallel(store.spark, [lambda name=name: restore(name) for name in STATE_AND_HISTORY])
+
+
+def server_restore(spark: SparkSession, folder: str, server: str = "dbsrv-hub",
+                   as_of: str = REFRESH_DAY, store: TableStore | None = None) -> DataFrame:
+    """Refresh all servers, then put one back as it was; returns the column state."""
+    store = store or TableStore(spark, new_run_folder(spark, "server_restore"))
+    seed_store(store, folder)
+    in_parallel(spark, [lambda name=name: store.write(f"backup_{name}", store.read(name))
+                        for name in STATE_AND_HISTORY])
+    run_refresh(spark, read_extracts(spark, folder), store, as_of)
+    restore_server(store, server)
+    return store.read("dim_column")
+
+
+SERVER_RESTORE_SQL = f"""
+SELECT * FROM column_state WHERE server_name = 'dbsrv-hub'
+UNION ALL SELECT * FROM ({COLUMN_MERGE_SYNC_SQL}) WHERE server_name <> 'dbsrv-hub'
+"""
+
+
+def remove_retired_databases(store: TableStore, databases: DataFrame, as_of) -> DataFrame:
+    """Delete databases that an extracted server no longer lists from the state tables and
+    close their history; returns what was deleted and closed per database."""
+    key = ["server_name", "database_name"]
+    states = ["dim_database", "dim_table", "dim_column"]
+    known = reduce(DataFrame.union, [_table(store, name).select(*key) for name in states])
+    store.write("retired_databases", known.distinct()
+                .join(databases.select("server_name").distinct(), "server_name", "left_semi")
+                .join(extract_scope(databases), key, "left_anti"))
+    retired = store.read("retired_databases").select(
+        *[F.col(c).alias(f"_{c}") for c in key], F.lit(True).alias("_retired"))
+    same = (F.col("server_name") == F.col("_server_name")) & F.col("database_name").eqNullSafe(
+        F.col("_database_name"))
+    measures = {"dim_table": "tables_deleted", "dim_column": "columns_deleted",
+                "dim_table_history": "table_versions_closed",
+                "dim_column_history": "column_versions_closed"}
+    counts = [store.read("retired_databases").select(*key, F.lit(None).cast("string").alias("what"))]
+    plans = {}
+    for name in STATE_AND_HISTORY:
+        table = _table(store, name)
+        rows = table.join(retired, same, "left")
+        hit = F.coalesce("_retired", F.lit(False))
+        if name in states:
+            plans[name] = rows.where(~hit).select(table.columns)
+        else:
+            hit = hit & F.coalesce(is_open(), F.lit(False))
+            dates = {c: F.when(hit, run_date(as_of)).otherwise(F.col(c))
+                     for c in (hist.EXPIRES, hist.UPDATED)}
+            plans[name] = rows.withColumns(dates).select(table.columns)
+        if name in measures:
+            counts.append(rows.where(hit).select(*key, F.lit(measures[name]).alias("what")))
+    store.write("retired_report", reduce(DataFrame.unionByName, counts).groupBy(*key).agg(
+        *[F.count(F.when(F.col("what") == m, 1)).alias(m) for m in measures.values()]))
+    in_parallel(store.spark, [lambda name=name, plan=plan: store.write(name, plan)
+                              for name, plan in plans.items()])
+    return store.read("retired_report")
+
+
+def retired_database_cleanup(spark: SparkSession, folder: str, as_of: str = REFRESH_DAY,
+                             store: TableStore | None = None) -> DataFrame:
+    """Remove databases that their server no longer has from the stored catalog."""
+    store = store or TableStore(spark, new_run_folder(spark, "retired_database_cleanup"))
+    seed_store(store, folder)
+    return remove_retired_databases(store, read_table(spark, folder, "cat_databases"), as_of)
+
+
+RETIRED_DATABASE_CLEANUP_SQL = """
+WITH retired AS (
+  SELECT server_name, database_name FROM database_state
+  UNION SELECT server_name, database_name FROM table_state
+  UNION SELECT server_name, database_name FROM column_state)
+SELECT server_name, database_name,
+  (SELECT count(*) FROM table_state t WHERE t.server_name = r.server_name
+     AND t.database_name = r.database_name) AS tables_deleted,
+  (SELECT count(*) FROM column_state t WHERE t.server_name = r.server_name
+     AND t.database_name = r.database_name) AS columns_deleted,
+  (SELECT count(*) FROM table_history t WHERE t.server_name = r.server_name
+     AND t.database_name = r.database_name
+     AND t.row_expiration_date = DATE '9999-12-31') AS table_versions_closed,
+  (SELECT count(*) FROM column_history t WHERE t.server_name = r.server_name
+     AND t.database_name = r.database_name
+     AND t.row_expiration_date = DATE '9999-12-31') AS column_versions_closed
+FROM retired r
+WHERE EXISTS (SELECT 1 FROM cat_databases d WHERE d.server_name = r.server_name)
+  AND NOT EXISTS (SELECT 1 FROM cat_databases d WHERE d.server_name = r.server_name
+                  AND d.name = r.database_name)
+"""

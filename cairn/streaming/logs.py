@@ -112,9 +112,10 @@ HOURLY_KEYS = ["log_database", "project_name", "hour_start", "category"]
 def run_hourly_counts(stream: DataFrame, store: TableStore, checkpoint: str,
                       name: str = "log_hourly_counts") -> None:
     """Maintain the hourly count table in ``store`` from the stream until drained."""
+    week = F.to_date(F.date_trunc("week", "hour_start"))
     run_until_drained(hourly_counts(stream).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint)
-         .foreachBatch(upsert_batches(store, name, HOURLY_KEYS, F.to_date(F.date_trunc("week", "hour_start"))))
+         .foreachBatch(upsert_batches(store, name, HOURLY_KEYS, week))
          .trigger(availableNow=True).start())
 
 

@@ -1,10 +1,11 @@
+import os
 from collections import Counter
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from cairn.plans import documents
+from cairn.sources.store import TableStore
 from brute_documents import (bind, latest_files, notebook_cells, placeholders,
                              sql_file_cells)
 from conftest import data_dir
@@ -111,3 +112,25 @@ def test_last_load_is_the_same_in_any_time_zone_of_the_process(spark, monkeypatc
     monkeypatch.undo()
     time.tzset()
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_file_table_version_cleanup(spark, scale):
+    folder = data_dir(scale)
+    assert_same(documents.file_table_version_cleanup(spark, folder), folder,
+                documents.FILE_TABLE_VERSION_CLEANUP_SQL)
+
+
+def test_store_removes_only_superseded_versions(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    adopted = str(tmp_path / "given")
+    spark.range(3).write.parquet(adopted)
+    store.adopt("t", [adopted])
+    for n in (1, 2):
+        store.write("t", spark.range(n))
+    store.append("t", spark.range(5))
+    assert store.remove_superseded("t", keep=1) == 1  # the one-row version
+    assert store.remove_superseded("t", keep=1) == 0
+    assert store.read("t").count() == 7 and spark.read.parquet(adopted).count() == 3
+    assert len(os.listdir(tmp_path / "store" / "t")) == 2
+    assert TableStore(spark, store.root).read("t").count() == 7

@@ -1,12 +1,18 @@
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from cairn.operators.projects import table_references
 from cairn.plans import projects
+from cairn.plans.state import staged_columns
+from cairn.sources.store import TableStore, align_to
+from cairn.sources.tables import COLUMN_STATE_SCHEMA
 from brute_documents import latest_files
-from brute_projects import cells_of, groups, impact, resolve, table
+from brute_projects import cells_of, deployed_files, groups, impact, resolve, table
 from conftest import data_dir
-from oracle import assert_same, rows_of
+from oracle import assert_same, duck, rows_of
 
 SCALES = ["sf0.001", "odd"]
 IMPORT_COLS = ["project_id", "project_name", "sequence_number", "full_name", "cell_name",
@@ -92,3 +98,75 @@ def test_project_cell_tables(spark, scale):
                 projects.PROJECT_CELL_REPLACE_SQL)
     assert_same(projects.project_cells_append(spark, folder), folder,
                 projects.PROJECT_CELLS_APPEND_SQL)
+
+
+def packages_of(folder, files):
+    return [tuple(r[c] for c in IMPORT_COLS) for r in resolve(folder, cells_of(files))]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_redeploy_replaces_one_family(spark, scale):
+    folder = data_dir(scale)
+    family = lambda row: row[1].lower().startswith("catalog refresh")
+    want = Counter([r for r in packages_of(folder, latest_files(folder)) if family(r)] +
+                   [r for r in packages_of(folder, deployed_files(folder)) if not family(r)])
+    assert Counter(rows_of(projects.project_redeploy(spark, folder))) == want
+
+
+def test_setup_replaces_packages_and_reports(spark, tmp_path):
+    folder = data_dir("odd")
+    store = TableStore(spark, str(tmp_path))
+    old = "1L, {}, 1, 'old.sql', 'gone', 0, 'SELECT 1', true"
+    name = table(folder, "project_cells")[0]["project_name"].replace("'", "\\'")
+    kind = projects.project_import(spark, folder).schema
+    rows = spark.sql(f"SELECT {old.format(chr(39) + name + chr(39))} "
+                     f"UNION ALL SELECT {old.format(repr('Not defined any more'))}")
+    store.write("packages", align_to(rows.toDF(*kind.names), kind))
+    got = Counter(rows_of(projects.project_setup(spark, folder, store)))
+    assert got - brute_import(folder) == Counter(
+        [(1, "Not defined any more", 1, "old.sql", "gone", 0, "SELECT 1", True)])
+    assert not brute_import(folder) - got
+    assert Counter(rows_of(store.read("impact_report"))) == Counter(impact(folder))
+    assert store.read("unresolved_report").count() == sum(
+        n for r, n in brute_import(folder).items() if not r[-1])
+
+
+PART = r"(?:[A-Za-z0-9_]+|\[[^\]]*\])"
+
+
+def named_tables(code):
+    """(schema, table) pairs behind each introducing word, found word by word."""
+    found = set()
+    for word in re.finditer(r"(?i)(?<![a-z0-9_])(from|join|using|into|insert|update|delete|merge"
+                            r"|table)\s+", code, re.A):
+        name = re.compile(rf"{PART}(\.{PART})+", re.A).match(code, word.end())
+        if name:
+            parts = re.findall(PART, name.group())[-2:]
+            found.add(tuple(re.sub(r"(?s)^\[(.*)\]$", r"\1", p).lower() for p in parts))
+    return found
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_schema_change_impact(spark, scale):
+    folder = data_dir(scale)
+    _, state = duck(folder, "SELECT * FROM column_state")
+    staged = rows_of(staged_columns(spark, folder).select(*COLUMN_STATE_SCHEMA.names))
+    where = {}
+    for row in set(state) ^ set(staged):
+        if row[2] is not None:
+            where.setdefault((row[2].lower(), row[3].lower()), set()).add(row[:2])
+    cells = {(r["project_name"], r["full_name"], r["cell_index"], r["code"])
+             for r in resolve(folder, cells_of(latest_files(folder))) if r["resolved"]}
+    want = Counter((project, *pair) for project, _, _, code in cells
+                   for pair in named_tables(code) if pair in where)
+    got = rows_of(projects.schema_change_impact(spark, folder))
+    assert Counter(got) == Counter((*key, n, len(where[key[1:]])) for key, n in want.items())
+
+
+def test_table_references(spark):
+    code = ("MERGE INTO dbo.T USING [my db].[My Schema].[a.b] x -- from a.b.C_1\n"
+            "SELECT * FROM single; UPDATE\t[s].t2; xfrom no.no; delete from from p.q")
+    (row,) = spark.createDataFrame([(code,)], "code string").select(
+        table_references(F.col("code"))).collect()
+    assert {tuple(r) for r in row[0]} == {("dbo", "t"), ("my schema", "a.b"), ("b", "c_1"),
+                                          ("s", "t2"), ("p", "q")}

@@ -67,3 +67,34 @@ def test_rerun_counts_are_zero(spark):
     rows = refresh.metadata_refresh_rerun(spark, data_dir("odd")).collect()
     assert rows and all(r["row_count"] == 0 for r in rows)
     assert {r["step"] for r in rows} == set(refresh.STEPS) - {"stage"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_restored_server_is_as_before(spark, uninterrupted, scale, tmp_path):
+    folder = data_dir(scale)
+    store = TableStore(spark, str(tmp_path))
+    assert_same(refresh.server_restore(spark, folder, store=store), folder,
+                refresh.SERVER_RESTORE_SQL)
+    mine = "server_name = 'dbsrv-hub'"
+    for name in refresh.STATE_AND_HISTORY:
+        before = spark.read.parquet(f"{folder}/{refresh.STORED[name][0]}.parquet")
+        now = store.read(name)
+        assert same_rows(now.where(mine), before.where(mine)), name
+        if scale == "sf0.001":
+            cols = [c for c in now.columns if not c.endswith("_sk")]
+            assert same_rows(now.where(f"NOT {mine}").select(cols),
+                             uninterrupted.read(name).where(f"NOT {mine}").select(cols)), name
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_retired_databases(spark, scale, tmp_path):
+    folder = data_dir(scale)
+    store = TableStore(spark, str(tmp_path))
+    report = refresh.retired_database_cleanup(spark, folder, store=store)
+    assert_same(report, folder, refresh.RETIRED_DATABASE_CLEANUP_SQL)
+    deleted = report.agg({"columns_deleted": "sum"}).first()[0]
+    before = spark.read.parquet(f"{folder}/column_state.parquet").count()
+    assert store.read("dim_column").count() == before - deleted
+    again = refresh.remove_retired_databases(
+        store, spark.read.parquet(f"{folder}/cat_databases.parquet"), refresh.REFRESH_DAY)
+    assert again.count() == 0
