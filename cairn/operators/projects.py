@@ -153,30 +153,30 @@ def dependency_groups(links: DataFrame) -> DataFrame:
     """Connected components of projects linked through shared resources.
 
     ``links`` holds (project_name, resource) pairs; projects sharing a resource are
-    linked. Labels start as the project's own name and repeatedly take the smallest label
-    among projects sharing a resource, computed as one aggregate per resource and one per
-    project, until no label changes; that takes at most one round more than the longest
-    chain of links. Each round is checkpointed so the lineage stays short. Returns
-    project_name, group_name (smallest name in the group) and group_size.
+    linked. Labels start as the project's own name. Each round offers every project, and
+    the project it is labelled with, the smallest label among projects sharing a resource,
+    and then replaces each label by that label's own label. So the reach of a label doubles
+    and the rounds grow with the logarithm of the longest chain of links. Each round is
+    checkpointed so the lineage stays short. Returns project_name, group_name (smallest name
+    in the group) and group_size.
     """
     links = checkpointed(links.select("project_name", "resource").distinct())
-    labels = links.select("project_name").distinct().withColumn("label", F.col("project_name"))
-    labels = checkpointed(labels)
-    while True:
-        per_resource = (links.filter(F.col("resource").isNotNull())
-                        .join(labels, "project_name")
-                        .groupBy("resource").agg(F.min("label").alias("_r")))
-        offered = (links.join(per_resource, "resource")
-                   .groupBy("project_name").agg(F.min("_r").alias("_offer")))
-        updated = checkpointed(
-            labels.join(offered, "project_name", "left")
-            .select("project_name",
-                    F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                    (F.col("_offer") < F.col("label")).alias("_moved")))
-        moved = updated.filter(F.coalesce("_moved", F.lit(False))).limit(1).count()
-        labels = updated.drop("_moved")
-        if not moved:
-            break
+    labels = checkpointed(links.select("project_name").distinct()
+                          .withColumn("label", F.col("project_name")))
+    moved = True
+    while moved:
+        labelled = links.where("resource IS NOT NULL").join(labels, "project_name")
+        least = labelled.groupBy("resource").agg(F.min("label").alias("offer"))
+        offers = (labelled.join(least, "resource").where("offer < label")
+                  .select(F.explode(F.array("project_name", "label")).alias("project_name"), "offer")
+                  .groupBy("project_name").agg(F.min("offer").alias("offer")))
+        hooked = labels.join(offers, "project_name", "left").select(
+            "project_name", F.col("label").alias("old"), F.least("label", "offer").alias("label"))
+        roots = hooked.select(F.col("project_name").alias("label"), F.col("label").alias("root"))
+        labels = checkpointed(hooked.join(roots, "label").select(
+            "project_name", F.col("root").alias("label"), (F.col("root") < F.col("old")).alias("moved")))
+        moved = not labels.where("moved").isEmpty()
+        labels = labels.drop("moved")
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     return (labels.join(sizes, "label")
             .select("project_name", F.col("label").alias("group_name"), "group_size"))

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cairn.operators.projects import table_references
+from cairn.operators.projects import dependency_groups, table_references
 from cairn.plans import projects
 from cairn.plans.state import staged_columns
 from cairn.sources.store import TableStore, align_to
@@ -78,6 +78,15 @@ def test_dependency_groups(spark, scale):
     assert got == Counter(groups(folder))
 
 
+def test_dependency_groups_of_a_long_chain(spark):
+    """A chain of 60 projects, named in mixed order, and one project without a resource."""
+    names = [f"p{i * 37 % 60:02d}" for i in range(60)]
+    links = [(n, f"r{i + k}") for i, n in enumerate(names) for k in (0, 1)] + [("alone", None)]
+    rows = dependency_groups(spark.createDataFrame(links, "project_name string, resource string"))
+    assert Counter(rows_of(rows)) == Counter([(n, "p00", 60) for n in names] +
+                                             [("alone", "alone", 1)])
+
+
 def test_peer_constraints(spark):
     folder = data_dir("odd")
     rows = projects.peer_constraints(spark, folder).collect()
