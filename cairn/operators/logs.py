@@ -140,17 +140,14 @@ def duration_anomalies(summary: DataFrame, sigmas: float = 3.0) -> DataFrame:
 
 
 def quarantine_checks(log: DataFrame, span_end: str) -> DataFrame:
-    """Per ``log_id``: copies, failures of each check, and one representative row.
-
-    A single aggregation on ``log_id`` does all checks, combining copies map-side.
-    """
+    """Per ``log_id``: copies and failures of each check, counted in one aggregation of
+    fixed-width columns that combines copies map-side."""
     end = F.lit(span_end).cast("timestamp_ntz")
     return (log.groupBy("log_id")
             .agg(F.count("*").alias("_copies"),
                  F.count(F.when(F.col("logged_at").isNull(), 1)).alias("null_time"),
                  F.count(F.when(F.col("logged_at") >= end, 1)).alias("after_span"),
-                 F.count(F.when(F.col("category").isNull(), 1)).alias("null_category"),
-                 F.min(F.struct(*[c for c in log.columns if c != "log_id"])).alias("_row")))
+                 F.count(F.when(F.col("category").isNull(), 1)).alias("null_category")))
 
 
 def quarantine_reasons(checks: DataFrame) -> DataFrame:
@@ -164,11 +161,17 @@ def quarantine_reasons(checks: DataFrame) -> DataFrame:
             .withColumn("n", F.col("n").cast("long")))
 
 
-def clean_rows(checks: DataFrame, columns: list[str]) -> DataFrame:
-    """One copy of every log_id that fails no check other than being repeated."""
-    ok = (F.col("null_time") == 0) & (F.col("after_span") == 0) & (F.col("null_category") == 0)
-    return checks.filter(ok).select(
-        *[F.col("log_id") if c == "log_id" else F.col(f"_row.{c}").alias(c) for c in columns])
+def clean_rows(log: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """One copy of every log_id that fails no check other than being repeated.
+
+    Rows without a finding pass straight through; only repeated ones are grouped.
+    """
+    found = quarantine.groupBy(F.col("log_id").alias("_id")).agg(
+        F.bool_and(F.col("reason") == "repeated").alias("_only_repeated"))
+    marked = log.join(found, F.col("log_id").eqNullSafe(F.col("_id")), "left")
+    return (marked.where("_only_repeated IS NULL")
+            .unionByName(marked.where("_only_repeated").dropDuplicates(["log_id"]))
+            .select(log.columns))
 
 
 def duration_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -5,11 +5,11 @@ Inputs are ``run_log`` and ``retention_policy`` from a folder of Parquet tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import logs as ops
-from cairn.session import checkpointed, new_run_folder
+from cairn.session import new_run_folder
 from cairn.sources.store import TableStore
 from cairn.sources.tables import read_table
 
@@ -59,32 +59,18 @@ FROM l GROUP BY l.log_database, l.cat
 """
 
 
-def log_cleanup(spark: SparkSession, folder: str, as_of: str = PURGE_AS_OF) -> DataFrame:
-    """Purge both log databases in one job and write the kept rows as the new log.
+def log_cleanup(spark: SparkSession, folder: str, as_of: str = PURGE_AS_OF,
+                store: TableStore | None = None) -> DataFrame:
+    """Purge every log database in one job and write the kept rows as the new log.
 
-    Purged and kept counts per log database are observed while the new table is
-    written, so they cost no extra pass; they are stored beside it.
+    ``cleanup_report`` beside it has the purged and kept rows per log database.
     """
-    store = TableStore(spark, new_run_folder(spark, "log_cleanup"))
+    store = store or TableStore(spark, new_run_folder(spark, "log_cleanup"))
     plan = ops.retention_plan(_log(spark, folder), _policy(spark, folder), as_of)
-    databases = ["ctl_main", "ctl_framework"]
-    metrics = []
-    for db in databases:
-        here = F.col("log_database") == db
-        metrics += [F.count(F.when(here & F.col("purged"), 1)).alias(f"{db}:purged"),
-                    F.count(F.when(here & ~F.col("purged"), 1)).alias(f"{db}:kept")]
-    metrics += [F.count(F.when(~F.col("log_database").isin(*databases) & F.col("purged"), 1))
-                .alias("other:purged"),
-                F.count(F.when(~F.col("log_database").isin(*databases) & ~F.col("purged"), 1))
-                .alias("other:kept")]
-    seen = Observation("log_cleanup")
-    kept = plan.observe(seen, *metrics).filter(~F.col("purged")).select(*ops.LOG_COLUMNS)
-    store.write("run_log", kept)
-    counts = seen.get
-    report = spark.createDataFrame(
-        [(k.split(":")[0], k.split(":")[1], int(v)) for k, v in counts.items()],
-        "log_database string, action string, row_count long")
-    store.write("cleanup_report", report)
+    store.write("run_log", plan.filter(~F.col("purged")).select(*ops.LOG_COLUMNS))
+    store.write("cleanup_report", plan.groupBy("log_database").agg(
+        F.count(F.when(F.col("purged"), 1)).alias("purged"),
+        F.count(F.when(~F.col("purged"), 1)).alias("kept")))
     return store.read("run_log")
 
 
@@ -154,13 +140,14 @@ WHERE e.total_duration_ms > s.mean_ms + 3 * s.stddev_ms
 """
 
 
-def log_quarantine(spark: SparkSession, folder: str, span_end: str = SPAN_END) -> DataFrame:
-    """Validate log rows: write a clean copy and a quarantine; return the quarantine."""
-    store = TableStore(spark, new_run_folder(spark, "log_quarantine"))
+def log_quarantine(spark: SparkSession, folder: str, span_end: str = SPAN_END,
+                   store: TableStore | None = None) -> DataFrame:
+    """Validate log rows: write a quarantine and a clean copy; return the quarantine."""
+    store = store or TableStore(spark, new_run_folder(spark, "log_quarantine"))
     log = _log(spark, folder)
-    checks = checkpointed(ops.quarantine_checks(log, span_end))
-    store.write("run_log_clean", ops.clean_rows(checks, log.columns))
-    store.write("run_log_quarantine", ops.quarantine_reasons(checks))
+    store.write("run_log_quarantine",
+                ops.quarantine_reasons(ops.quarantine_checks(log, span_end)))
+    store.write("run_log_clean", ops.clean_rows(log, store.read("run_log_quarantine")))
     return store.read("run_log_quarantine")
 
 

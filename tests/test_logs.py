@@ -2,8 +2,10 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from cairn.plans import logs
+from cairn.plans import load, logs
+from cairn.sources.store import TableStore
 from conftest import data_dir
 from oracle import assert_same, duck
 
@@ -49,7 +51,6 @@ def test_duration_quantiles_within_rank_tolerance(spark, scale):
 
 
 def test_overlap_counts_brute_force(spark):
-    from pyspark.sql import functions as F
     from cairn.operators.logs import overlapping_executions
     import datetime as dt
     base = dt.datetime(2025, 7, 1)
@@ -68,3 +69,26 @@ def test_overlap_counts_brute_force(spark):
         if n:
             want[a[0]] = n
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_tables_written_beside_the_results(spark, scale, tmp_path):
+    folder = data_dir(scale)
+    store = TableStore(spark, str(tmp_path))
+    logs.log_cleanup(spark, folder, store=store)
+    assert_same(store.read("cleanup_report"), folder, f"""
+        SELECT log_database, sum(purged)::BIGINT AS purged, sum(kept)::BIGINT AS kept
+        FROM ({logs.LOG_RETENTION_SUMMARY_SQL}) GROUP BY log_database""")
+    logs.log_quarantine(spark, folder, store=store)
+    clean = store.read("run_log_clean")
+    assert_same(clean.select("log_id"), folder, f"""
+        SELECT DISTINCT log_id FROM run_log WHERE log_id NOT IN (
+            SELECT log_id FROM ({logs.LOG_QUARANTINE_SQL}) WHERE reason <> 'repeated')""")
+    assert clean.exceptAll(spark.read.parquet(f"{folder}/run_log.parquet")).isEmpty()
+    load.load_catalog_snapshot(spark, folder, store)
+    for view in load.CATALOG_SCHEMAS:
+        assert_same(store.read(f"stg_{view}"), folder,
+                    f"SELECT DISTINCT * FROM {view} WHERE {load._keys_ok(view)}")
+        held = store.read(f"quarantine_{view}").select(
+            F.from_json("row", load.CATALOG_SCHEMAS[view]).alias("row")).select("row.*")
+        assert_same(held, folder, f"SELECT * FROM {view} WHERE NOT ({load._keys_ok(view)})")
