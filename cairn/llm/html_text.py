@@ -1,15 +1,17 @@
 """Main text of web pages by the distribution of text over blocks of lines.
 
 Markup is stripped so that every block element starts a line, and parts that never belong to
-an article (menus, footers, forms, adverts and the like) leave empty lines. Summing the text
+an article (menus, footers, forms, adverts and the like) are left out. Summing the text
 lengths over a sliding window of lines gives a curve that surges where the article begins and
-dives where it ends; the text between those points is kept.
+dives where it ends; the text between those points is kept. An article element that holds
+most of the text sets its ends exactly.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,9 @@ ASIDE_NAMES = frozenset(
     "social sponsor sponsored subscribe widget".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+TABLE = frozenset("table thead tbody tfoot tr td th caption".split())
+CELLS = frozenset("table td th caption".split())
+
 
 def _is_aside(name: str, attributes: str) -> bool:
     if name in ASIDE:
@@ -50,73 +55,118 @@ def _is_aside(name: str, attributes: str) -> bool:
                for word in _WORD.findall(value))
 
 
-def text_lines(page: str) -> tuple[list[str], list[int], bool]:
-    """Lines of a page, the part of each that is not link text, and if it has an article.
+def _last_open(stack: list[tuple], names, stops) -> int:
+    """Place of the innermost open element of ``names``, or -1 if one of ``stops`` is nearer."""
+    for at in range(len(stack) - 1, -1, -1):
+        if stack[at][0] in names:
+            return at
+        if stack[at][0] in stops:
+            break
+    return -1
+
+
+def text_lines(page: str) -> list[tuple[str, int, int, int, int]]:
+    """Lines of a page that have text.
 
-    Parts beside the article become ``WINDOW`` empty lines. If there is an article element,
-    text outside of it is left out as well.
+    A line is (text, length, length of its link text, 1 if beside the article, article
+    element). Article 0 means outside of such elements, and one inside another counts as
+    the outer one.
     """
-    lines, weights, texts = [], [], []
-    plain = linked = links = 0
-    has_article = re.search(r"<(?:article|main)\b", page, re.I) is not None
-    depth, skipped, skipped_depth, at = 0, "", 0, 0
+    lines, texts = [], []
+    stack: list[tuple[str, int, int]] = []
+    opened = Counter()
+    size = linked = part = article = articles = at = 0
+    link = False
 
     def close():
-        nonlocal plain, linked
-        if texts:
-            lines.append("".join(texts))
-            weights.append(plain if plain >= linked else 0)
-            texts.clear()
-            plain = linked = 0
+        nonlocal size, linked
+        if size:
+            lines.append(("".join(texts), size, linked, part, article))
+        texts.clear()
+        size = linked = 0
+
+    def end(place: int):
+        nonlocal part, article
+        if place >= 0:
+            if stack[place][1] != part:
+                close()
+            _, part, article = stack[place]
+            opened.subtract(name for name, _, _ in stack[place:])
+            del stack[place:]
 
     for found in [*_MARKUP.finditer(page), None]:
         piece = page[at:found.start() if found else len(page)]
-        if piece and not skipped and (depth or not has_article):
+        if piece:
             texts.append(piece)
-            size = len(piece.strip())
-            plain, linked = (plain, linked + size) if links else (plain + size, linked)
+            length = len(piece.strip())
+            size += length
+            linked += length if link else 0
         if found is None:
             break
         at = found.end()
         name = (found[3] or "").lower()
         if not name:
             continue
-        closing = bool(found[2])
-        if name in ("article", "main"):
+        inline = name in INLINE
+        if not inline:
             close()
-            depth = max(0, depth - 1) if closing else depth + 1
-            skipped = "" if not closing else skipped
-        elif skipped:
-            if name == skipped:
-                skipped_depth += -1 if closing else 1
-                skipped = skipped if skipped_depth else ""
-        elif not closing and name not in VOID and _is_aside(name, found[4]):
-            close()
-            lines += [""] * WINDOW
-            weights += [0] * WINDOW
-            skipped, skipped_depth = name, 1
-        elif name == "a":
-            links = 0 if closing else 1
-        elif name not in INLINE:
+        if found[2]:
+            link = link and name != "a"
+            if not opened[name]:
+                continue
+            if inline:
+                top = len(stack) - 1
+                while top >= 0 and stack[top][0] in INLINE and stack[top][0] != name:
+                    top -= 1
+                end(top if top >= 0 and stack[top][0] == name else -1)
+            else:
+                end(_last_open(stack, (name,), ("table",) if name in TABLE else
+                               ("ul", "ol", *CELLS) if name == "li" else CELLS))
+            continue
+        link = link or name == "a"
+        if name in VOID:
+            continue
+        stack.append((name, part, article))
+        opened[name] += 1
+        if _is_aside(name, found[4]):
             close()
+            part = 1
+        elif name in ("article", "main") and not article:
+            articles += 1
+            article = articles
     close()
-    return lines, weights, has_article
+    return lines
+
+
+def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False)).tolist()
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def surges(sizes: np.ndarray, menu: np.ndarray) -> np.ndarray:
+    """True at the lines of every run of text that holds a paragraph's worth.
+
+    ``menu`` marks lines of mostly link text, which count as empty.
+    """
+    weights = np.where(menu, 0, sizes)
+    sums = np.convolve(weights, np.ones(WINDOW, int))[WINDOW - 1:]
+    kept = np.zeros(len(sizes), bool)
+    for surge, dive in _runs(weights > 0):
+        kept[surge:dive] = sums[surge:dive].max() >= SURGE
+    return kept
 
 
 def main_text(page: str | None) -> str:
     """The article of a page as one line of text; empty if there is none."""
-    lines, weights, has_article = text_lines(page or "")
+    lines = [line for line in text_lines(page or "") if not line[3]]
     if not lines:
         return ""
-    sums = np.convolve(weights, np.ones(WINDOW, int))[WINDOW - 1:]
-    # Inside an article element any text is a surge; elsewhere it takes a paragraph's worth.
-    least = 1 if has_article else SURGE
-    kept = np.zeros(len(lines), bool)
-    edges = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False))
-    for surge, dive in zip(edges[::2], edges[1::2]):
-        if sums[surge:dive].max() >= least:
-            kept[surge:dive] = True
-    text = " ".join(line for line, keep in zip(lines, kept) if keep)
+    sizes, linked, _, articles = np.array([line[1:] for line in lines]).T
+    kept = surges(sizes, 2 * linked > sizes)
+    held = np.bincount(articles, sizes, minlength=1)
+    if 2 * held[1:].max(initial=0) > held.sum():
+        kept = (articles > 0) & (2 * linked <= sizes)
+    text = " ".join(line[0] for line, keep in zip(lines, kept) if keep)
     return " ".join(html.unescape(text).split())
 
 

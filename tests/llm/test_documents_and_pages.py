@@ -148,6 +148,22 @@ def test_page_text(spark):
         [(1, ""), (2, ""), (2, ""), (3, want), (4, main_text("<"))])
 
 
+POST = "Plain words of a post that goes on for a while. " * 3
+COMMENT = "<article class=comment><p>A reader has a lot to say, and says it here.</p></article>"
+
+
+@pytest.mark.parametrize("page", [
+    "<!-- <article> --><div><p>%s</p></div>",
+    "<script>var t = '<main>';</script><div><p>%s</p></div>",
+    "<div><p>%s</p></div><div class=comments>" + COMMENT * 9 + "</div>"])
+def test_page_text_outside_article_elements(page):
+    assert main_text(page % POST) == POST.strip()
+
+
+def test_page_text_beside_teaser_articles():
+    assert POST.strip() in main_text(f"<div><p>{POST}</p></div><article>Next post</article>")
+
+
 def test_best_inner_products(spark):
     rng = random.Random(1)
     rows = [(i, [float(rng.randint(-9, 9)) for _ in range(4)]) for i in range(400)]
