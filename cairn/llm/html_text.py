@@ -40,19 +40,41 @@ ASIDE_NAMES = frozenset(
     "consent contentinfo cookie cookies disqus footer gdpr header masthead menu nav navbar "
     "navigation newsletter notice notices popup promo related respond share sharing sidebar "
     "social sponsor sponsored subscribe widget".split())
+# Reader comments can be longer than the article, so their length says nothing.
+COMMENTS = frozenset("comment comments disqus respond".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# How surely a part lies beside the article: by its element, by its name, or by a form or a
+# word within a name ("has-sidebar"), which may as well stand around the whole page.
+FIXED, NAMED, LOOSE = 1, 2, 3
+
+# Elements whose start ends an open paragraph.
+ENDS_P = frozenset("address article aside blockquote center details dialog dd dir div dl dt "
+                   "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr "
+                   "li main menu nav ol p pre search section summary table ul".split())
+# Open elements that the start of another one ends, and where the search for them stops.
+ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
+        "dd": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th"}, {"table"}),
+        "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}),
+        **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"}))}
 TABLE = frozenset("table thead tbody tfoot tr td th caption".split())
 CELLS = frozenset("table td th caption".split())
 
 
-def _is_aside(name: str, attributes: str) -> bool:
+def _aside(name: str, attributes: str) -> int:
+    """How surely an element lies beside the article; 0 if nothing says so."""
     if name in ASIDE:
-        return True
+        return LOOSE if name == "form" else FIXED
     if name in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
-    return any(word.lower() in ASIDE_NAMES for value in _NAMED.findall(attributes)
-               for word in _WORD.findall(value))
+        return 0
+    kind = 0
+    for value in _NAMED.findall(attributes):
+        for label in value.strip("\"'").split():
+            words = ASIDE_NAMES.intersection(w.lower() for w in _WORD.findall(label))
+            if label.lower() in words or words & COMMENTS:
+                return NAMED
+            kind = LOOSE if words else kind
+    return kind
 
 
 def _last_open(stack: list[tuple], names, stops) -> int:
@@ -65,14 +87,15 @@ def _last_open(stack: list[tuple], names, stops) -> int:
     return -1
 
 
-def text_lines(page: str) -> list[tuple[str, int, int, int, int]]:
-    """Lines of a page that have text.
+def text_lines(page: str) -> tuple[list[tuple[str, int, int, int, int]], list[tuple[int, int]]]:
+    """Lines of a page that have text, and the parts that may lie beside the article.
 
-    A line is (text, length, length of its link text, 1 if beside the article, article
-    element). Article 0 means outside of such elements, and one inside another counts as
-    the outer one.
+    A line is (text, length, length of its link text, part, article element), a part is
+    (part around it, kind). Part 0 is the page; article 0 means outside of such elements,
+    and one inside another counts as the outer one. Elements end where HTML ends them, also
+    without an end tag.
     """
-    lines, texts = [], []
+    lines, parts, texts = [], [(0, 0)], []
     stack: list[tuple[str, int, int]] = []
     opened = Counter()
     size = linked = part = article = articles = at = 0
@@ -123,19 +146,62 @@ def text_lines(page: str) -> list[tuple[str, int, int, int, int]]:
                 end(_last_open(stack, (name,), ("table",) if name in TABLE else
                                ("ul", "ol", *CELLS) if name == "li" else CELLS))
             continue
+        if name in ENDS:
+            end(_last_open(stack, *ENDS[name]))
+        if opened["p"] and name in ENDS_P:
+            end(_last_open(stack, ("p",), CELLS))
         link = link or name == "a"
         if name in VOID:
             continue
         stack.append((name, part, article))
         opened[name] += 1
-        if _is_aside(name, found[4]):
+        kind = _aside(name, found[4])
+        if kind:
             close()
-            part = 1
+            parts.append((part, kind))
+            part = len(parts) - 1
         elif name in ("article", "main") and not article:
             articles += 1
             article = articles
     close()
-    return lines
+    return lines, parts
+
+
+def shown_parts(lines: list[tuple], parts: list[tuple[int, int]]) -> list[bool]:
+    """Which parts belong to the page's text after all, because they stand around it.
+
+    A loosely marked part does if it holds most of the text. A named one does only if next
+    to nothing would be left without it.
+    """
+    shown = [True] + [False] * (len(parts) - 1)
+    if len(parts) == 1:
+        return shown
+    own = [0] * len(parts)
+    with_article = set()
+    for _, size, linked, part, article in lines:
+        own[part] += size - linked
+        if article:
+            with_article.add(part)
+    near, full = own[:], own[:]
+    for part in range(len(parts) - 1, 0, -1):
+        around, kind = parts[part]
+        near[around] += near[part] if kind == LOOSE else 0
+        full[around] += full[part] if kind != FIXED else 0
+    whole = near[0]
+    while True:
+        for part, (around, kind) in enumerate(parts):
+            if kind == LOOSE and shown[around] and 2 * near[part] > whole:
+                shown[part] = True
+        seen = [part for part, show in enumerate(shown) if show]
+        if sum(own[part] for part in seen) >= SURGE or with_article.intersection(seen):
+            return shown
+        hidden = [part for part, (around, kind) in enumerate(parts)
+                  if kind > FIXED and shown[around] and not shown[part]]
+        largest = max(hidden, key=full.__getitem__, default=0)
+        if not largest or full[largest] < SURGE or 2 * full[largest] <= full[0]:
+            return shown
+        shown[largest] = True
+        whole += near[largest] if parts[largest][1] == NAMED else 0
 
 
 def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
@@ -158,7 +224,9 @@ def surges(sizes: np.ndarray, menu: np.ndarray) -> np.ndarray:
 
 def main_text(page: str | None) -> str:
     """The article of a page as one line of text; empty if there is none."""
-    lines = [line for line in text_lines(page or "") if not line[3]]
+    lines, parts = text_lines(page or "")
+    shown = shown_parts(lines, parts)
+    lines = [line for line in lines if shown[line[3]]]
     if not lines:
         return ""
     sizes, linked, _, articles = np.array([line[1:] for line in lines]).T

@@ -164,6 +164,17 @@ def test_page_text_beside_teaser_articles():
     assert POST.strip() in main_text(f"<div><p>{POST}</p></div><article>Next post</article>")
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content has-sidebar'><p>%s</p><div class=sidebar>More</div></div>", "%s"),
+    ("<form id=page><p>%s</p><input name=q></form>", "%s"),
+    ("<div class='post comments-open'><p>%s</p><div id=comments>" + COMMENT * 9 + "</div></div>",
+     "%s"),
+    ("<article><p class=notice>Notice<p>%s</article>", "%s"),
+    ("<article><ul><li class=ad>Buy<li>One<li>Two</ul><p>%s</article>", "One Two %s")])
+def test_page_text_in_and_after_marked_elements(page, text):
+    assert main_text(page % POST) == text % POST.strip()
+
+
 def test_best_inner_products(spark):
     rng = random.Random(1)
     rows = [(i, [float(rng.randint(-9, 9)) for _ in range(4)]) for i in range(400)]
