@@ -133,6 +133,7 @@ def text_lines(page: str) -> tuple[list[tuple[str, int, int, int, int]], list[tu
         inline = name in INLINE
         if not inline:
             close()
+            link = link and name == "br"
         if found[2]:
             link = link and name != "a"
             if not opened[name]:
@@ -212,9 +213,13 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
 def surges(sizes: np.ndarray, menu: np.ndarray) -> np.ndarray:
     """True at the lines of every run of text that holds a paragraph's worth.
 
-    ``menu`` marks lines of mostly link text, which count as empty.
+    ``menu`` marks lines of mostly link text; ``WINDOW`` of them in a row are a menu and
+    count as empty.
     """
-    weights = np.where(menu, 0, sizes)
+    weights = sizes.copy()
+    for start, stop in _runs(menu):
+        if stop - start >= WINDOW:
+            weights[start:stop] = 0
     sums = np.convolve(weights, np.ones(WINDOW, int))[WINDOW - 1:]
     kept = np.zeros(len(sizes), bool)
     for surge, dive in _runs(weights > 0):
@@ -230,10 +235,10 @@ def main_text(page: str | None) -> str:
     if not lines:
         return ""
     sizes, linked, _, articles = np.array([line[1:] for line in lines]).T
-    kept = surges(sizes, 2 * linked > sizes)
+    kept = surges(sizes, (2 * linked > sizes) & (articles == 0))
     held = np.bincount(articles, sizes, minlength=1)
     if 2 * held[1:].max(initial=0) > held.sum():
-        kept = (articles > 0) & (2 * linked <= sizes)
+        kept = articles > 0
     text = " ".join(line[0] for line, keep in zip(lines, kept) if keep)
     return " ".join(html.unescape(text).split())
 

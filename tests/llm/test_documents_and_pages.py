@@ -175,6 +175,17 @@ def test_page_text_in_and_after_marked_elements(page, text):
     assert main_text(page % POST) == text % POST.strip()
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>%s</p><p><a href=x>Read the report</a></p></article>", "%s Read the report"),
+    ("<div><p>%s</p><p><a href=x>Read the report</a></p></div>", "%s Read the report"),
+    ("<article><p>%s</p><ul>" + "<li><a href=x>Item</a></li>" * 6 + "</ul></article>",
+     "%s" + " Item" * 6),
+    ("<div><p><a href=x>Link</p><p>%s</p></div>", "Link %s"),
+    ("<ul>" + "<li><a href=x>Item</a></li>" * 6 + "</ul><p>%s</p>", "%s")])
+def test_page_text_with_links(page, text):
+    assert main_text(page % POST) == text % POST.strip()
+
+
 def test_best_inner_products(spark):
     rng = random.Random(1)
     rows = [(i, [float(rng.randint(-9, 9)) for _ in range(4)]) for i in range(400)]
