@@ -3,8 +3,8 @@
 Markup is stripped so that every block element starts a line, and parts that never belong to
 an article (menus, footers, forms, adverts and the like) are left out. Summing the text
 lengths over a sliding window of lines gives a curve that surges where the article begins and
-dives where it ends; the text between those points is kept. An article element that holds
-most of the text sets its ends exactly.
+dives where it ends; all text between the first surge and the last dive is kept. An article
+element that holds most of that text sets its ends exactly.
 """
 
 from __future__ import annotations
@@ -210,21 +210,20 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2], edges[1::2]))
 
 
-def surges(sizes: np.ndarray, menu: np.ndarray) -> np.ndarray:
-    """True at the lines of every run of text that holds a paragraph's worth.
+def surge_and_dive(sizes: np.ndarray, menu: np.ndarray) -> tuple[int, int]:
+    """First line of the first surge of text and the line after the last dive.
 
     ``menu`` marks lines of mostly link text; ``WINDOW`` of them in a row are a menu and
-    count as empty.
+    count as empty. On a page with less than a paragraph the highest point is the surge.
     """
     weights = sizes.copy()
     for start, stop in _runs(menu):
         if stop - start >= WINDOW:
             weights[start:stop] = 0
     sums = np.convolve(weights, np.ones(WINDOW, int))[WINDOW - 1:]
-    kept = np.zeros(len(sizes), bool)
-    for surge, dive in _runs(weights > 0):
-        kept[surge:dive] = sums[surge:dive].max() >= SURGE
-    return kept
+    least = min(SURGE, sums.max())
+    surges = [run for run in _runs(weights > 0) if sums[run[0]:run[1]].max() >= least]
+    return (surges[0][0], surges[-1][1]) if surges else (0, 0)
 
 
 def main_text(page: str | None) -> str:
@@ -235,8 +234,10 @@ def main_text(page: str | None) -> str:
     if not lines:
         return ""
     sizes, linked, _, articles = np.array([line[1:] for line in lines]).T
-    kept = surges(sizes, (2 * linked > sizes) & (articles == 0))
-    held = np.bincount(articles, sizes, minlength=1)
+    surge, dive = surge_and_dive(sizes, (2 * linked > sizes) & (articles == 0))
+    kept = np.zeros(len(lines), bool)
+    kept[surge:dive] = True
+    held = np.bincount(articles[kept], sizes[kept], minlength=1)
     if 2 * held[1:].max(initial=0) > held.sum():
         kept = articles > 0
     text = " ".join(line[0] for line, keep in zip(lines, kept) if keep)

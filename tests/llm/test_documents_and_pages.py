@@ -186,6 +186,16 @@ def test_page_text_with_links(page, text):
     assert main_text(page % POST) == text % POST.strip()
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div><p>%s</p><div class=ad>Buy</div><p>The end.</p></div>", "%s The end."),
+    ("<p>%s</p>" + "<p><a href=x>Item</a></p>" * 3 + "<p>Short.</p>"
+     + "<p><a href=x>Item</a></p>" * 3 + "<p>%s</p>", "%s" + " Item" * 3 + " Short."
+     + " Item" * 3 + " %s"),
+    ("<div><h1>Note</h1><p>Closed today.</p></div>", "Note Closed today.")])
+def test_page_text_between_surge_and_dive(page, text):
+    assert main_text(page.replace("%s", POST)) == text.replace("%s", POST.strip())
+
+
 def test_best_inner_products(spark):
     rng = random.Random(1)
     rows = [(i, [float(rng.randint(-9, 9)) for _ in range(4)]) for i in range(400)]
