@@ -196,6 +196,12 @@ def test_page_text_between_surge_and_dive(page, text):
     assert main_text(page.replace("%s", POST)) == text.replace("%s", POST.strip())
 
 
+def test_page_text_needs_no_article_element():
+    article = f"<h1>Title</h1><p>Short.</p><p>{POST}</p><p><a href=x>More</a></p>"
+    texts = {main_text(PAGE % f"<{name}>{article}</{name}>") for name in ("article", "section")}
+    assert texts == {f"Title Short. {POST.strip()} More"}
+
+
 def test_best_inner_products(spark):
     rng = random.Random(1)
     rows = [(i, [float(rng.randint(-9, 9)) for _ in range(4)]) for i in range(400)]
