@@ -49,7 +49,8 @@ def needed_cells(pivots: np.ndarray, queries: dict[int, float],
     """(query cell, data cell) pairs that can hold one of a query's ``k`` best and itself.
 
     ``queries`` gives the radius per query cell, ``data`` the count and radius per data
-    cell. A query and a vector lie within their radii of their pivots p and q, so their
+    cell. The count is of ids, each counted in one cell only, so that any cells with ``k`` + 1
+    of them hold ``k`` rows besides a query's own. A query and a vector lie within their radii of their pivots p and q, so their
     product differs from p.q by at most |p| r + |q| s + r s.
     """
     cells = sorted(data)
@@ -129,9 +130,11 @@ def best_inner_products(vectors: DataFrame, is_query, k: int = 5, vec_id: str =
         F.count("*").alias("n"), F.max("far").alias("radius"),
         F.sum(F.col("asks").cast("int")).alias("asking"),
         F.max(F.when(F.col("asks"), F.col("far"))).alias("query_radius")).collect()
+    ids = dict(placed.groupBy("vec_id").agg(F.min("cell").alias("cell"))
+               .groupBy("cell").count().collect())
     pairs = needed_cells(
         centres, {r["cell"]: r["query_radius"] for r in summary if r["asking"]},
-        {r["cell"]: (r["n"], r["radius"]) for r in summary}, k)
+        {r["cell"]: (ids.get(r["cell"], 0), r["radius"]) for r in summary}, k)
     # Query cells that need the same data share one copy of it.
     needs: dict[int, list[int]] = {}
     for query_cell, data_cell in pairs:

@@ -222,6 +222,14 @@ def test_best_inner_products(spark):
     assert best_inner_products(vectors.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("own", [[[90.0, 0.0]] * 6, [[90.0 + i, 0.0] for i in range(6)]])
+def test_best_inner_products_of_repeated_ids(spark, own):
+    rows = [(0, v) for v in own] + [(i, [float(i), 1.0]) for i in range(1, 9)]
+    got = best_inner_products(spark.createDataFrame(rows, "vec_id long, vector array<double>"),
+                              F.col("vec_id") == 0, k=5)
+    assert {r["vec_id"] for r in got.collect()} <= set(range(4, 9)) and got.count() == 5
+
+
 def test_preference_segments(spark):
     kind = "pair_id long, turn long, role string, text string, side int"
     chosen = [(1, 0, "user", "a", 0), (1, 1, "assistant", "b", 0), (1, 2, "user", "c", 0),
