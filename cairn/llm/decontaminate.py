@@ -4,7 +4,8 @@ A spaced seed looks at some words of a short span and ignores the others. Two te
 agree at the seed's words share its hash even if ignored words differ. Every place of every
 document is hashed with each seed and looked up among the benchmark's hashes; around each
 hit the item is laid along the document and the longest stretch in which enough words agree
-is measured. The two seeds below hit every stretch of 13 words with up to two substitutions.
+is measured. The seeds below hit every such stretch of 13 words or more, and every shorter
+item that is there as a whole, with up to a fifth of the words substituted.
 """
 
 from __future__ import annotations
@@ -19,7 +20,13 @@ from pyspark.sql import functions as F
 from cairn.llm.windows import mixed, row_groups
 from cairn.llm.words import WordHasher, parted
 
-SEEDS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 7, 8))
+SEEDS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 7, 8), (0, 1, 4, 9, 11, 12))
+# Seeds for items of fewer than 13 words; below five words all must agree.
+SHORT_SEEDS = {
+    1: ((0,),), 2: ((0, 1),), 3: ((0, 1, 2),), 4: ((0, 1, 2, 3),),
+    5: ((0, 1, 2), (0, 1, 3)),
+    **dict.fromkeys((6, 7), ((0, 1, 2, 3), (0, 1, 3, 4))),
+    **dict.fromkeys(range(8, 13), ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7)))}
 SCAN_BYTES = 1 << 18
 TABLE_BITS = 22
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -46,11 +53,15 @@ class ItemBlock:
         self.starts = self.ends - [len(w) for w in words]
         self.words = np.concatenate(words)
         self.index = []
-        for seed in SEEDS:
+        users: dict[tuple[int, ...], np.ndarray] = {}
+        for number, own in enumerate(words):
+            for seed in SHORT_SEEDS.get(len(own), SEEDS):
+                users.setdefault(seed, np.zeros(len(words), bool))[number] = True
+        for seed, uses in users.items():
             keys = seed_hashes(self.words, seed)
             place = np.arange(len(keys))
             item = np.searchsorted(self.ends, place, side="right")
-            inside = place + seed[-1] < self.ends[item]
+            inside = (place + seed[-1] < self.ends[item]) & uses[item]
             keys, place = keys[inside], place[inside]
             order = np.argsort(keys)
             table = np.zeros(1 << TABLE_BITS, bool)
@@ -138,9 +149,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str =
     An overlap is a stretch of at least ``min_words`` words, or the whole item if that is
     shorter, in which the share ``similarity`` of words agrees place by place. Returns the
     two ids, ``first_word`` (in the document, from 0), ``n_words`` and ``n_equal``. Words are
-    compared in lower case without punctuation. Null and empty texts overlap with nothing;
-    neither do items of fewer words than a seed spans (7), which identify no text. The
-    benchmark is a query set: blocks of bounded size are each held against all documents.
+    compared in lower case without punctuation. Null and empty texts overlap with nothing.
+    Items of a few words are found as well, wherever they occur. A ``similarity`` below 0.8
+    or fewer ``min_words`` than 13 can miss overlaps. The benchmark is a query set: blocks of bounded size are each held against all documents.
     """
     kinds = (docs.schema[doc_id].dataType.simpleString(),
              benchmark.schema[item_id].dataType.simpleString())

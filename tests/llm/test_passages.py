@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import itertools
 import random
 import re
 from collections import Counter
@@ -10,7 +11,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cairn.llm.decontaminate import SEEDS, contaminated_documents, without_contaminated
+from cairn.llm.decontaminate import (SEEDS, SHORT_SEEDS, contaminated_documents,
+                                     without_contaminated)
 from cairn.llm.repeated_bytes import remove_repeated_bytes
 from cairn.llm.repeated_words import remove_repeated_words
 from cairn.llm.suffix_array import common_prefixes, suffix_array
@@ -100,6 +102,30 @@ def test_seeds_hit_two_substitutions_in_thirteen_words():
                        for seed in SEEDS for at in range(13 - seed[-1]))
 
 
+@pytest.mark.parametrize("length", range(1, 22))
+def test_seeds_hit_every_allowed_substitution(length):
+    masks = [{at + o for o in seed} for seed in SHORT_SEEDS.get(length, SEEDS)
+             for at in range(length - seed[-1])]
+    for gone in itertools.combinations(range(length), length // 5):
+        assert any(mask.isdisjoint(gone) for mask in masks)
+
+
+def test_overlaps_with_short_items(spark):
+    sizes = [1, 2, 4, 5, 6, 7, 8, 10, 12, 15]
+    items = {n: [f"item{n}x{i}" for i in range(n)] for n in sizes}
+    docs, want = [], []
+    for n, words in items.items():
+        for gone in itertools.combinations(range(1, n - 1), n // 5):
+            text = ["other" if i in gone else word for i, word in enumerate(words)]
+            want.append((len(docs), n, 2, n, n - len(gone)))
+            docs.append((len(docs), " ".join(["some", "text", *text, "more"])))
+    got = contaminated_documents(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()],
+                              "item_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == want
+
+
 def test_benchmark_overlaps(spark):
     item = [f"word{i}" for i in range(20)]
     altered = [w if i not in (3, 11) else "other" for i, w in enumerate(item)]
@@ -113,7 +139,11 @@ def test_benchmark_overlaps(spark):
     got = Counter(tuple(r) for r in contaminated_documents(docs, items).collect())
     # 13 equal words among the last 15: the longest stretch that is similar enough
     assert got == Counter([(1, 10, 9, 20, 20), (2, 10, 0, 20, 18), (4, 10, 38, 15, 13),
-                           (1, 10, 0, 20, 20), (None, 10, 0, 20, 20)])
-    assert sorted(r[0] for r in without_contaminated(docs, items).collect()) == [3, 5, 6, 7]
+                           (1, 10, 0, 20, 20), (None, 10, 0, 20, 20),
+                           (1, 13, 1, 1, 1), (3, 13, 10, 1, 1), (4, 13, 1, 1, 1),
+                           (7, 13, 1, 1, 1)])
+    assert [r[0] for r in without_contaminated(docs, items).collect()] == [5, 6]
+    longer = items.where("item_id < 13")
+    assert sorted(r[0] for r in without_contaminated(docs, longer).collect()) == [3, 5, 6, 7]
     assert contaminated_documents(docs, items.limit(0)).count() == 0
     assert contaminated_documents(docs.limit(0), items).count() == 0
