@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.decontaminate import contaminated_documents
+from cairn.llm.filter_audit import TEXT_FILTERS, filter_interactions, text_filter_failures
 from cairn.llm.html_text import page_texts
 from cairn.llm.language import identify_language, language_samples
 from cairn.llm.nearest import best_inner_products
@@ -14,6 +17,8 @@ from cairn.llm.repeated_bytes import remove_repeated_bytes
 from cairn.llm.repeated_words import remove_repeated_words
 from cairn.llm.sharding import balanced_shards
 from cairn.llm.simhash import near_duplicate_groups
+from cairn.llm.token_alignment import aligned_tokens, with_link_counts
+from cairn.llm.vector_forest import near_duplicate_vectors
 from cairn.sources.tables import read_table
 
 HELD_OUT = "pmod(crc32(cast(coalesce(cast(doc_id as string), '') as binary)), 4) = 2"
@@ -87,3 +92,33 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return page_texts(read_table(spark, folder, "pages"), ["page_id", "url"]).select(
         "page_id", "url", F.col("main_text").alias("text"),
         F.length("main_text").cast("long").alias("n_chars"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, per source of documents."""
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = text_filter_failures(read_table(spark, folder, "documents")).join(
+        labels, "doc_id", "left")
+    return filter_interactions(rows, TEXT_FILTERS, ["good", "toxic"])
+
+
+def token_alignment(spark: SparkSession, folder: str,
+                    tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers group and link in every document.
+
+    ``tokenizers`` is the folder of both vocabularies, by default the one that the environment
+    variable TOKENIZER_DIR names.
+    """
+    where = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = aligned_tokens(
+        read_table(spark, folder, "documents"), ["doc_id"],
+        os.path.join(where, "byte_bpe_50k.json"), os.path.join(where, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.95 or more."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
