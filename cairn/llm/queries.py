@@ -113,7 +113,7 @@ def token_alignment(spark: SparkSession, folder: str,
     where = tokenizers or os.environ["TOKENIZER_DIR"]
     aligned = aligned_tokens(
         read_table(spark, folder, "documents"), ["doc_id"],
-        os.path.join(where, "byte_bpe_50k.json"), os.path.join(where, "piece_bpe_32k.model"))
+        os.path.join(where, "byte_bpe_50k.tiktoken"), os.path.join(where, "piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -10,22 +10,28 @@ before single words, and each distinct word is tokenized and aligned once per ta
 
 from __future__ import annotations
 
+import base64
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from cairn.llm.packing import SPLIT
 from cairn.llm.repeats import stored
 
 SECOND_BITS = 32
 FREQUENT_LINKS = 1 << 17
 BATCH_BYTES = 1 << 20
-CACHE_BYTES = 1 << 25
+KNOWN_WORDS = 1 << 18
+WORDS_AT_ONCE = 500
 _WORD_START = re.compile(r"(?<=\S) ")
+_AFTER_SPACE = re.compile(r"\s ")
 
 
 def coalesced(starts_a: np.ndarray, ends_a: np.ndarray, starts_b: np.ndarray,
@@ -50,22 +56,6 @@ def coalesced(starts_a: np.ndarray, ends_a: np.ndarray, starts_b: np.ndarray,
     return groups[:len(starts_a)], groups[len(starts_a):], link_a, link_b
 
 
-def byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
-    """The bytes of every id of a byte-level vocabulary.
-
-    Such vocabularies write printable characters of Latin-1 as themselves and every other byte
-    as the next free character from U+0100 on.
-    """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(plain)]
-    table = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    tokens = [b""] * tokenizer.get_vocab_size()
-    for token, number in tokenizer.get_vocab().items():
-        tokens[number] = bytes(table[c] for c in token) if all(
-            c in table for c in token) else token.encode()
-    return tokens
-
-
 def piece_tokens(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     """The bytes of every id of a sentence-piece vocabulary with byte fallback."""
     return [bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i)
@@ -73,76 +63,108 @@ def piece_tokens(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
             for i in range(model.get_piece_size())]
 
 
+def split_words(text: str) -> list[str]:
+    """The parts of a text between the spaces that follow a character other than white space."""
+    if text[:1] == " " or _AFTER_SPACE.search(text):
+        return _WORD_START.split(text)
+    return text.split(" ")
+
+
 class WordAligner:
     """Aligned tokens of words, each behind one space; keeps what it has seen.
 
-    Every word has a number. For it the lists below hold: tokens of A and of B, groups, the
-    first of its links in ``links`` and their number, the groups as text, and whether both
-    tokenizers give the word's bytes back.
+    Every word has a number. ``texts`` holds its groups, each ended by a semicolon; a line of
+    ``counts`` its tokens of A and of B, its groups, the place of its first link in ``links``,
+    their number, and 1 if the second tokenizer does not give the word's bytes back.
     """
 
-    def __init__(self, json: str, model: bytes):
-        self.first = Tokenizer.from_str(json)
-        self.first.encode_special_tokens = True
+    def __init__(self, ranks: bytes, model: bytes):
+        tokens = {base64.b64decode(token): int(rank) for token, rank in
+                  map(bytes.split, ranks.splitlines())}
+        self.first = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens,
+                                       special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.bytes_a = byte_level_tokens(self.first)
-        self.bytes_b = piece_tokens(self.second)
+        self.space = [self.second.piece_to_id("▁")]
+        self.pieces = piece_tokens(self.second)
+        by_id = sorted(tokens, key=tokens.get)
+        self.sizes = [np.array([len(t) for t in side]) for side in (by_id, self.pieces)]
+        ids = [str(i).encode() for i in range(max(map(len, self.sizes)))]
+        self.id_sizes = np.array([len(i) for i in ids])
+        width = len(ids[-1]) + 1
+        self.id_digits = np.frombuffer(b"".join(i.ljust(width) for i in ids),
+                                       np.uint8).reshape(-1, width)
         self.clear()
 
     def clear(self):
         self.numbers: dict[str, int] = {}
-        self.size = 0
-        self.texts: list[str] = []
-        self.counts = np.zeros((0, 6), np.int64)  # tokens A, B, groups, link, links, lossy
+        self.texts: list[bytes] = []
+        self.counts = np.zeros((0, 6), np.int64)
         self.links = np.zeros(0, np.int64)
 
+    def _tokens(self, words: list[str]) -> list[tuple[list[int], list[int], list[int]]]:
+        """A ids, B ids and bytes per word of neighbouring words; lossy words have neither."""
+        text = " ".join(words)
+        # the second tokenizer adds the space itself, but not to an empty text
+        second = self.second.encode(text) if text else self.space
+        if b"".join(map(self.pieces.__getitem__, second)) == f" {text}".encode():
+            return [(self.first.encode_ordinary(f" {text}"), second,
+                     [len(w.encode()) + 1 for w in words])]
+        if len(words) == 1:
+            return [([], [], [0])]
+        half = len(words) // 2
+        return self._tokens(words[:half]) + self._tokens(words[half:])
+
+    def _texts(self, ids: np.ndarray, groups: np.ndarray, side: np.ndarray,
+               word: np.ndarray, words: int) -> list[bytes]:
+        """The groups of every word, such as ``1,2|7;3|8,9;``."""
+        order = np.lexsort((side, groups))
+        ids, groups, side = ids[order], groups[order], side[order]
+        signs = np.full(len(ids), ord(","), np.uint8)
+        signs[np.diff(side, append=0) > 0] = ord("|")
+        signs[np.diff(groups, append=-1) != 0] = ord(";")
+        lengths = self.id_sizes[ids]
+        digits = self.id_digits[ids]
+        digits[np.arange(len(ids)), lengths] = signs
+        text = digits[np.arange(digits.shape[1]) <= lengths[:, None]].tobytes()
+        ends = np.cumsum(np.bincount(word[order], lengths + 1, words)).astype(int).tolist()
+        return [text[low:high] for low, high in zip([0, *ends[:-1]], ends)]
+
     def learn(self, words: set[str]) -> None:
         """Tokenize and align words that have not been seen yet."""
         fresh = [w for w in words if w not in self.numbers]
-        if not fresh:
+        # only a text's last word can end in white space; what follows would change its tokens
+        last = [w for w in fresh if not w or w[-1].isspace()]
+        apart = set(last)
+        fresh = [w for w in fresh if w not in apart]
+        groups = [fresh[i:i + WORDS_AT_ONCE] for i in range(0, len(fresh), WORDS_AT_ONCE)]
+        found = [part for group in groups + [[w] for w in last] for part in self._tokens(group)]
+        if not found:
             return
-        spaced = [f" {w}" for w in fresh]
-        ids_a = [e.ids for e in self.first.encode_batch(spaced, add_special_tokens=False)]
-        # the second tokenizer adds the space itself, but not to an empty text
-        space = [self.second.piece_to_id("▁")]
-        ids_b = [ids if w else space for w, ids in
-                 zip(fresh, self.second.encode(fresh, num_threads=1))]
-        lossy = np.array([
-            not (b"".join(map(self.bytes_a.__getitem__, a)) == w.encode()
-                 == b"".join(map(self.bytes_b.__getitem__, b)))
-            for w, a, b in zip(spaced, ids_a, ids_b)])
-        for i in np.flatnonzero(lossy):
-            ids_a[i], ids_b[i] = [], []
-        n_a, n_b = (np.array([len(x) for x in ids]) for ids in (ids_a, ids_b))
-        a, b = (np.array([x for ids in side for x in ids], np.int64) for side in (ids_a, ids_b))
-        ends_a, ends_b = (np.cumsum([len(table[x]) for x in ids], dtype=np.int64)
-                          for table, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-        starts_a, starts_b = (np.concatenate((np.zeros(1, np.int64), e[:-1])) if len(e) else e
-                              for e in (ends_a, ends_b))
+        fresh += last
+        a, b, sizes = (np.array([x for part in found for x in part[i]], np.int64)
+                       for i in range(3))
+        ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        starts_a, starts_b = ends_a - self.sizes[0][a], ends_b - self.sizes[1][b]
         group_a, group_b, link_a, link_b = coalesced(starts_a, ends_a, starts_b, ends_b)
-        word_of_a = np.repeat(np.arange(len(fresh)), n_a)
-        links = np.bincount(word_of_a[link_a], minlength=len(fresh))
-        groups = np.bincount(word_of_a[np.flatnonzero(np.diff(group_a, prepend=-1))],
-                             minlength=len(fresh))
-        sides = [[",".join(map(str, ids)) for ids in np.split(
-            side, np.flatnonzero(np.diff(group)) + 1)] for side, group in
-            ((a, group_a), (b, group_b))]
-        parts = ["|".join(pair) for pair in zip(*sides)]
-        ends = np.cumsum(groups)
-        self.texts += [";".join(parts[low:high]) for low, high in
-                       zip((ends - groups).tolist(), ends.tolist())]
+        word_a, word_b = (np.searchsorted(np.cumsum(sizes), starts, side="right")
+                          for starts in (starts_a, starts_b))
+        count = lambda word: np.bincount(word, minlength=len(fresh))
+        links = count(word_a[link_a])
+        self.texts += self._texts(
+            np.concatenate((a, b)), np.concatenate((group_a, group_b)),
+            np.repeat([0, 1], [len(a), len(b)]), np.concatenate((word_a, word_b)), len(fresh))
         self.counts = np.concatenate((self.counts, np.stack(
-            (n_a, n_b, groups, np.cumsum(links) - links + len(self.links), links, lossy), 1)))
+            (count(word_a), count(word_b), count(word_a[np.diff(group_a, prepend=-1) > 0]),
+             np.cumsum(links) - links + len(self.links), links, sizes == 0), axis=1)))
         self.links = np.concatenate((self.links, a[link_a] << SECOND_BITS | b[link_b]))
         self.numbers.update(zip(fresh, range(len(self.numbers), len(self.texts))))
-        self.size += sum(map(len, fresh))
 
 
-def _align(json: str, model: bytes):
+def _align(ranks: bytes, model: bytes):
     def slices(batch):
         size = low = 0
-        for at, length in enumerate(batch["body"].cast(pa.binary()).to_pylist()):
-            size += len(length or b"")
+        for at, length in enumerate(pc.binary_length(batch["body"]).to_pylist()):
+            size += length or 0
             if size >= BATCH_BYTES:
                 yield batch.slice(low, at + 1 - low)
                 size, low = 0, at + 1
@@ -150,33 +172,32 @@ def _align(json: str, model: bytes):
             yield batch.slice(low)
 
     def align(batches):
-        aligner = WordAligner(json, model)
+        aligner = WordAligner(ranks, model)
         for batch in (part for whole in batches for part in slices(whole)):
-            words = [_WORD_START.split(text) if text else [] for text in
-                     batch["body"].to_pylist()]
+            words = [split_words(text) if text else [] for text in batch["body"].to_pylist()]
             aligner.learn(set().union(*words))
-            numbers = np.fromiter((aligner.numbers[w] for text in words for w in text),
+            numbers = np.fromiter(map(aligner.numbers.__getitem__, chain.from_iterable(words)),
                                   np.int64)
             ends = np.cumsum([len(text) for text in words])
-            counts, texts = [], []
             used = aligner.counts[numbers]
+            texts = [aligner.texts[i] for i in numbers.tolist()]
+            counts, groups = [], []
             for low, high in zip([0, *ends[:-1].tolist()], ends.tolist()):
                 found = used[low:high].sum(axis=0)
                 if found[5]:
                     used[low:high] = found[:] = 0
                 counts.append(found)
-                texts.append(";".join([aligner.texts[i] for i in numbers[low:high].tolist()])
-                             if found[0] else "")
-            a, b, groups, _, links, _ = np.array(counts).T
+                groups.append(b"".join(texts[low:high])[:-1] if found[0] else b"")
+            a, b, n_groups, _, links, _ = np.array(counts).T
             before = np.cumsum(used[:, 4]) - used[:, 4]
             places = np.repeat(used[:, 3] - before, used[:, 4]) + np.arange(links.sum())
             edges = np.concatenate(([0], np.cumsum(links))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch["kept"], *map(pa.array, (a, b, groups, links)),
-                 pa.array(texts, pa.string()),
+                [batch["kept"], *map(pa.array, (a, b, n_groups, links)),
+                 pa.array(groups, pa.binary()).cast(pa.string()),
                  pa.ListArray.from_arrays(pa.array(edges), pa.array(aligner.links[places]))],
                 names=["kept", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
-            if aligner.size > CACHE_BYTES:
+            if len(aligner.texts) > KNOWN_WORDS:
                 aligner.clear()
     return align
 
@@ -185,22 +206,22 @@ def aligned_tokens(docs: DataFrame, keep: list[str], first: str, second: str,
                    text: str = "text") -> DataFrame:
     """Token groups and links of two tokenizers for every text, behind one added space.
 
-    ``first`` is the path of a byte-level BPE in the tokenizers format, ``second`` that of a
-    sentence-piece BPE with byte fallback that adds the space itself. Returns the columns named
+    ``first`` is the path of the ranks of a byte-level BPE, ``second`` that of a sentence-piece
+    BPE with byte fallback that adds the space itself. Returns the columns named
     in ``keep``; ``n_a``, ``n_b``, ``n_groups`` and ``n_links``; ``groups``, such as
     ``1,2|7;3|8,9`` for the A and B ids of two groups; and ``links``, one number per overlapping
     pair that holds the A id above the lower 32 bits and the B id in them. Null and empty texts
-    have no tokens, nor do texts whose bytes one of the tokenizers does not give back.
+    have no tokens, nor do texts whose bytes the second tokenizer does not give back.
     Special tokens inside texts are plain text.
     """
-    with open(first, encoding="utf-8") as lines:
-        json = lines.read()
+    with open(first, "rb") as lines:
+        ranks = lines.read()
     with open(second, "rb") as lines:
         model = lines.read()
     rows = docs.select(F.struct(*keep).alias("kept"), F.col(text).alias("body"))
     kept = rows.schema["kept"].dataType.simpleString()
     return rows.mapInArrow(
-        _align(json, model), f"kept {kept}, n_a long, n_b long, n_groups long, n_links long, "
+        _align(ranks, model), f"kept {kept}, n_a long, n_b long, n_groups long, n_links long, "
         "groups string, links array<long>").select(
         "kept.*", "n_a", "n_b", "n_groups", "n_links", "groups", "links")
 
