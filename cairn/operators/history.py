@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cairn.functions.columns import all_not_null, differs, is_open, open_end, run_date
 from cairn.operators.ordering import running_totals
-from cairn.operators.sync import fail_on_duplicate_keys
+from cairn.operators.sync import (fail_on_duplicate_keys, match_columns,
+                                  with_match_columns)
 
 EFFECTIVE, EXPIRES = "row_effective_date", "row_expiration_date"
 INSERTED, UPDATED, CURRENT = "row_insert_date", "row_update_date", "row_is_current"
@@ -41,7 +42,8 @@ def next_keys(rows: DataFrame, existing: DataFrame, sk: str, order: list[str],
 
 def scd_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked: list[str],
               overwritten: list[str], as_of, sk: str, with_actions: bool = False,
-              key_floor: DataFrame | None = None, current: DataFrame | None = None) -> DataFrame:
+              key_floor: DataFrame | None = None, current: DataFrame | None = None,
+              ignoring_case: list[str] = ()) -> DataFrame:
     """Merge a staged extract into a history dimension; returns the whole new history.
 
     For each source row whose key has open versions: when a tracked column differs
@@ -57,26 +59,31 @@ def scd_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked: l
     unless given), with gaps, like a database's identity column. The keys are drawn while
     the result is computed, so write the result before using it twice.
 
+    Key columns named in ``ignoring_case`` also match when they differ in case or trailing
+    spaces; versions keep the spelling of the history.
+
     Open versions are shuffled once, to the source rows with their key; closed ones only
     pass by.
     """
     day = run_date(as_of)
     attrs = tracked + overwritten
     may_match = F.coalesce(is_open(EXPIRES) & all_not_null(keys), F.lit(False))
-    opened = history.filter(may_match)
-    source = source.select(*keys, *attrs)
-    joined = opened.join(source.select(*keys, F.struct(*attrs).alias("_new")), keys, "left")
+    on = match_columns(keys, ignoring_case)
+    opened = with_match_columns(history.filter(may_match), ignoring_case)
+    source = with_match_columns(source.select(*keys, *attrs), ignoring_case)
+    joined = opened.join(source.select(*on, F.struct(*attrs).alias("_new")), on, "left")
     found = F.col("_new").isNotNull()
     gone = F.lit(False)
     if current is not None:
-        present = current.select(*keys).distinct().withColumn("_present", F.lit(True))
-        joined = joined.join(present, keys, "left")
+        present = with_match_columns(current.select(*keys), ignoring_case).select(
+            *on).distinct().withColumn("_present", F.lit(True))
+        joined = joined.join(present, on, "left")
         gone = ~found & F.col("_present").isNull()
 
     def changed(columns):
         return found & _any([differs(F.col(f"_new.{c}"), F.col(c), True) for c in columns])
 
-    by_key = Window.partitionBy(*keys).orderBy(F.col(sk).asc_nulls_last())
+    by_key = Window.partitionBy(*on).orderBy(F.col(sk).asc_nulls_last())
     whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     joined = (joined.withColumn("_close", F.max(changed(tracked)).over(whole))
               .withColumn("_first", F.row_number().over(by_key) == 1))
@@ -102,8 +109,8 @@ def scd_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked: l
                       F.array(kept, new_version(lambda c: F.col(f"_new.{c}"))))
     merged = joined.select(F.inline(versions.otherwise(F.array(kept))))
     # every source row passes here, so this is where repeated keys are found
-    added = (fail_on_duplicate_keys(source, keys)
-             .join(opened.select(*keys), keys, "left_anti")
+    added = (fail_on_duplicate_keys(source, on)
+             .join(opened.select(*on), on, "left_anti")
              .select(F.inline(F.array(new_version(F.col)))))
     passive = history.filter(~may_match).withColumn("_action", F.lit(None).cast("string"))
     floor = (history if key_floor is None else key_floor).agg(

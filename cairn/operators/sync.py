@@ -29,6 +29,42 @@ KEEP = ["insert", "update", "unchanged", "protected"]
 CHANGES = ["insert", "update", "delete"]
 
 
+# Names that differ only in case or trailing spaces are equal, as in most database catalogs.
+NAME_COLLATION = "UTF8_LCASE_RTRIM"
+
+
+def match_columns(keys: list[str], ignoring_case: list[str]) -> list[str]:
+    """The columns that ``with_match_columns`` leaves to match ``keys`` by."""
+    return [f"_form_{k}" if k in ignoring_case else k for k in keys]
+
+
+def with_match_columns(rows: DataFrame, ignoring_case: list[str]) -> DataFrame:
+    """Add a case-insensitive form of each column of ``ignoring_case`` next to its spelling."""
+    return rows.withColumns({f"_form_{k}": F.collate(F.col(k), NAME_COLLATION)
+                             for k in ignoring_case}) if ignoring_case else rows
+
+
+def ambiguous_keys(tables: list[DataFrame], keys: list[str],
+                   ignoring_case: list[str]) -> DataFrame:
+    """Keys that several rows of one of the tables share when case is ignored.
+
+    The result has the columns of ``match_columns``. A key with a NULL part is none.
+    """
+    on = match_columns(keys, ignoring_case)
+    return reduce(DataFrame.unionByName, [
+        with_match_columns(rows.select(*keys), ignoring_case).where(all_not_null(keys))
+        .groupBy(*on).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
+        for rows in tables]).distinct()
+
+
+def split_by_keys(rows: DataFrame, found: DataFrame,
+                  ignoring_case: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` without those that have a key of ``found``, and those that do."""
+    marked = with_match_columns(rows, ignoring_case)
+    return tuple(marked.join(found, found.columns, how).select(rows.columns)
+                 for how in ("left_anti", "left_semi"))
+
+
 def fail_on_duplicate_keys(source: DataFrame, keys: list[str], what: str = "source") -> DataFrame:
     """Pass ``source`` through, raising at run time if two rows share a non-NULL key.
 
@@ -44,7 +80,7 @@ def fail_on_duplicate_keys(source: DataFrame, keys: list[str], what: str = "sour
             .drop("_dup"))
 
 
-def in_scope(target: DataFrame, scope) -> DataFrame:
+def in_scope(target: DataFrame, scope, ignoring_case: list[str] = ()) -> DataFrame:
     """Add boolean ``_in_scope`` to target rows.
 
     ``scope`` is a boolean Column over target columns, or a DataFrame of scope keys whose
@@ -55,16 +91,19 @@ def in_scope(target: DataFrame, scope) -> DataFrame:
         return target.withColumn("_in_scope", F.lit(True))
     if isinstance(scope, Column):
         return target.withColumn("_in_scope", F.coalesce(scope, F.lit(False)))
-    keys = scope.columns
-    marks = scope.distinct().withColumn("_in_scope", F.lit(True))
-    return (target.join(marks, keys, "left")
-            .withColumn("_in_scope", F.coalesce("_in_scope", F.lit(False))))
+    folded = [k for k in scope.columns if k in ignoring_case]
+    keys = match_columns(scope.columns, folded)
+    marks = with_match_columns(scope, folded).select(*keys).distinct().withColumn(
+        "_in_scope", F.lit(True))
+    return (with_match_columns(target, folded).join(marks, keys, "left")
+            .select(*target.columns, F.coalesce("_in_scope", F.lit(False)).alias("_in_scope")))
 
 
 def merge_plan(target: DataFrame, source: DataFrame, keys: list[str], compare: list[str],
                scope=None, defaults: dict | None = None, null_safe: bool = False,
                check_duplicates: bool = True,
-               update_columns: list[str] | None = None) -> DataFrame:
+               update_columns: list[str] | None = None,
+               ignoring_case: list[str] = ()) -> DataFrame:
     """Tag every row of a three-way merge with its action and its new values.
 
     Output: the target's columns, then ``action``. Matched rows are updated when a
@@ -74,6 +113,9 @@ def merge_plan(target: DataFrame, source: DataFrame, keys: list[str], compare: l
     Deleted rows keep their target values and are dropped by ``merged``.
     ``update_columns`` widens what an update copies (by default the compared columns),
     for example to replace a whole row when only some columns decide whether it changed.
+    Key columns named in ``ignoring_case`` also match, in the scope as well, when they differ
+    in case or trailing spaces; matched rows keep the target's spelling. Keys that this makes
+    ambiguous have to be taken out first (``ambiguous_keys``).
 
     One full outer join on the key does all matching; the target's scope is marked before
     it, by a join to the (small) scope keys that the planner broadcasts when it measures
@@ -84,16 +126,19 @@ def merge_plan(target: DataFrame, source: DataFrame, keys: list[str], compare: l
     tcols = target.columns
     scols = set(source.columns)
     if check_duplicates:
-        source = fail_on_duplicate_keys(source, keys)
+        source = fail_on_duplicate_keys(
+            with_match_columns(source, ignoring_case), match_columns(keys, ignoring_case)
+        ).select(source.columns)
     s = source.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
                       *[F.col(c).alias(f"_s_{c}") for c in source.columns if c not in keys],
                       F.lit(True).alias("_s"))
-    t = in_scope(target, scope)
+    t = in_scope(target, scope, ignoring_case)
     t = t.select(*[F.col(k).alias(f"_j{i}") for i, k in enumerate(keys)],
                  *[F.col(c).alias(f"_t_{c}") for c in tcols if c not in keys],
                  "_in_scope", F.lit(True).alias("_t"))
-    cond = reduce(lambda a, b: a & b,
-                  [F.col(f"_k{i}") == F.col(f"_j{i}") for i in range(len(keys))])
+    form = lambda c, k: F.collate(F.col(c), NAME_COLLATION) if k in ignoring_case else F.col(c)
+    cond = reduce(lambda a, b: a & b, [form(f"_k{i}", k) == form(f"_j{i}", k)
+                                       for i, k in enumerate(keys)])
     j = s.join(t, cond, "full_outer")
     matched = F.col("_s").isNotNull() & F.col("_t").isNotNull()
     changed = reduce(lambda a, b: a | b,
@@ -110,7 +155,7 @@ def merge_plan(target: DataFrame, source: DataFrame, keys: list[str], compare: l
     for c in tcols:
         if c in keys:
             i = keys.index(c)
-            v = F.when(F.col("_s").isNotNull(), F.col(f"_k{i}")).otherwise(F.col(f"_j{i}"))
+            v = F.when(F.col("_t").isNotNull(), F.col(f"_j{i}")).otherwise(F.col(f"_k{i}"))
         elif c in copied:
             v = F.when(from_source, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}"))
         else:

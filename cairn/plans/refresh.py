@@ -38,6 +38,7 @@ from cairn.operators import sync
 from cairn.plans.state import COLUMN_COMPARE, COLUMN_MERGE_SYNC_SQL, extract_scope
 from cairn.plans.history import OVERWRITTEN, TRACKED
 from cairn.session import new_run_folder
+from cairn.sources.partitions import ServerTables, replace_partitions
 from cairn.sources.store import TableStore
 from cairn.sources.tables import (COLUMN_HISTORY_SCHEMA, COLUMN_KEY, COLUMN_STATE_SCHEMA,
                                   DATABASE_STATE_SCHEMA, SERVER_REGISTRY_SCHEMA, TABLE_KEY,
@@ -57,6 +58,10 @@ STORED = {"dim_server": ("server_registry", SERVER_REGISTRY_SCHEMA),
           "dim_column": ("column_state", COLUMN_STATE_SCHEMA),
           "dim_table_history": ("table_history", TABLE_HISTORY_SCHEMA),
           "dim_column_history": ("column_history", COLUMN_HISTORY_SCHEMA)}
+# Histories and their surrogate keys. Closed versions lie in a table of their own, to which a
+# refresh only adds.
+HISTORY_KEYS = {"dim_table_history": "table_sk", "dim_column_history": "column_sk"}
+CLOSED = "_closed"
 EXTRACTS = ["cat_databases", "cat_tables", "cat_columns", "cat_constraints", "cat_key_usage"]
 
 
@@ -64,10 +69,44 @@ def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in EXTRACTS}
 
 
-def _table(store: TableStore, name: str) -> DataFrame:
-    if store.exists(name):
-        return store.read(name)
-    return store.spark.createDataFrame([], STORED[name][1])
+def _table(store: TableStore | ServerTables, name: str) -> DataFrame:
+    """The rows of a stored table; of a history its open versions, or its closed ones if the
+    name ends in ``CLOSED``."""
+    history = name.removesuffix(CLOSED)
+    rows = (store.read(name) if store.exists(name)
+            else store.spark.createDataFrame([], STORED[history][1]))
+    if history not in HISTORY_KEYS:
+        return rows
+    opened = F.coalesce(is_open(), F.lit(False))
+    return rows.where(opened if name == history else ~opened)
+
+
+def whole_history(store: TableStore | ServerTables, name: str) -> DataFrame:
+    """All versions of a stored history, open and closed."""
+    return _table(store, name).unionByName(_table(store, name + CLOSED))
+
+
+def _write_history(store, name: str, plan: DataFrame, step: str) -> list[tuple]:
+    """Make ``plan`` the open versions of a history and add those that it closes to the
+    closed ones, whose files stay as they are.
+
+    Closed versions are added before the open ones are replaced, and only if they are not
+    there, so a run that stops in between can be repeated.
+    """
+    merged = f"{name}_merged"
+    counts = _write_counted(store, merged, plan, step, VERSION_ACTIONS, column="_action")
+    closed = store.read(merged).where(~F.coalesce(is_open(), F.lit(False)))
+    key = HISTORY_KEYS[name]
+    if not closed.isEmpty():
+        there = _table(store, name + CLOSED).select(key)
+        store.append(name + CLOSED, closed.join(there, key, "left_anti"))
+    store.promote(merged, name)
+    return counts
+
+
+def _highest_key(store, name: str) -> DataFrame:
+    """All surrogate keys of a history, also those of servers that this run leaves alone."""
+    return whole_history(getattr(store, "fleet", store), name).select(HISTORY_KEYS[name])
 
 
 def in_parallel(spark: SparkSession, jobs: list) -> list:
@@ -129,19 +168,20 @@ def _merge_columns(store, extracts, as_of, server_type):
 
 
 def _history_tables(store, extracts, as_of, server_type):
-    plan = hist.scd_merge(_table(store, "dim_table_history"), store.read("stg_dim_table"),
-                          TABLE_KEY, TABLE_TRACKED, TABLE_OVERWRITTEN, as_of, "table_sk",
-                          with_actions=True, current=store.read("dim_table"))
-    return _write_counted(store, "dim_table_history", plan, "history_tables",
-                          VERSION_ACTIONS, column="_action")
+    name = "dim_table_history"
+    plan = hist.scd_merge(_table(store, name), store.read("stg_dim_table"), TABLE_KEY,
+                          TABLE_TRACKED, TABLE_OVERWRITTEN, as_of, "table_sk",
+                          with_actions=True, key_floor=_highest_key(store, name),
+                          current=store.read("dim_table"))
+    return _write_history(store, name, plan, "history_tables")
 
 
 def _history_columns(store, extracts, as_of, server_type):
-    plan = hist.scd_merge(_table(store, "dim_column_history"), store.read("stg_dim_column"),
-                          COLUMN_KEY, TRACKED, OVERWRITTEN, as_of, "column_sk",
-                          with_actions=True, current=store.read("dim_column"))
-    return _write_counted(store, "dim_column_history", plan, "history_columns",
-                          VERSION_ACTIONS, column="_action")
+    name = "dim_column_history"
+    plan = hist.scd_merge(_table(store, name), store.read("stg_dim_column"), COLUMN_KEY,
+                          TRACKED, OVERWRITTEN, as_of, "column_sk", with_actions=True,
+                          key_floor=_highest_key(store, name), current=store.read("dim_column"))
+    return _write_history(store, name, plan, "history_columns")
 
 
 BRANCHES = [{"merge_columns": _merge_columns, "history_columns": _history_columns},
@@ -186,7 +226,45 @@ def seed_store(store: TableStore, folder: str) -> None:
     """Register a folder's stored registry, state and history tables as the store's first
     versions, without copying them."""
     for name, (table, schema) in STORED.items():
-        store.adopt(name, [table_path(folder, table)], schema)
+        for part in (name, name + CLOSED) if name in HISTORY_KEYS else (name,):
+            store.adopt(part, [table_path(folder, table)], schema)
+
+
+def refresh_columns_ignoring_case(store: TableStore, extracts: dict[str, DataFrame],
+                                  as_of) -> DataFrame:
+    """Refresh column state and history from extracts that may spell names in another case.
+
+    Database, schema, table and column names match when they differ only in case or trailing
+    spaces; what is stored keeps its spelling. A name that several stored or several staged
+    columns share that way is ambiguous: its stored rows stay as they are, and its staged rows
+    go to the table ``quarantined_columns``. Returns the new column state.
+    """
+    names = COLUMN_KEY[1:]
+    store.write("stg_dim_column", cat.column_inventory(
+        extracts["cat_columns"], extracts["cat_constraints"],
+        extracts["cat_key_usage"]).drop("row_data_source"))
+    staged, stored = store.read("stg_dim_column"), _table(store, "dim_column")
+    store.write("ambiguous_names", sync.ambiguous_keys([staged, stored], COLUMN_KEY, names)
+                .select(*[F.col(form).cast("string").alias(key) for form, key in zip(
+                    sync.match_columns(COLUMN_KEY, names), COLUMN_KEY)]))
+    ambiguous = sync.with_match_columns(store.read("ambiguous_names"), names).select(
+        sync.match_columns(COLUMN_KEY, names))
+    clear, quarantined = sync.split_by_keys(staged, ambiguous, names)
+    stored, kept = sync.split_by_keys(stored, ambiguous, names)
+    versions = _table(store, "dim_column_history")
+    respelled = sync.ambiguous_keys([versions.select(*COLUMN_KEY).distinct()], COLUMN_KEY, names)
+    history = hist.scd_merge(
+        versions, sync.split_by_keys(clear, respelled, names)[0], COLUMN_KEY, TRACKED,
+        OVERWRITTEN, as_of, "column_sk", with_actions=True,
+        key_floor=_highest_key(store, "dim_column_history"), ignoring_case=names)
+    state = sync.merged(sync.merge_plan(
+        stored, clear, COLUMN_KEY, COLUMN_COMPARE, scope=extract_scope(extracts["cat_databases"]),
+        ignoring_case=names)).unionByName(kept)
+    in_parallel(store.spark, [
+        lambda: _write_history(store, "dim_column_history", history, "history_columns"),
+        lambda: store.write("quarantined_columns", quarantined),
+        lambda: store.write("dim_column", state)])
+    return store.read("dim_column")
 
 
 REFRESH_DAY = "2026-01-02"
@@ -215,6 +293,35 @@ def metadata_refresh_rerun(spark: SparkSession, folder: str, as_of: str = REFRES
 
 
 STATE_AND_HISTORY = [name for name in STORED if name != "dim_server"]
+RESTORED = STATE_AND_HISTORY + [name + CLOSED for name in HISTORY_KEYS]
+
+
+def store_by_server(spark: SparkSession, folder: str, root: str) -> None:
+    """Lay out a folder's stored registry, state and history tables by server below ``root``."""
+    opened = F.coalesce(is_open(), F.lit(False))
+    jobs = []
+    for name, (table, _) in STORED.items():
+        rows = read_table(spark, folder, table)
+        parts = ({name: rows.where(opened), name + CLOSED: rows.where(~opened)}
+                 if name in HISTORY_KEYS else {name: rows})
+        jobs += [lambda part=part, rows=rows: replace_partitions(
+            rows, f"{root}/{part}", "server_name") for part, rows in parts.items()]
+    in_parallel(spark, jobs)
+
+
+def refresh_delivery(spark: SparkSession, root: str, delivery: dict[str, DataFrame],
+                     as_of) -> ServerTables:
+    """Refresh the tables below ``root``, stored by server, from the extracts of some servers.
+
+    The servers are those that the delivered database extract names. Only their partitions are
+    read and replaced. Returns the tables of the whole fleet.
+    """
+    servers = [r[0] for r in delivery["cat_databases"].select("server_name").distinct().collect()]
+    stored = {part: schema for name, (_, schema) in STORED.items()
+              for part in (name, name + CLOSED)}
+    tables = ServerTables(spark, root, stored, servers)
+    run_refresh(spark, delivery, tables, as_of)
+    return tables.fleet
 
 
 def restore_server(store: TableStore, server: str) -> None:
@@ -223,9 +330,9 @@ def restore_server(store: TableStore, server: str) -> None:
 
     def restore(name):
         store.write(name, sync.replace_where(
-            store.read(name), store.read(f"backup_{name}").where(mine), mine))
+            _table(store, name), store.read(f"backup_{name}").where(mine), mine))
 
-    in_parallel(store.spark, [lambda name=name: restore(name) for name in STATE_AND_HISTORY])
+    in_parallel(store.spark, [lambda name=name: restore(name) for name in RESTORED])
 
 
 def server_restore(spark: SparkSession, folder: str, server: str = "dbsrv-hub",
@@ -233,8 +340,8 @@ def server_restore(spark: SparkSession, folder: str, server: str = "dbsrv-hub",
     """Refresh all servers, then put one back as it was; returns the column state."""
     store = store or TableStore(spark, new_run_folder(spark, "server_restore"))
     seed_store(store, folder)
-    in_parallel(spark, [lambda name=name: store.write(f"backup_{name}", store.read(name))
-                        for name in STATE_AND_HISTORY])
+    in_parallel(spark, [lambda name=name: store.write(f"backup_{name}", _table(store, name))
+                        for name in RESTORED])
     run_refresh(spark, read_extracts(spark, folder), store, as_of)
     restore_server(store, server)
     return store.read("dim_column")
@@ -271,16 +378,22 @@ def remove_retired_databases(store: TableStore, databases: DataFrame, as_of) ->
         if name in states:
             plans[name] = rows.where(~hit).select(table.columns)
         else:
-            hit = hit & F.coalesce(is_open(), F.lit(False))
             dates = {c: F.when(hit, run_date(as_of)).otherwise(F.col(c))
                      for c in (hist.EXPIRES, hist.UPDATED)}
-            plans[name] = rows.withColumns(dates).select(table.columns)
+            plans[name] = rows.withColumns(dates).select(
+                *table.columns, F.when(hit, "expired").alias("_action"))
         if name in measures:
             counts.append(rows.where(hit).select(*key, F.lit(measures[name]).alias("what")))
     store.write("retired_report", reduce(DataFrame.unionByName, counts).groupBy(*key).agg(
         *[F.count(F.when(F.col("what") == m, 1)).alias(m) for m in measures.values()]))
-    in_parallel(store.spark, [lambda name=name, plan=plan: store.write(name, plan)
-                              for name, plan in plans.items()])
+
+    def save(name):
+        if name in HISTORY_KEYS:
+            _write_history(store, name, plans[name], "retire")
+        else:
+            store.write(name, plans[name])
+
+    in_parallel(store.spark, [lambda name=name: save(name) for name in plans])
     return store.read("retired_report")
 
 

@@ -201,6 +201,12 @@ class TableStore:
             schema = self.spark.read.parquet(*paths).schema
         return self._commit(name, list(paths), schema)
 
+    def promote(self, staged: str, name: str) -> int:
+        """Make the rows of the table ``staged`` those of ``name``, without copying them."""
+        head = self._head(staged)
+        return self._commit(name, head["paths"], T.StructType.fromJson(
+            json.loads(head["schema_json"])))
+
     def create_if_absent(self, name: str, schema: T.StructType) -> bool:
         """Create an empty table with ``schema`` unless one exists; True when created."""
         if self.exists(name):

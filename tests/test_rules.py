@@ -248,3 +248,25 @@ def test_merge_counts_on_a_customer_pair(spark, scale, null_safe, expected):
     counts = {row["action"]: row["row_count"] for row in sync.action_counts(plan).collect()}
     assert tuple(counts[a] for a in ["insert", "update", "unchanged", "delete",
                                      "protected"]) == expected
+
+
+def test_names_that_differ_only_in_case(spark):
+    """Made-up tables: stored spellings stay, whatever the extract writes."""
+    keys, names = ["server", "name"], ["name"]
+    stored = spark.createDataFrame([("s", "Sales", 1), ("s", "gone ", 1), ("S", "Sales", 1),
+                                    ("s", None, 1), ("s", "x", 1), ("s", "X ", 2)],
+                                   "server string, name string, n int")
+    staged = spark.createDataFrame([("s", "SALES  ", 2), ("s", "new", 3), ("s", "x", 9)],
+                                   "server string, name string, n int")
+    bad = sync.ambiguous_keys([stored, staged], keys, names)
+    clear, set_aside = sync.split_by_keys(staged, bad, names)
+    assert [tuple(r) for r in set_aside.collect()] == [("s", "x", 9)]
+    usable, kept = sync.split_by_keys(stored, bad, names)
+    assert kept.count() == 2
+    scope = spark.createDataFrame([("s", "GONE"), ("s", "SALES")], "server string, name string")
+    plan = sync.merge_plan(usable, clear, keys, ["n"], scope=scope, ignoring_case=names)
+    assert {tuple(r) for r in plan.collect()} == {
+        ("s", "Sales", 2, "update"), ("s", "gone ", 1, "delete"), ("S", "Sales", 1, "protected"),
+        ("s", None, 1, "protected"), ("s", "new", 3, "insert")}
+    with pytest.raises(Exception, match="two source rows share the key"):
+        sync.merge_plan(usable, clear.union(clear), keys, ["n"], ignoring_case=names).collect()
