@@ -184,6 +184,50 @@ def _values_map(values) -> Column:
     return F.create_map(*pairs)
 
 
+def _taken_apart(cells: DataFrame, column: str) -> DataFrame:
+    """Add the placeholders of each cell and the code between them."""
+    return cells.withColumn("_m", _matches(F.col(column))).withColumn(
+        "_parts", F.split(F.col(column), PLACEHOLDER, -1))
+
+
+def _put_together(replacement) -> Column:
+    """The code of ``_taken_apart`` with ``replacement(placeholder)`` for each placeholder."""
+    pieces = F.zip_with("_m", F.slice("_parts", 2, F.size("_parts")),
+                        lambda m, tail: F.concat(replacement(m), tail))
+    return F.concat(F.element_at("_parts", 1), F.array_join(pieces, ""))
+
+
+def reapply_defaults(cells: DataFrame, previous: DataFrame) -> DataFrame:
+    """Code cells with the inline defaults that their file had in its previous version.
+
+    A placeholder takes over a default if all cells of the previous version of the same file
+    that give its name, in the same syntax, a default give the same one. ``n_replaced`` counts
+    the placeholders whose default is now another. All other text stays as it is.
+    """
+    key = F.concat_ws(":", "syntax", "name")
+    known = (extract_parameters(previous).where("default_value IS NOT NULL")
+             .groupBy("full_name", key.alias("key"))
+             .agg(F.min("default_value").alias("value"), F.max("default_value").alias("other"))
+             .where("value = other").groupBy("full_name")
+             .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("_known")))
+    c = _taken_apart(code_cells(cells).join(known, "full_name", "left"), "code")
+
+    def new_default(m):
+        return F.coalesce(F.try_element_at(F.col("_known"), F.concat_ws(":", m["syntax"], m["name"])),
+                          m["default_value"])
+
+    def replacement(m):
+        head = F.when(m["syntax"] == "comment", F.concat(F.lit("/*${"), m["name"], F.lit("}*/")))
+        head = head.otherwise(F.concat(F.lit("<#${"), m["name"], F.lit("}#>")))
+        tail = F.when(m["syntax"] == "comment", "/**/").otherwise("<##>")
+        return F.when(m["default_value"].isNull(), m["text"]).otherwise(
+            F.concat(head, new_default(m), tail))
+
+    replaced = F.filter("_m", lambda m: new_default(m) != m["default_value"])
+    return c.select("full_name", "cell_index", "cell_name", _put_together(replacement).alias("code"),
+                    F.size(replaced).cast("long").alias("n_replaced"))
+
+
 def bind_parameters(cells: DataFrame, values, column: str = "code") -> DataFrame:
     """Substitute values into every code cell in one pass; list unresolved names.
 
@@ -192,9 +236,7 @@ def bind_parameters(cells: DataFrame, values, column: str = "code") -> DataFrame
     quoted literal; a match without a value becomes its default, and a bare match without
     one stays as written and is reported. Substituted text is not scanned again.
     """
-    c = code_cells(cells).withColumn("_vals", _values_map(values))
-    c = c.withColumn("_m", _matches(F.col(column)))
-    c = c.withColumn("_parts", F.split(F.col(column), PLACEHOLDER, -1))
+    c = _taken_apart(code_cells(cells).withColumn("_vals", _values_map(values)), column)
 
     def replacement(m):
         value = F.try_element_at(F.col("_vals"), m["name"])
@@ -206,9 +248,7 @@ def bind_parameters(cells: DataFrame, values, column: str = "code") -> DataFrame
         without = F.when(m["syntax"] == "bare", m["text"]).otherwise(d)
         return F.when(value.isNotNull(), with_value).otherwise(without)
 
-    pieces = F.zip_with("_m", F.slice("_parts", 2, F.size("_parts")),
-                        lambda m, tail: F.concat(replacement(m), tail))
-    bound = F.concat(F.element_at("_parts", 1), F.array_join(pieces, ""))
+    bound = _put_together(replacement)
     missing = F.filter("_m", lambda m: (m["syntax"] == "bare") &
                        F.try_element_at(F.col("_vals"), m["name"]).isNull())
     unresolved = F.array_sort(F.array_distinct(F.transform(missing, lambda m: m["name"])))

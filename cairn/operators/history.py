@@ -199,6 +199,23 @@ def integrity_problems(history: DataFrame, keys: list[str]) -> DataFrame:
             .withColumn("n_rows", F.col("n_rows").cast("long")))
 
 
+def repaired(history: DataFrame, keys: list[str], sk: str, as_of) -> DataFrame:
+    """History without overlaps or second open versions, and flags that agree with the dates.
+
+    In the order of their dates, a key's versions end at the latest where the next one begins.
+    Only rows in which the end or the flag changes get a new update date. NULLs in a key equal
+    each other. No row is added or removed, and repairing again changes nothing.
+    """
+    order = Window.partitionBy(*keys).orderBy(EFFECTIVE, EXPIRES, sk)
+    ends = F.least(EXPIRES, F.lead(EFFECTIVE).over(order))
+    flag = F.when(is_open("_ends"), "Y").otherwise("N")
+    changed = ~F.col("_ends").eqNullSafe(F.col(EXPIRES)) | ~flag.eqNullSafe(F.col(CURRENT))
+    new = {EXPIRES: F.col("_ends"), CURRENT: flag,
+           UPDATED: F.when(changed, run_date(as_of)).otherwise(F.col(UPDATED))}
+    return history.withColumn("_ends", ends).select(
+        [new.get(c, F.col(c)).alias(c) for c in history.columns])
+
+
 def reconcile(state: DataFrame, history: DataFrame, keys: list[str],
               compare: list[str]) -> DataFrame:
     """Keys in the current state without an open version, the reverse, or differing."""

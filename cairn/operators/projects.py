@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.columns import new_id, starts_with_ignoring_case
+from cairn.operators.documents import extract_parameters
 from cairn.operators.sync import replace_where
 from cairn.session import checkpointed
 
@@ -77,10 +78,28 @@ def project_objects(resolution: DataFrame) -> DataFrame:
     return packages.unionByName(connections).distinct()
 
 
-def sharing_projects(objects: DataFrame) -> DataFrame:
-    """Per (kind, name), the sorted distinct projects using it."""
-    return objects.groupBy("kind", "name").agg(
-        F.array_sort(F.collect_set("project_name")).alias("_users"))
+def _impact(incoming: DataFrame, deployed: DataFrame, key: list[str],
+            value: str) -> DataFrame:
+    """Per project and ``key`` on either side: the values of both sides, whether the import adds,
+    removes or changes it, and the other projects that have the key after the import.
+
+    Both sides are read once and meet in one aggregate; projects that share a key are listed
+    per key, never by pairing projects.
+    """
+    rows = incoming.withColumn("_new", F.lit(True)).unionByName(
+        deployed.withColumn("_new", F.lit(False)))
+    users = F.collect_set(F.when(F.col("_new"), F.col("project_name"))).over(
+        Window.partitionBy(*key))
+    side = lambda new: F.max(F.when(F.col("_new") == new, F.struct(value)))
+    both = rows.withColumn("_users", users).groupBy("project_name", *key).agg(
+        side(True).alias("incoming"), side(False).alias("deployed"),
+        F.first("_users").alias("_users"))
+    status = (F.when(F.col("deployed").isNull(), "new").when(F.col("incoming").isNull(), "removed")
+              .when(F.col("incoming") != F.col("deployed"), "changed").otherwise("unchanged"))
+    others = F.array_sort(F.array_remove("_users", F.col("project_name")))
+    return both.select("project_name", *key, status.alias("status"),
+                       F.col(f"incoming.{value}").alias("incoming"),
+                       F.col(f"deployed.{value}").alias("deployed"), others.alias("other_projects"))
 
 
 def impact_check(incoming: DataFrame, deployed: DataFrame) -> DataFrame:
@@ -89,25 +108,31 @@ def impact_check(incoming: DataFrame, deployed: DataFrame) -> DataFrame:
     ``incoming`` and ``deployed`` are reference resolutions against the new and the
     currently deployed cells. Each (project, kind, name) is new, removed, changed (a
     package whose code differs) or unchanged; ``other_projects`` lists the other projects
-    using the same object after the import. Projects sharing an object are listed from one
-    aggregate per object, never by pairing projects.
+    using the same object after the import.
+    """
+    return _impact(project_objects(incoming), project_objects(deployed), ["kind", "name"],
+                   "code").drop("incoming", "deployed")
+
+
+def project_parameters(resolution: DataFrame, cells: DataFrame) -> DataFrame:
+    """Names of the parameters in each project's resolved cells, with their defaults.
+
+    System values are none. Code is searched once per cell, however many projects use it.
     """
-    new = project_objects(incoming)
-    old = project_objects(deployed)
-    keys = ["project_name", "kind", "name"]
-    j = (new.withColumnRenamed("code", "_new").withColumn("_n", F.lit(True))
-         .join(old.withColumnRenamed("code", "_old").withColumn("_o", F.lit(True)),
-               keys, "full_outer"))
-    status = (F.when(F.col("_o").isNull(), "new").when(F.col("_n").isNull(), "removed")
-              .when((F.col("kind") == "package") & ~F.col("_new").eqNullSafe(F.col("_old")),
-                    "changed")
-              .otherwise("unchanged"))
-    users = sharing_projects(new)
-    return (j.select(*keys, status.alias("status"))
-            .join(users, ["kind", "name"], "left")
-            .select(*keys, "status",
-                    F.coalesce(F.array_remove("_users", F.col("project_name")),
-                               F.array().cast("array<string>")).alias("other_projects")))
+    used = resolution.where("resolved").select("project_name", "full_name", "cell_index").distinct()
+    return (used.join(extract_parameters(cells).where("NOT is_system"), ["full_name", "cell_index"])
+            .groupBy("project_name", F.col("name").alias("parameter_name"))
+            .agg(F.array_sort(F.collect_set("default_value")).alias("defaults")))
+
+
+def parameter_impact(incoming: DataFrame, deployed: DataFrame) -> DataFrame:
+    """How an import changes the parameters of each project, given ``project_parameters`` of
+    both sides: new, removed, changed (other defaults) or unchanged."""
+    none = F.array().cast("array<string>")
+    return _impact(incoming, deployed, ["parameter_name"], "defaults").select(
+        "project_name", "parameter_name", "status",
+        F.coalesce("deployed", none).alias("deployed_defaults"),
+        F.coalesce("incoming", none).alias("incoming_defaults"), "other_projects")
 
 
 def table_references(code: Column) -> Column:

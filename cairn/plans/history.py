@@ -13,7 +13,7 @@ from cairn.plans.catalog import COLUMN_INVENTORY_SQL, column_inventory
 from cairn.plans.state import COLUMN_COMPARE
 from cairn.session import new_run_folder
 from cairn.sources.store import TableStore
-from cairn.sources.tables import COLUMN_KEY, read_table
+from cairn.sources.tables import COLUMN_KEY, TABLE_KEY, read_table
 
 TRACKED = ["is_nullable", "data_type", "char_max_length"]
 OVERWRITTEN = ["ordinal_position", "primary_key"]
@@ -192,3 +192,28 @@ SELECT server_name, database_name, CAST(month AS DATE) AS month,
        sum(o)::BIGINT AS versions_opened, sum(c)::BIGINT AS versions_closed
 FROM e GROUP BY ALL
 """
+
+
+def history_repair(spark: SparkSession, folder: str, as_of: str = REFRESH_DAY,
+                   store: TableStore | None = None) -> DataFrame:
+    """Repair the dated histories of columns and tables; returns the column history."""
+    store = store or TableStore(spark, new_run_folder(spark, "history_repair"))
+    for name, keys, sk in (("table_history", TABLE_KEY, "table_sk"),
+                           ("column_history", COLUMN_KEY, "column_sk")):
+        store.write(name, ops.repaired(read_table(spark, folder, name), keys, sk, as_of))
+    return store.read("column_history")
+
+
+HISTORY_REPAIR_SQL = f"""
+WITH n AS (SELECT *, lead(row_effective_date) OVER (
+             PARTITION BY server_name, database_name, table_schema, table_name, column_name
+             ORDER BY row_effective_date, row_expiration_date, column_sk) AS next FROM column_history),
+e AS (SELECT *, CASE WHEN next < row_expiration_date THEN next ELSE row_expiration_date END AS ends
+      FROM n),
+f AS (SELECT *, CASE WHEN ends = DATE '9999-12-31' THEN 'Y' ELSE 'N' END AS flag FROM e)
+SELECT * EXCLUDE (next, ends, flag) REPLACE (
+  ends AS row_expiration_date, flag AS row_is_current,
+  CASE WHEN ends <> row_expiration_date OR flag IS DISTINCT FROM row_is_current
+       THEN DATE '{REFRESH_DAY}' ELSE row_update_date END AS row_update_date)
+FROM f
+"""

@@ -68,13 +68,18 @@ def unresolved_cell_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def impact_check(spark: SparkSession, folder: str) -> DataFrame:
     """How importing the latest files would change each project's objects."""
-    store = TableStore(spark, new_run_folder(spark, "impact_check"))
     cells, projects = _inputs(spark, folder)
-    # the report reads the new resolution twice
-    store.write("resolution",
-                ops.resolve_references(cells, projects, latest_cells(spark, folder)))
     deployed = ops.resolve_references(cells, projects, deployed_cells(spark, folder))
-    return ops.impact_check(store.read("resolution"), deployed)
+    return ops.impact_check(resolution(spark, folder), deployed)
+
+
+def parameter_impact_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How importing the latest files would change each project's parameters and defaults."""
+    definitions, projects = _inputs(spark, folder)
+    incoming, deployed = (
+        ops.project_parameters(ops.resolve_references(definitions, projects, cells), cells)
+        for cells in (latest_cells(spark, folder), deployed_cells(spark, folder)))
+    return ops.parameter_impact(incoming, deployed)
 
 
 def connection_usage(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,10 +4,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cairn.operators.documents import reapply_defaults
 from cairn.plans import documents
 from cairn.sources.store import TableStore
 from brute_documents import (bind, latest_files, notebook_cells, placeholders,
                              sql_file_cells)
+from brute_projects import cells_of, deployed_files
 from conftest import data_dir
 from oracle import assert_same, rows_of
 
@@ -97,6 +99,50 @@ def test_file_version_history(spark, scale):
                 documents.FILE_VERSION_HISTORY_SQL)
 
 
+def plain_defaults(cells, previous):
+    known = {}
+    for full_name, _, _, _, code, *_ in previous:
+        for _, name, syntax, default in placeholders(code):
+            if default is not None:
+                known.setdefault((full_name, name, syntax), set()).add(default)
+    rows = []
+    for full_name, index, _, cell_name, code, *_ in cells:
+        done, at, replaced = "", 0, 0
+        for text, name, syntax, default in placeholders(code):
+            start = code.index(text, at)
+            old = known.get((full_name, name, syntax), ())
+            new = next(iter(old)) if default is not None and len(old) == 1 else default
+            replaced += new != default
+            marks = ("/*${%s}*/%s/**/" if syntax == "comment" else "<#${%s}#>%s<##>")
+            done += code[at:start] + (text if default is None else marks % (name, new))
+            at = start + len(text)
+        rows.append((full_name, index, cell_name, done + code[at:], replaced))
+    return rows
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_custom_defaults_reapply(spark, scale):
+    folder = data_dir(scale)
+    earlier = cells_of(deployed_files(folder))
+    want = plain_defaults(code_cells(folder), [c for c in earlier if c[2] == "code" and c[4]])
+    assert sum(r[-1] for r in want)
+    assert Counter(rows_of(documents.custom_defaults_reapply(spark, folder))) == Counter(want)
+
+
+def test_reapplied_defaults_stay(spark):
+    """Made-up cells: one default in all earlier cells is taken over, two are not."""
+    kind = "full_name string, cell_index int, cell_type string, cell_name string, code string"
+    cell = lambda i, code: ("f", i, "code", None, code)
+    old = spark.createDataFrame([cell(0, "/*${a}*/$1/**/ <#${a}#>s<##> /*${b}*/1/**/"),
+                                 cell(1, "/*${b}*/2/**/ ${a}")], kind)
+    new = spark.createDataFrame([cell(0, "x/*${a}*/0/**/<#${a}#>s<##>/*${b}*/3/**/${a}\n")], kind)
+    once = reapply_defaults(new, old)
+    assert [tuple(r)[3:] for r in once.collect()] == [
+        ("x/*${a}*/$1/**/<#${a}#>s<##>/*${b}*/3/**/${a}\n", 1)]
+    again = reapply_defaults(once.withColumn("cell_type", F.lit("code")), old)
+    assert [tuple(r)[3:] for r in again.collect()] == [(once.first()["code"], 0)]
+
+
 def test_last_load_is_the_same_in_any_time_zone_of_the_process(spark, monkeypatch):
     import time
     from cairn.plans import projects

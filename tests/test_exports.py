@@ -1,6 +1,11 @@
+import os
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from cairn.plans import backup, load
+from cairn.sources.store import TableStore
 from conftest import data_dir
 from oracle import assert_same
 
@@ -12,7 +17,6 @@ def test_catalog_snapshot_load(spark, scale):
 
 
 def test_catalog_snapshot_load_rejects_a_changed_type(spark, tmp_path):
-    from pyspark.sql import functions as F
     folder = data_dir("sf0.001")
     for name in load.CATALOG_SCHEMAS:
         df = spark.read.parquet(f"{folder}/{name}.parquet")
@@ -32,36 +36,92 @@ def test_table_snapshot_export_twice(spark, tmp_path):
     assert sorted(first) == sorted(backup.table_snapshot_export(spark, folder, dest).collect())
 
 
-def test_database_backup_skips_tempdb(spark):
+def test_failed_snapshot_leaves_the_last_one(spark, tmp_path):
+    dest = {"primary": str(tmp_path / "primary"), "copy": str(tmp_path / "copy")}
+    good, bad = spark.range(5), spark.range(3).select(F.raise_error(F.lit("made-up failure")))
+    backup.snapshot_tables(spark, {"a": good, "b": good}, dest).collect()
+    with pytest.raises(Exception, match="made-up failure"):
+        backup.snapshot_tables(spark, {"a": spark.range(9), "b": bad}, dest)
+    for path in dest.values():
+        assert [spark.read.parquet(f"{path}/{name}").count() for name in "ab"] == [5, 5]
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def of_databases(rows, databases):
+    return rows.join(databases.distinct(), backup.DATABASE, "left_semi").select(rows.columns)
+
+
+def test_database_backup_holds_all_of_a_database(spark, tmp_path):
     folder = data_dir("odd")
-    rows = backup.database_backup(spark, folder).collect()
+    places = [str(tmp_path / "backup"), str(tmp_path / "copy")]
+    rows = backup.database_backup(spark, folder, places).collect()
     assert rows and all(r["database_name"].lower() != "tempdb" for r in rows)
-    assert all(r["rows_backed_up"] >= 1 for r in rows)
-    assert {r["destination"] for r in rows} == {"backup", "copy"}
-
-
-def test_database_backup_keeps_numeric_looking_names(spark, tmp_path):
-    import datetime as dt
-    # made-up databases for the test
-    dbs = spark.createDataFrame(
-        [("srv 1", 1, "007", dt.datetime(2020, 1, 1), None, "ONLINE", None),
-         ("srv 1", 2, "tempdb", dt.datetime(2020, 1, 1), None, "ONLINE", None),
-         ("srv 1", 3, "sales db", dt.datetime(2020, 1, 1), None, "ONLINE", 2)],
-        "server_name string, database_id int, name string, create_date timestamp_ntz, "
-        "collation_name string, state_desc string, ct_retention_days int")
-    rows = backup.backup_databases(spark, dbs, {"backup": str(tmp_path / "b"),
-                                                "copy": str(tmp_path / "c")}).collect()
-    got = {(r["database_name"], r["destination"]): r["rows_backed_up"] for r in rows}
-    assert got == {("007", "backup"): 1, ("007", "copy"): 1,
-                   ("sales db", "backup"): 1, ("sales db", "copy"): 1}
-
-
-def test_backup_manifest_names_folders_that_hold_the_backup(spark, tmp_path):
-    dbs = spark.createDataFrame([("s1", 1, "a b"), ("s1", 2, "c"), ("s1", 3, "TempDB")],
-                                "server_name string, database_id int, name string")
-    places = {"backup": str(tmp_path / "b"), "copy": str(tmp_path / "c")}
-    first = backup.backup_databases(spark, dbs, places).collect()
-    second = backup.backup_databases(spark, dbs, places).collect()
-    assert len(first) == 4 and len({r["backup_file"] for r in first + second}) == 8
-    for row in first + second:  # an earlier backup stays whole after the next one
-        assert spark.read.parquet(row["backup_file"]).count() == row["rows_backed_up"] == 1
+    assert all(r["status"] == "changed" and r["rows_written"] == r["row_count"]
+               for r in rows if r["row_count"])
+    listed = spark.read.parquet(f"{folder}/cat_databases.parquet").where(
+        "lower(name) <> 'tempdb'").select("server_name", F.col("name").alias("database_name"))
+    for table in ("table_state", "column_state", "column_history"):
+        stored = spark.read.parquet(f"{folder}/{table}.parquet")
+        want = of_databases(stored, listed)
+        for place in places:
+            assert same_rows(backup.restored(spark, place, table, stored.schema), want)
+    one = listed.limit(1)
+    stored = spark.read.parquet(f"{folder}/column_state.parquet")
+    assert same_rows(backup.restored(spark, places[1], "column_state", stored.schema, one),
+                     of_databases(stored, one))
+
+
+def test_backup_writes_only_what_changed(spark, tmp_path):
+    """Made-up databases, among them names that look like numbers or hold spaces."""
+    kind = "server_name string, database_name string, a string, b string"
+    places = [str(tmp_path / "b"), str(tmp_path / "c")]
+    before = [("s 1", "007", "x", None), ("s 1", "TempDB", "x", "y"), ("s 1", "sales db", "1", "2"),
+              ("s 1", "sales db", "3", "4"), ("s2", "gone", "1", "1")]
+    after = [("s 1", "sales db", "3", "4"), ("s 1", "007", None, "x"), ("s 1", "sales db", "1", "2"),
+             ("s2", "7", "1", "1")]
+    run = lambda rows: {(r["database_name"], r["status"], r["row_count"], r["rows_written"])
+                        for r in backup.back_up(spark, {"t": spark.createDataFrame(rows, kind)},
+                                                places).collect()}
+    assert run(before) == {("007", "changed", 1, 1), ("sales db", "changed", 2, 2),
+                           ("gone", "changed", 1, 1)}
+    assert run(after) == {("007", "changed", 1, 1), ("sales db", "unchanged", 2, 0),
+                          ("gone", "changed", 0, 0), ("7", "changed", 1, 1)}
+    for place in places:
+        got = backup.restored(spark, place, "t", spark.createDataFrame([], kind).schema)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(after, key=str)
+    files = sorted(f for _, _, fs in os.walk(tmp_path) for f in fs)
+    assert run(after) == {("007", "unchanged", 1, 0), ("sales db", "unchanged", 2, 0),
+                          ("gone", "unchanged", 0, 0), ("7", "unchanged", 1, 0)}
+    assert files == sorted(f for _, _, fs in os.walk(tmp_path) for f in fs)
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_incremental_backup(spark, scale, tmp_path):
+    folder = data_dir(scale)
+    places = [str(tmp_path / "backup"), str(tmp_path / "copy")]
+    store = TableStore(spark, str(tmp_path / "tables"))
+    report = backup.incremental_backup(spark, folder, places, store).collect()
+    assert {r["status"] for r in report} == {"changed", "unchanged"}
+    now = backup.database_tables(store)
+    for table, rows in now.items():
+        before = spark.read.parquet(f"{folder}/{table}.parquet")
+        held = lambda df: {k: Counter(v) for k, v in grouped(df).items()}
+        old, new = held(before), held(rows)
+        want = {(*k, "unchanged" if old.get(k) == new.get(k) else "changed",
+                 sum(new.get(k, {}).values())) for k in old.keys() | new.keys()}
+        got = {(r["server_name"], r["database_name"], r["status"], r["row_count"])
+               for r in report if r["table_name"] == table}
+        assert want <= got and all(r[3] == 0 and r[2] == "unchanged" for r in got - want)
+        for place in places:
+            back = backup.restored(spark, place, table, rows.schema)
+            assert same_rows(back, rows.where("lower(rtrim(database_name)) <> 'tempdb'"))
+
+
+def grouped(df):
+    found = {}
+    for row in df.where("lower(rtrim(database_name)) <> 'tempdb'").collect():
+        found.setdefault((row["server_name"], row["database_name"]), []).append(row)
+    return found

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cairn.operators import history as ops
 from cairn.plans import history
-from cairn.sources.tables import COLUMN_HISTORY_SCHEMA, COLUMN_KEY
+from cairn.sources.store import TableStore
+from cairn.sources.tables import COLUMN_HISTORY_SCHEMA, COLUMN_KEY, TABLE_KEY
 from conftest import data_dir
 from oracle import assert_same
 
@@ -15,6 +16,7 @@ CASES = [
     (history.history_as_of, history.HISTORY_AS_OF_SQL),
     (history.history_integrity_check, history.HISTORY_INTEGRITY_CHECK_SQL),
     (history.state_history_reconcile, history.STATE_HISTORY_RECONCILE_SQL),
+    (history.history_repair, history.HISTORY_REPAIR_SQL),
     (history.column_churn_by_month, history.COLUMN_CHURN_BY_MONTH_SQL),
 ]
 
@@ -26,6 +28,18 @@ def test_matches_sql(spark, query, sql, scale):
     assert_same(query(spark, folder), folder, sql)
 
 
+def test_repaired_histories_have_no_problems(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    history.history_repair(spark, data_dir("odd"), store=store)
+    for name, keys, sk in (("column_history", COLUMN_KEY, "column_sk"),
+                           ("table_history", TABLE_KEY, "table_sk")):
+        fixed = store.read(name)
+        assert fixed.count() == spark.read.parquet(f"{data_dir('odd')}/{name}.parquet").count()
+        assert ops.integrity_problems(fixed, keys).isEmpty()
+        again = ops.repaired(fixed, keys, sk, "2030-01-01")
+        assert again.exceptAll(fixed).isEmpty()
+
+
 OPEN = dt.date(9999, 12, 31)
 D0, AS_OF = dt.date(2024, 1, 1), dt.date(2026, 1, 2)
 

@@ -1,3 +1,4 @@
+import os
 import re
 from collections import Counter
 
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 from cairn.operators.projects import dependency_groups, table_references
 from cairn.plans import projects
 from cairn.plans.state import staged_columns
+from cairn.session import work_folder
 from cairn.sources.store import TableStore, align_to
 from cairn.sources.tables import COLUMN_STATE_SCHEMA
-from brute_documents import latest_files
+from brute_documents import latest_files, placeholders
 from brute_projects import cells_of, deployed_files, groups, impact, resolve, table
 from conftest import data_dir
 from oracle import assert_same, duck, rows_of
@@ -179,3 +181,36 @@ def test_table_references(spark):
         table_references(F.col("code"))).collect()
     assert {tuple(r) for r in row[0]} == {("dbo", "t"), ("my schema", "a.b"), ("b", "c_1"),
                                           ("s", "t2"), ("p", "q")}
+
+
+def parameters(folder, files):
+    """Per project and parameter: the sorted defaults in the project's resolved cells."""
+    cells, found = cells_of(files), {}
+    for r in resolve(folder, cells):
+        for _, name, _, default in (placeholders(r["code"]) if r["resolved"] else ()):
+            if not name.startswith("sys:"):
+                found.setdefault((r["project_name"], name), set()).update(
+                    [] if default is None else [default])
+    return {k: tuple(sorted(v)) for k, v in found.items()}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_parameter_impact_check(spark, scale):
+    folder = data_dir(scale)
+    new, old = parameters(folder, latest_files(folder)), parameters(folder, deployed_files(folder))
+    want = Counter(
+        (p, n, "new" if (p, n) not in old else "removed" if (p, n) not in new else
+         "changed" if old[p, n] != new[p, n] else "unchanged", old.get((p, n), ()),
+         new.get((p, n), ()), tuple(sorted(q for q, m in new if m == n and q != p)))
+        for p, n in {**new, **old})
+    assert len({r[2] for r in want}) > 1
+    assert Counter(rows_of(projects.parameter_impact_check(spark, folder))) == want
+
+
+def test_impact_checks_write_nothing(spark):
+    run = work_folder(spark).removeprefix("file:")
+    files = lambda: {os.path.join(d, f) for d, _, fs in os.walk(run) for f in fs}
+    before = files()
+    for check in (projects.impact_check, projects.parameter_impact_check):
+        assert check(spark, data_dir("sf0.001")).count()
+    assert files() == before
