@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from cairn.plans.refresh import (HISTORY_KEYS, REFRESH_DAY, STATE_AND_HISTORY, STORED,
                                  read_extracts, run_refresh, seed_store, whole_history)
 from cairn.session import new_run_folder
-from cairn.sources.partitions import written
+from cairn.sources.partitions import finished_folders, written
 from cairn.sources.store import TableStore
 from cairn.sources.tables import read_table
 
@@ -82,9 +82,7 @@ def latest_manifest(spark: SparkSession, destination: str) -> DataFrame:
     One row per database and table with the rows' number and digest. Empty before the first
     backup.
     """
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{destination}/*/manifest/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    paths = sorted(f.getPath().getParent().toString() for f in found)
+    paths = finished_folders(spark, f"{destination}/*/manifest")
     if not paths:
         return spark.createDataFrame([], MANIFEST)
     return spark.read.schema(MANIFEST).parquet(paths[-1])

@@ -3,8 +3,7 @@
 Each reads its table with the streaming file source (one micro-batch per file, or per
 ``files_per_batch`` files), runs until the source is drained, and returns the maintained
 table read back. The checkpoint and result live in a fresh run folder unless one is given,
-so calling again with the same folder resumes from the checkpoint. A run keeps the newest
-``KEPT_VERSIONS`` versions of its tables, for readers that have just opened the one before.
+so calling again with the same folder resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -13,16 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cairn.plans.history import OVERWRITTEN, REFRESH_DAY, TRACKED
 from cairn.session import new_run_folder
-from cairn.sources.store import TableStore
-from cairn.sources.tables import (CATALOG_SCHEMAS, COLUMN_HISTORY_SCHEMA, REPO_FILE_SCHEMA,
-                                  RUN_LOG_SCHEMA, read_table)
+from cairn.sources.tables import (CATALOG_SCHEMAS, REPO_FILE_SCHEMA, RUN_LOG_SCHEMA,
+                                  read_table)
 from cairn.streaming import files as file_streams
 from cairn.streaming import logs as log_streams
 
 
-KEPT_VERSIONS = 2
-
-
 def _run_folder(spark, label, run):
     return run or new_run_folder(spark, label)
 
@@ -42,11 +37,9 @@ def log_hourly_counts_stream(spark: SparkSession, folder: str, run: str | None =
                              files_per_batch: int | None = None) -> DataFrame:
     """Distinct log rows per database, project, hour and category, kept by a stream."""
     run = _run_folder(spark, "log_hourly_counts_stream", run)
-    store = TableStore(spark, f"{run}/tables", KEPT_VERSIONS)
     stream = log_streams.file_stream(spark, source or log_streams.table_glob(folder, "run_log"),
                                      RUN_LOG_SCHEMA, files_per_batch)
-    log_streams.run_hourly_counts(stream, store, f"{run}/checkpoint")
-    return store.read("log_hourly_counts")
+    return log_streams.run_hourly_counts(stream, f"{run}/counts", f"{run}/checkpoint")
 
 
 def execution_summary_stream(spark: SparkSession, folder: str, run: str | None = None,
@@ -54,11 +47,9 @@ def execution_summary_stream(spark: SparkSession, folder: str, run: str | None =
                              files_per_batch: int | None = None) -> DataFrame:
     """Per-execution summaries kept by a stream over the run log."""
     run = _run_folder(spark, "execution_summary_stream", run)
-    store = TableStore(spark, f"{run}/tables", KEPT_VERSIONS)
     stream = log_streams.file_stream(spark, source or log_streams.table_glob(folder, "run_log"),
                                      RUN_LOG_SCHEMA, files_per_batch)
-    log_streams.run_execution_summaries(stream, store, f"{run}/checkpoint")
-    return store.read("execution_summary")
+    return log_streams.run_execution_summaries(stream, f"{run}/summaries", f"{run}/checkpoint")
 
 
 def file_stream_ingest(spark: SparkSession, folder: str, run: str | None = None,
@@ -66,11 +57,9 @@ def file_stream_ingest(spark: SparkSession, folder: str, run: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
     """The file table at the latest load of every path, kept by a stream of loads."""
     run = _run_folder(spark, "file_stream_ingest", run)
-    store = TableStore(spark, f"{run}/tables", KEPT_VERSIONS)
     stream = log_streams.file_stream(spark, source or log_streams.table_glob(folder, "repo_files"),
                                      REPO_FILE_SCHEMA, files_per_batch)
-    file_streams.run_file_ingest(stream, store, f"{run}/checkpoint")
-    return store.read("files")
+    return file_streams.run_file_ingest(stream, f"{run}/files", f"{run}/checkpoint")
 
 
 def catalog_history_stream(spark: SparkSession, folder: str, run: str | None = None,
@@ -78,14 +67,10 @@ def catalog_history_stream(spark: SparkSession, folder: str, run: str | None = N
                            as_of: str = REFRESH_DAY) -> DataFrame:
     """The column history with column extracts applied as they arrive."""
     run = _run_folder(spark, "catalog_history_stream", run)
-    store = TableStore(spark, f"{run}/tables", KEPT_VERSIONS)
-    if not store.exists("column_history"):
-        store.adopt("column_history", [f"{folder}/column_history.parquet"],
-                    COLUMN_HISTORY_SCHEMA)
     stream = log_streams.file_stream(
         spark, source or log_streams.table_glob(folder, "cat_columns"),
         CATALOG_SCHEMAS["cat_columns"], files_per_batch)
-    file_streams.run_catalog_history(
-        stream, store, f"{run}/checkpoint", read_table(spark, folder, "cat_constraints"),
+    return file_streams.run_catalog_history(
+        stream, read_table(spark, folder, "column_history"), f"{run}/column_history",
+        f"{run}/checkpoint", read_table(spark, folder, "cat_constraints"),
         read_table(spark, folder, "cat_key_usage"), as_of, TRACKED, OVERWRITTEN)
-    return store.read("column_history")

@@ -1,10 +1,10 @@
 """Streams of staged file loads and catalog extracts applied to maintained tables.
 
-Each micro-batch is folded into a versioned table of the store: file loads keep the row
-with the greatest load time per path; catalog extracts are merged into the column
-history. Both folds give the same table when a micro-batch is applied twice, so a batch
-replayed after a restart from the checkpoint changes nothing further. Tables are stored in
-parts by repository or server, so a batch rewrites only those it has rows for.
+Each micro-batch is folded into a table: file loads keep the row with the greatest load time
+per path; catalog extracts are merged into the column history. Both folds give the same table
+when a micro-batch is applied twice, so a batch replayed after a restart from the checkpoint
+changes nothing further. Tables are partitioned by repository or server, so a batch replaces
+only those it has rows for.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from cairn.operators import catalog as cat
 from cairn.operators.documents import latest_files
 from cairn.operators.history import scd_merge
-from cairn.sources.store import TableStore
 from cairn.sources.tables import COLUMN_KEY
-from cairn.streaming.logs import folding_batches, run_until_drained
+from cairn.streaming.logs import run_until_drained
+from cairn.streaming.tables import FoldedTable
 
 
 PARTS = 256
@@ -28,41 +28,35 @@ def spread(value: str | Column) -> Column:
     return F.pmod(F.hash(value), F.lit(PARTS))
 
 
-def latest_file_batches(store: TableStore, name: str = "files"):
-    """A ``foreachBatch`` function keeping the latest load of every path."""
-    return folding_batches(
-        store, name, spread(F.substring_index("full_name", "\\", 1)),
-        lambda stored, batch: latest_files(stored.unionByName(latest_files(batch))))
+def run_file_ingest(stream: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Keep the latest load of every path in the file table in ``folder``."""
+    table = FoldedTable(stream.sparkSession, folder, stream.schema,
+                        spread(F.substring_index("full_name", "\\", 1)))
 
+    def newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return latest_files(stored.unionByName(latest_files(batch)))
 
-def run_file_ingest(stream: DataFrame, store: TableStore, checkpoint: str,
-                    name: str = "files") -> None:
-    """Upsert every micro-batch of file loads into the file table on path."""
     run_until_drained(stream.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(latest_file_batches(store, name))
+         .foreachBatch(lambda batch, batch_id: table.fold(batch, batch_id, newest))
          .trigger(availableNow=True).start())
+    return table.read()
 
 
-def history_batches(store: TableStore, constraints: DataFrame, usage: DataFrame, as_of,
-                    tracked: list[str], overwritten: list[str], name: str = "column_history"):
-    """A ``foreachBatch`` function merging each batch of column extract rows, as the
-    extract of the servers it holds, into the column history."""
+def run_catalog_history(stream: DataFrame, history: DataFrame, folder: str, checkpoint: str,
+                        constraints: DataFrame, usage: DataFrame, as_of,
+                        tracked: list[str], overwritten: list[str]) -> DataFrame:
+    """Merge column extracts, as those of the servers they hold, into the column history in
+    ``folder`` as they arrive; it starts as ``history``."""
+    table = FoldedTable(stream.sparkSession, folder, history.schema, spread("server_name"))
+    if not table.exists():
+        table.fill(history)
 
     def merge(stored: DataFrame, staged: DataFrame) -> DataFrame:
         return scd_merge(stored, staged, COLUMN_KEY, tracked, overwritten, as_of, "column_sk",
-                         key_floor=store.read(name))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        staged = cat.column_inventory(batch, constraints, usage)
-        folding_batches(store, name, spread("server_name"), merge)(staged, batch_id)
-
-    return apply
+                         key_floor=table.read())
 
-
-def run_catalog_history(stream: DataFrame, store: TableStore, checkpoint: str,
-                        constraints: DataFrame, usage: DataFrame, as_of,
-                        tracked: list[str], overwritten: list[str]) -> None:
-    """Apply column extracts to the column history as they arrive."""
     run_until_drained(stream.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(history_batches(store, constraints, usage, as_of, tracked, overwritten))
+         .foreachBatch(lambda batch, batch_id: table.fold(
+             cat.column_inventory(batch, constraints, usage), batch_id, merge))
          .trigger(availableNow=True).start())
+    return table.read()

@@ -5,22 +5,19 @@ files as they land and a restart from the checkpoint resumes after the last comm
 micro-batch. No watermark drops late rows: duplicates are removed with state keyed on
 ``log_id`` (kept in RocksDB by ``build_session``, so it can outgrow memory), and
 aggregates are kept in state and upserted, absolute values replacing the previous ones,
-into a versioned result table. Upserts are idempotent, so a micro-batch
-replayed after a failure leaves the same table. Result tables are stored in parts that
-follow time (weeks, or blocks of execution ids), so a micro-batch of recent rows rewrites only
-recent parts.
+into a result table. Upserts are idempotent, so a micro-batch replayed after a failure leaves
+the same table. Result tables are partitioned along time (weeks, or blocks of execution ids), so
+a micro-batch of recent rows replaces only recent partitions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cairn.functions.columns import normalized_category
-from cairn.sources.store import TableStore
+from cairn.streaming.tables import FoldedTable, upsert_batches
 
 
 def file_stream(spark: SparkSession, path: str, schema,
@@ -37,35 +34,6 @@ def table_glob(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
-def folding_batches(store: TableStore, name: str, part: Column, fold):
-    """A ``foreachBatch`` function that folds each micro-batch into the table ``name``,
-    rewriting only the parts that the batch touches (see ``TableStore.rewrite_parts``)."""
-
-    changes = f"{name}_changes"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # the fold reads the batch more than once: written first, it is computed from
-        # streaming state only once, also when an executor is lost
-        store.write(changes, batch)
-        store.remove_superseded(changes, keep=1)
-        store.rewrite_parts(name, store.read(changes), part, fold)
-
-    return apply
-
-
-def upsert_batches(store: TableStore, name: str, keys: list[str], part: Column):
-    """A ``foreachBatch`` function replacing the rows of ``name`` whose key appears in
-    the micro-batch (keys compared NULL-safely) with the batch's rows."""
-
-    def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        keyset = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-        cond = reduce(lambda a, b: a & b,
-                      [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
-        return stored.join(keyset, cond, "left_anti").unionByName(batch)
-
-    return folding_batches(store, name, part, upsert)
-
-
 def run_until_drained(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish and re-raise its failure, if any."""
     query.awaitTermination()
@@ -109,14 +77,16 @@ def hourly_counts(stream: DataFrame) -> DataFrame:
 HOURLY_KEYS = ["log_database", "project_name", "hour_start", "category"]
 
 
-def run_hourly_counts(stream: DataFrame, store: TableStore, checkpoint: str,
-                      name: str = "log_hourly_counts") -> None:
-    """Maintain the hourly count table in ``store`` from the stream until drained."""
-    week = F.to_date(F.date_trunc("week", "hour_start"))
-    run_until_drained(hourly_counts(stream).writeStream.outputMode("update")
+def run_hourly_counts(stream: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Maintain the hourly count table in ``folder`` from the stream until drained."""
+    counts = hourly_counts(stream)
+    table = FoldedTable(stream.sparkSession, folder, counts.schema,
+                        F.to_date(F.date_trunc("week", "hour_start")))
+    run_until_drained(counts.writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint)
-         .foreachBatch(upsert_batches(store, name, HOURLY_KEYS, week))
+         .foreachBatch(upsert_batches(table, HOURLY_KEYS))
          .trigger(availableNow=True).start())
+    return table.read()
 
 
 def execution_summaries(stream: DataFrame) -> DataFrame:
@@ -135,14 +105,17 @@ def execution_summaries(stream: DataFrame) -> DataFrame:
                     "n_errors"))
 
 
-def run_execution_summaries(stream: DataFrame, store: TableStore, checkpoint: str,
-                            name: str = "execution_summary", block: int = 1_000_000) -> None:
-    """Maintain the per-execution summary table in ``store`` until the stream drains.
+def run_execution_summaries(stream: DataFrame, folder: str, checkpoint: str,
+                            block: int = 1_000_000) -> DataFrame:
+    """Maintain the per-execution summary table in ``folder`` until the stream drains.
 
     ``block`` execution ids in a row are stored together.
     """
-    part = F.floor(F.col("execution_id") / block)
-    run_until_drained(execution_summaries(stream).writeStream.outputMode("update")
+    summaries = execution_summaries(stream)
+    table = FoldedTable(stream.sparkSession, folder, summaries.schema,
+                        F.floor(F.col("execution_id") / block))
+    run_until_drained(summaries.writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint)
-         .foreachBatch(upsert_batches(store, name, ["execution_id"], part))
+         .foreachBatch(upsert_batches(table, ["execution_id"]))
          .trigger(availableNow=True).start())
+    return table.read()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,9 +10,8 @@ from pyspark.sql import functions as F
 
 from cairn.plans import history as history_plans
 from cairn.plans import streams
-from cairn.sources.store import TableStore
 from cairn.sources.tables import COLUMN_KEY
-from cairn.streaming import logs as log_streams
+from cairn.streaming.tables import PART, FoldedTable, upsert_batches
 from conftest import data_dir
 from oracle import assert_same, duck
 from cairn.plans import logs, documents
@@ -73,28 +73,46 @@ def test_file_stream_ingest(spark, tmp_path):
     assert_same(out, folder, documents.LATEST_FILES_SQL)
 
 
-def part_files(store, name):
-    """Files of every stored part of the table's current version."""
-    return {os.path.join(path, f) for path in store._head(name)["paths"]
-            for f in os.listdir(path) if f.endswith(".parquet")}
+def part_files(folder):
+    return {os.path.join(d, f) for d, _, fs in os.walk(folder) for f in fs
+            if f.endswith(".parquet")}
 
 
 def test_upserts_leave_untouched_parts_alone(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path), keep_versions=1)
-    kind = "hour_start timestamp_ntz, n int"
+    folder, kind = str(tmp_path / "counts"), "hour_start timestamp_ntz, n int"
+    schema = spark.createDataFrame([], kind).schema
+    new_table = lambda: FoldedTable(spark, folder, schema, F.to_date("hour_start"))
     day = lambda d, n: (dt.datetime(2025, 7, d, 5), n)
-    upsert = log_streams.upsert_batches(store, "counts", ["hour_start"], F.to_date("hour_start"))
+    upsert = upsert_batches(new_table(), ["hour_start"])
     upsert(spark.createDataFrame([day(1, 1), day(2, 1), (None, 1)], kind), 0)
-    before = part_files(store, "counts")
+    before = part_files(folder)
     batch = spark.createDataFrame([day(2, 7), day(3, 7)], kind)
-    for _ in range(2):  # a batch that is replayed changes nothing further
-        upsert(batch, 1)
-        assert {tuple(r) for r in store.read("counts").collect()} == {
+    for table in (new_table(), new_table()):  # a batch that is replayed changes nothing further
+        upsert_batches(table, ["hour_start"])(batch, 1)
+        assert {tuple(r) for r in table.read().collect()} == {
             day(1, 1), day(2, 7), day(3, 7), (None, 1)}
-        assert len(before & part_files(store, "counts")) == 2
-    stored = {os.path.join(d, f) for d, _, fs in os.walk(tmp_path / "counts")
-              for f in fs if f.endswith(".parquet")}
-    assert stored == part_files(store, "counts")  # superseded parts are gone
+        assert len(before & part_files(folder)) == 2
+
+
+def test_stop_while_partitions_are_replaced(spark, tmp_path, monkeypatch):
+    """The replayed batch puts the rows in place that it had folded before the stop."""
+    folder = str(tmp_path / "t")
+    schema = spark.range(1).schema
+    table = FoldedTable(spark, folder, schema, F.col("id") % 2)
+    add = lambda stored, batch: stored.unionByName(batch)
+    table.fold(spark.range(4), 0, add)
+
+    def stopped(rows, folder, column):
+        shutil.rmtree(f"{folder}/{PART}=1")  # the old partition is gone, the new one not there
+        raise RuntimeError("made-up stop")
+
+    with monkeypatch.context() as patch:
+        patch.setattr("cairn.streaming.tables.replace_partitions", stopped)
+        with pytest.raises(RuntimeError):
+            table.fold(spark.range(10, 14), 1, add)
+    restarted = FoldedTable(spark, folder, schema, F.col("id") % 2)
+    restarted.fold(spark.range(10, 14), 1, add)
+    assert sorted(r[0] for r in restarted.read().collect()) == [0, 1, 2, 3, 10, 11, 12, 13]
 
 
 def test_catalog_history_stream_over_several_batches(spark, tmp_path):
