@@ -32,7 +32,9 @@ def running_totals(df: DataFrame, order: list, weight: str | None = None,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if order:
+        # a hash of the whole row comes last, so that rows which tie spread over partitions
         sort_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+        sort_cols.append(F.xxhash64(*df.columns))
         ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
     else:
         ranged = df
