@@ -29,6 +29,7 @@ SHORT_SEEDS = {
     **dict.fromkeys(range(8, 13), ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7)))}
 SCAN_BYTES = 1 << 18
 TABLE_BITS = 22
+HITS_AT_ONCE = 1 << 20
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -68,21 +69,37 @@ class ItemBlock:
             table[keys >> np.uint64(64 - TABLE_BITS)] = True
             self.index.append((seed, table, keys[order], place[order]))
 
-    def hits(self, words: np.ndarray) -> np.ndarray:
-        """Distinct (place of the item's first word, item) where some seed agrees."""
+    def hits(self, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """(place of the item's first word, item, place of the hit) where some seed agrees.
+
+        ``firsts`` marks the first word of every text. Of hits that follow each other word by
+        word only the first is listed, and few are held at once, so texts that repeat one word
+        or phrase take no more memory than others.
+        """
         found = []
         for seed, table, keys, places in self.index:
             here = seed_hashes(words, seed)
             maybe = np.flatnonzero(table[here >> np.uint64(64 - TABLE_BITS)])
             low = np.searchsorted(keys, here[maybe], side="left")
             count = np.searchsorted(keys, here[maybe], side="right") - low
-            total = int(count.sum())
-            if total:
-                step = np.arange(total) - np.repeat(np.cumsum(count) - count, count)
-                theirs = places[np.repeat(low, count) + step]
+            maybe, low, count = maybe[count > 0], low[count > 0], count[count > 0]
+            by_place = np.zeros(len(self.words), np.uint64)
+            by_place[places] = keys
+            before = np.concatenate(([0], np.cumsum(count)))
+            at = 0
+            while at < len(maybe):
+                end = int(np.searchsorted(before[:-1], before[at] + HITS_AT_ONCE))
+                end = max(at + 1, end)
+                own, size = slice(at, end), count[at:end]
+                step = np.arange(size.sum()) - np.repeat(before[own] - before[at], size)
+                theirs = places[np.repeat(low[own], size) + step]
                 item = np.searchsorted(self.ends, theirs, side="right")
-                ours = np.repeat(maybe, count)
+                ours = np.repeat(maybe[own], size)
+                follows = (~firsts[ours] & (theirs > self.starts[item])
+                           & (here[ours - 1] == by_place[theirs - 1]))
+                ours, theirs, item = ours[~follows], theirs[~follows], item[~follows]
                 found.append(np.stack((ours - (theirs - self.starts[item]), item, ours), 1))
+                at = end
         return np.concatenate(found) if found else np.zeros((0, 3), np.int64)
 
 
@@ -106,15 +123,19 @@ def _overlaps(block: ItemBlock, column: pa.Array, min_words: int, similarity: fl
     hasher = WordHasher(folded=True)
     for low, part, rows in parted(column, row_groups, SCAN_BYTES):
         starts, _, words = hasher(part)
-        hits = block.hits(words)
+        edges = np.searchsorted(starts, rows)
+        firsts = np.zeros(len(words) + 1, bool)
+        firsts[edges] = True
+        hits = block.hits(words, firsts)
         if not len(hits):
             continue
-        edges = np.searchsorted(starts, rows)
         row = np.searchsorted(edges, hits[:, 2], side="right") - 1
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for r, at, item in np.unique(np.stack((row, hits[:, 0], hits[:, 1]), 1),
-                                     axis=0).tolist():
+                                     axis=0)[::-1].tolist():
             size = int(block.ends[item] - block.starts[item])
+            if best.get((r, item), (0, 0))[1] == size:
+                continue  # the whole item is there, and no earlier place can be better
             first, last = max(at, int(edges[r])), min(at + size, int(edges[r + 1]))
             theirs = int(block.starts[item]) + first - at
             equal = words[first:last] == block.words[theirs:theirs + last - first]
@@ -140,6 +161,11 @@ def item_blocks(benchmark: DataFrame, item_id: str, text: str,
         yield ItemBlock(rows)
 
 
+def _check(min_words: int, similarity: float) -> None:
+    if min_words < 13 or not 0.8 <= similarity <= 1:
+        raise ValueError("the seeds need min_words of 13 or more and a similarity from 0.8 to 1")
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
                            text: str = "text", item_id: str = "item_id",
                            item_text: str = "text", min_words: int = 13,
@@ -150,9 +176,12 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str =
     shorter, in which the share ``similarity`` of words agrees place by place. Returns the
     two ids, ``first_word`` (in the document, from 0), ``n_words`` and ``n_equal``. Words are
     compared in lower case without punctuation. Null and empty texts overlap with nothing.
-    Items of a few words are found as well, wherever they occur. A ``similarity`` below 0.8
-    or fewer ``min_words`` than 13 can miss overlaps. The benchmark is a query set: blocks of bounded size are each held against all documents.
+    Items of a few words are found as well, wherever they occur. The seeds find every overlap
+    only for a ``similarity`` of 0.8 or more and 13 ``min_words`` or more; other values are
+    refused. The benchmark is a query set: blocks of bounded size are each held against all
+    documents.
     """
+    _check(min_words, similarity)
     kinds = (docs.schema[doc_id].dataType.simpleString(),
              benchmark.schema[item_id].dataType.simpleString())
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, first_word int, n_words int, n_equal int"
@@ -178,6 +207,7 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "tex
                          item_id: str = "item_id", item_text: str = "text",
                          min_words: int = 13, similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs``, all columns kept, that overlap with no benchmark item."""
+    _check(min_words, similarity)
     for block in item_blocks(benchmark, item_id, item_text):
         def keep(batches, block=block):
             for batch in batches:

@@ -24,29 +24,25 @@ def folded(text: str) -> str:
     return _NOT_LETTERS.sub(" ", text).lower()
 
 
-def language_samples(labelled: DataFrame, order: str, text: str = "text",
-                     lang: str = "lang", texts: int = 400, size: int = 1 << 16,
-                     share: int = 1 << 10) -> dict[str, bytes]:
-    """Sample text per language, from at most ``texts`` labelled rows each.
-
-    Rows are drawn by a hash of the column ``order``, so the draw does not depend on how
-    rows are stored. Each gives up to ``share`` characters, and a sample ends at ``size``
-    bytes. Rows with a null label or text, or without text, are left out.
+def language_samples(labelled: DataFrame, key: str, text: str = "text", lang: str = "lang",
+                     texts: int = 150) -> dict[str, bytes]:
+    """Sample text per language: the whole texts of at most ``texts`` labelled rows each.
+
+    Rows are drawn by a hash of their ``key`` and text, so the draw does not depend on how they
+    are stored; rows that are equal in both count as one. Rows with a null label or text, or
+    without text, are left out.
     """
-    usable = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
-    draw = Window.partitionBy("label").orderBy("draw")
-    chosen = (usable.select(F.col(lang).alias("label"), F.col(order).alias("key"),
-                            F.xxhash64(order).alias("draw"))
-              .withColumn("n", F.row_number().over(draw)).where(F.col("n") <= texts)
-              .select("label", "key"))
-    rows = (usable.select(F.col(lang).alias("label"), F.col(order).alias("key"),
-                          F.substring(text, 1, share).alias("part"))
-            .join(F.broadcast(chosen), ["label", "key"], "left_semi")
-            .orderBy("label", F.xxhash64("key"), "part").collect())
+    usable = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
+        F.col(lang).alias("label"), F.xxhash64(key, text).alias("draw"), F.col(text).alias("body"))
+    order = Window.partitionBy("label").orderBy("draw")
+    chosen = (usable.select("label", "draw").withColumn("n", F.dense_rank().over(order))
+              .where(F.col("n") <= texts).select("label", "draw").distinct())
+    rows = (usable.join(F.broadcast(chosen), ["label", "draw"], "left_semi")
+            .dropDuplicates(["label", "draw"]).orderBy("label", "draw").collect())
     samples: dict[str, list[str]] = {}
     for row in rows:
-        samples.setdefault(row["label"], []).append(folded(row["part"]))
-    return {label: "\n".join(parts).encode()[:size] for label, parts in samples.items()}
+        samples.setdefault(row["label"], []).append(folded(row["body"]))
+    return {label: "\n".join(parts).encode() for label, parts in samples.items()}
 
 
 def _classify(samples: dict[str, bytes], margin: float):

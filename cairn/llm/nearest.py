@@ -8,6 +8,8 @@ each pair of bounded blocks is solved by itself.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -105,8 +107,8 @@ def best_inner_products(vectors: DataFrame, is_query, k: int = 5, vec_id: str =
     ``vector`` is an array of doubles that hold integers (products below 2^53 are exact);
     ``is_query`` is a condition on the rows. Returns query_id, rank (from 1), vec_id and
     score; ties go to the smaller id, and queries with fewer candidates get fewer rows. Rows
-    with a null id, an empty or null vector, or a null or non-finite component take no part,
-    nor do vectors of another length than most. A repeated query row is asked once; repeated
+    with a null id, an empty or null vector, or a null or non-finite component take no part.
+    Vectors of one length are searched by themselves. A repeated query row is asked once; repeated
     data rows count as often as they are there. ``pivots`` vectors, drawn by hash, are the
     only ones the driver sees.
     """
@@ -116,11 +118,15 @@ def best_inner_products(vectors: DataFrame, is_query, k: int = 5, vec_id: str =
         F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("asks"))
     empty = "query_id long, rank int, vec_id long, score long"
-    lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(
-        F.desc("count"), "n").first()
-    if lengths is None:
-        return vectors.sparkSession.createDataFrame([], empty)
-    rows = rows.where(F.size("vector") == lengths["n"])
+    lengths = sorted(r[0] for r in rows.select(F.size("vector")).distinct().collect())
+    return reduce(DataFrame.unionByName, [
+        _search(rows.where(F.size("vector") == length), k, pivots) for length in lengths],
+        vectors.sparkSession.createDataFrame([], empty))
+
+
+def _search(rows: DataFrame, k: int, pivots: int) -> DataFrame:
+    """The Voronoi join among vectors of one length."""
+    spark = rows.sparkSession
     drawn = rows.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(pivots)
     centres = np.array([r[0] for r in drawn.collect()])
     placed = stored(rows.mapInArrow(
@@ -149,7 +155,6 @@ def best_inner_products(vectors: DataFrame, is_query, k: int = 5, vec_id: str =
                   -(-sum(counts[c] for c in data_cells) // DATA_BLOCK))
         query_routes += [(c, group, *blocks) for c in query_cells]
         data_routes += [(c, group, *blocks) for c in data_cells]
-    spark = vectors.sparkSession
     kind = "cell int, group int, query_blocks int, data_blocks int"
     spread = F.xxhash64("vec_id", "vector")
     block = ["group", "query_block", "data_block"]

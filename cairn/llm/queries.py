@@ -54,7 +54,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     samples = language_samples(docs.where(~F.col("held_out")), "doc_id")
     return identify_language(docs, samples, ["doc_id", "held_out"]).select(
         "doc_id", "held_out", F.coalesce("language", F.lit("und")).alias("lang_pred"),
-        F.col("lead").alias("score"))
+        F.col("lead").alias("score"), "rejected")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

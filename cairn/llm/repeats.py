@@ -51,6 +51,9 @@ def split_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def with_runs(texts: DataFrame, runs: DataFrame, fields: list[str], how: str) -> DataFrame:
-    """Texts joined with the list of their own runs (at most one entry per position)."""
-    lists = runs.groupBy(*ROW).agg(F.collect_list(F.struct(*fields)).alias("runs"))
+    """Texts joined with the distinct runs of their own (at most one entry per position).
+
+    Copies of a row share one list, however many there are.
+    """
+    lists = runs.groupBy(*ROW).agg(F.collect_set(F.struct(*fields)).alias("runs"))
     return texts.join(lists, ROW, how)
