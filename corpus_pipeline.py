@@ -19,30 +19,41 @@ from cairn.llm.simhash import near_duplicate_groups
 from cairn.sources.tables import read_table
 
 
+def _whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """Whole rows as one column, next to the columns a stage works on.
+
+    So nothing that a stage adds can clash with a column of the documents.
+    """
+    return docs.select(F.struct("*").alias("document"), *columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told; the others, such as ones without letters, go."""
     samples = language_samples(docs, "doc_id")
-    return identify_language(docs, samples, docs.columns).where("NOT rejected").select(
-        docs.columns)
+    told = identify_language(_whole_rows(docs, "text"), samples, ["document"])
+    return told.where("NOT rejected").select("document.*")
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
+    """The document with the smallest id of every group of near duplicates.
+
+    Of rows that are equal in id and text one stays.
+    """
     first = near_duplicate_groups(docs).where(
         F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
         F.col("doc_id").alias("first_id")).distinct()
-    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-            .withColumn("copy", F.xxhash64("text")).dropDuplicates(["doc_id", "copy"])
-            .select(docs.columns))
+    rows = _whole_rows(docs, "doc_id").withColumn("copy", F.xxhash64("document.text"))
+    return (rows.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+            .dropDuplicates(["doc_id", "copy"]).select("document.*"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of 35 words that repeat; ones that lose all words go."""
-    others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    left = remove_repeated_words(docs, others).where("n_removed < n_words OR n_removed = 0")
-    return left.withColumn("text", F.col("kept_text")).withColumn(
-        "n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType)).select(
-        docs.columns)
+    left = remove_repeated_words(_whole_rows(docs, "text"), ["document"]).where(
+        "n_removed < n_words OR n_removed = 0")
+    size = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
+    return left.select(F.col("document").withField("text", F.col("kept_text"))
+                       .withField("n_chars", size).alias("document")).select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
