@@ -27,8 +27,9 @@ from cairn.llm.repeats import stored
 
 SECOND_BITS = 32
 FREQUENT_LINKS = 1 << 17
-BATCH_BYTES = 1 << 20
-KNOWN_WORDS = 1 << 18
+BATCH_BYTES = 1 << 19
+BATCH_LINKS = 1 << 18
+KNOWN_WORDS = 1 << 16
 WORDS_AT_ONCE = 500
 _WORD_START = re.compile(r"(?<=\S) ")
 _AFTER_SPACE = re.compile(r"\s ")
@@ -160,20 +161,23 @@ class WordAligner:
         self.numbers.update(zip(fresh, range(len(self.numbers), len(self.texts))))
 
 
-def _align(ranks: bytes, model: bytes):
-    def slices(batch):
-        size = low = 0
-        for at, length in enumerate(pc.binary_length(batch["body"]).to_pylist()):
-            size += length or 0
-            if size >= BATCH_BYTES:
-                yield batch.slice(low, at + 1 - low)
-                size, low = 0, at + 1
-        if low < batch.num_rows:
-            yield batch.slice(low)
+def _slices(batch: pa.RecordBatch, sizes: pa.Array, most: int):
+    """Parts of a batch whose ``sizes`` sum to about ``most``, so that tasks hold little."""
+    total = low = 0
+    for at, size in enumerate(sizes.to_pylist()):
+        total += size or 0
+        if total >= most:
+            yield batch.slice(low, at + 1 - low)
+            total, low = 0, at + 1
+    if low < batch.num_rows:
+        yield batch.slice(low)
+
 
+def _align(ranks: bytes, model: bytes):
     def align(batches):
         aligner = WordAligner(ranks, model)
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in _slices(
+                whole, pc.binary_length(whole["body"]), BATCH_BYTES)):
             words = [split_words(text) if text else [] for text in batch["body"].to_pylist()]
             aligner.learn(set().union(*words))
             numbers = np.fromiter(map(aligner.numbers.__getitem__, chain.from_iterable(words)),
@@ -229,7 +233,8 @@ def aligned_tokens(docs: DataFrame, keep: list[str], first: str, second: str,
 def _look_up(codes: np.ndarray, counts: np.ndarray, best: np.ndarray):
     """Sums over the links that are among the frequent ones; returns the others."""
     def look_up(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(
+                whole, pc.list_value_length(whole["links"]), BATCH_LINKS)):
             links = batch["links"]
             edges = links.offsets.to_numpy()
             edges = edges - edges[0]
