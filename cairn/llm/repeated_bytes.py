@@ -2,9 +2,10 @@
 
 A position is repeated when the ``width`` bytes from it on also start anywhere else, in
 another text or in the same one. Runs of windows are brought together by anchors
-(``windows``); stretches that differ are cut out of their texts, dealt to shards by the
-bytes all their windows share, and each shard finds its repeats from a suffix array built
-by induced sorting and its permuted common prefixes.
+(``windows``). Two occurrences of every stretch around a shared anchor are cut out of their
+texts and dealt to shards by the bytes all their windows share. Each shard finds its repeats
+from a suffix array built by induced sorting and its permuted common prefixes, and what it
+finds holds for all copies of the stretch.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.repeats import (ROW, RUN_SCHEMA, keyed_texts, split_runs, with_runs)
+from cairn.llm.repeats import ROW, RUN_SCHEMA, compared_runs, keyed_texts, with_runs
 from cairn.llm.suffix_array import common_prefixes, suffix_array
 from cairn.llm.windows import (covered, doubled, mixed, owned_runs, row_groups,
                                whole_windows)
@@ -79,10 +80,11 @@ def _find_runs(width: int):
 
 
 def _cut_pieces(width: int):
-    """Cut open runs out of their texts, in two halves by the anchor's place in the window.
+    """Cut runs out of their texts, in two halves by the anchor's place in the window.
 
     All windows of a half share a core of over half a window at a fixed distance from the
-    anchor, so equal windows have equal cores, and the core's hash decides the shard.
+    anchor, so equal windows have equal cores, and the core's hash decides the shard. A
+    stretch that shares its anchor only with its own copies stays in one piece.
     """
     gram = _gram_length(width)
     middle = (width - gram + 1) // 2
@@ -90,23 +92,27 @@ def _cut_pieces(width: int):
     def cut(batches):
         for batch in batches:
             rows = []
-            for a, b, body, runs in zip(*(batch[k].to_pylist() for k in
-                                          (*ROW, "body", "runs"))):
+            for body, runs in zip(batch["body"].to_pylist(), batch["runs"].to_pylist()):
                 for run in runs:
                     anchor, start = run["anchor"], run["first"]
                     stop, turn = start + run["windows"], run["anchor"] - middle + 1
+                    known = run["gram"], run["whole"], run["twin"]
+                    if run["alone"]:
+                        rows.append((run["whole"], *known, 0, stop - start,
+                                     body[start:stop + width - 1]))
+                        continue
                     for low, high, core in (
                             (max(start, turn), stop, body[anchor:turn + width]),
                             (start, min(stop, turn), body[turn - 1:anchor + gram])):
                         if low < high:
-                            rows.append((xxhash.xxh3_64_intdigest(core) - (1 << 63), a, b,
-                                         low, high - low, body[low:high + width - 1]))
+                            rows.append((xxhash.xxh3_64_intdigest(core) - (1 << 63), *known,
+                                         low - start, high - low, body[low:high + width - 1]))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, kind) for values, kind in zip(zip(*rows), (
-                        pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(),
-                        pa.binary()))],
-                    names=["core", *ROW, "first", "windows", "piece"])
+                        pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(),
+                        pa.int32(), pa.binary()))],
+                    names=["core", "gram", "whole", "twin", "offset", "windows", "piece"])
     return cut
 
 
@@ -144,30 +150,30 @@ def _search_shard(width: int):
             edges = np.flatnonzero(np.diff(again[at:at + count], prepend=False,
                                            append=False)).tolist()
             for low, high in zip(edges[::2], edges[1::2]):
-                yield piece["row_a"], piece["row_b"], piece["first"] + low, high - low
+                yield piece["gram"], piece["whole"], piece["offset"] + low, high - low
             at += count
 
     def search(batches):
-        chosen, size, group = [], 0, []
-        found = []
+        chosen, size, core, group = [], 0, None, {}
         for batch in batches:
+            found = []
             for piece in batch.to_pylist():
-                if group and piece["core"] != group[0]["core"]:
+                if piece["core"] != core:
                     if len(group) > 1:  # a core that occurs once holds no repeat
-                        chosen += group
-                        size += sum(len(p["piece"]) for p in group)
-                    group = []
+                        chosen += group.values()
+                        size += sum(len(p["piece"]) for p in group.values())
+                    core, group = piece["core"], {}
                     if size >= SHARD_BYTES:
                         found += solve(chosen)
                         chosen, size = [], 0
-                group.append(piece)
+                # rows equal in all columns send the same pieces again
+                group.setdefault((piece["gram"], piece["whole"], piece["twin"],
+                                  piece["offset"]), piece)
             if found:
                 yield _spans(found)
-                found = []
         if len(group) > 1:
-            chosen += group
-        if chosen:
-            found += solve(chosen)
+            chosen += group.values()
+        found = list(solve(chosen)) if chosen else []
         if found:
             yield _spans(found)
     return search
@@ -176,8 +182,8 @@ def _search_shard(width: int):
 def _spans(rows) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(values, kind) for values, kind in zip(
-            zip(*rows), (pa.int64(), pa.int32(), pa.int32(), pa.int32()))],
-        names=[*ROW, "first", "windows"])
+            zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+        names=["gram", "whole", "offset", "again"])
 
 
 def _remove(width: int):
@@ -217,14 +223,17 @@ def remove_repeated_bytes(docs: DataFrame, keep: list[str], text: str = "text",
     """
     texts = keyed_texts(docs, text, [F.col(c) for c in keep])
     runs = texts.select(*ROW, "body").mapInArrow(_find_runs(width), RUN_SCHEMA)
-    repeated, open_runs = split_runs(runs)
-    shards = (with_runs(texts, open_runs, ["anchor", "first", "windows"], "inner")
-              .mapInArrow(_cut_pieces(width), "core long, row_a long, row_b int, first int, "
-                          "windows int, piece binary")
+    runs, compared = compared_runs(runs)
+    shards = (with_runs(texts, compared, ["gram", "whole", "alone", "twin", "anchor", "first",
+                                          "windows"], "inner")
+              .mapInArrow(_cut_pieces(width), "core long, gram long, whole long, twin int, "
+                          "offset int, windows int, piece binary")
               .repartition("core").sortWithinPartitions("core"))
     found = shards.mapInArrow(_search_shard(width),
-                              "row_a long, row_b int, first int, windows int")
-    result = with_runs(texts, repeated.unionByName(found), ["first", "windows"], "left")
+                              "gram long, whole long, offset int, again int").distinct()
+    repeated = runs.join(found, ["gram", "whole"]).select(
+        *ROW, (F.col("first") + F.col("offset")).alias("first"), F.col("again").alias("windows"))
+    result = with_runs(texts, repeated, ["first", "windows"], "left")
     kept = texts.schema["kept"].dataType.simpleString()
     return result.mapInArrow(
         _remove(width), f"kept {kept}, kept_bytes binary, n_removed long, n_spans long"

@@ -50,6 +50,26 @@ def split_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return repeated, open_runs
 
 
+def compared_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All runs, and those whose text has to be compared to find the repeated windows.
+
+    Of every stretch of text around a gram that occurs more than once, two occurrences are
+    returned (``twin`` 0 and 1), or the only one. What holds for these holds for all copies of
+    the stretch. ``alone`` tells that no other stretch has the gram.
+    """
+    runs = stored(runs, "runs")
+    place = F.struct(*ROW, "anchor", "first", "windows")
+    stretches = stored(runs.groupBy("gram", "whole").agg(
+        F.count("*").alias("copies"), F.min(place).alias("one"), F.max(place).alias("other")),
+        "stretches")
+    shared = stretches.groupBy("gram").agg(
+        F.sum("copies").alias("places"), (F.count("*") == 1).alias("alone")).where("places > 1")
+    twins = F.when(F.col("copies") > 1, F.array("one", "other")).otherwise(F.array("one"))
+    return runs, stretches.join(shared, "gram").select(
+        "gram", "whole", "alone", F.posexplode(twins).alias("twin", "place")).select(
+        "gram", "whole", "alone", "twin", "place.*")
+
+
 def with_runs(texts: DataFrame, runs: DataFrame, fields: list[str], how: str) -> DataFrame:
     """Texts joined with the distinct runs of their own (at most one entry per position).
 
