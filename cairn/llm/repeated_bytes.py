@@ -24,6 +24,9 @@ from cairn.llm.words import byte_views
 
 SCAN_BYTES = 1 << 17
 SHARD_BYTES = 4 << 20
+CHAIN = 1 << 12
+PART = pa.struct({"gram": pa.int64(), "whole": pa.int64(), "offset": pa.int32(),
+                  "windows": pa.int32()})
 
 
 def byte_grams(data: np.ndarray, length: int) -> np.ndarray:
@@ -79,12 +82,30 @@ def _find_runs(width: int):
     return find
 
 
+def _chains(runs: list[dict]) -> list[list[dict]]:
+    """Neighbouring runs of one text whose other occurrences are neighbours in the same way.
+
+    Both texts form the same chains. A chain ends after ``CHAIN`` windows.
+    """
+    chains = []
+    for run in sorted(runs, key=lambda r: (r["link"], r["twin"], r["first"])):
+        last = chains[-1][-1] if chains else None
+        if (last and (last["link"], last["twin"]) == (run["link"], run["twin"])
+                and last["first"] + last["windows"] == run["first"]
+                and run["first"] - chains[-1][0]["first"] < CHAIN):
+            chains[-1].append(run)
+        else:
+            chains.append([run])
+    return chains
+
+
 def _cut_pieces(width: int):
     """Cut runs out of their texts, in two halves by the anchor's place in the window.
 
     All windows of a half share a core of over half a window at a fixed distance from the
-    anchor, so equal windows have equal cores, and the core's hash decides the shard. A
-    stretch that shares its anchor only with its own copies stays in one piece.
+    anchor, so equal windows have equal cores, and the core's hash decides the shard.
+    Stretches that share their anchors only with their own copies are cut out in chains.
+    ``parts`` of a piece are its windows as (gram, whole, offset in the stretch, windows).
     """
     gram = _gram_length(width)
     middle = (width - gram + 1) // 2
@@ -93,26 +114,28 @@ def _cut_pieces(width: int):
         for batch in batches:
             rows = []
             for body, runs in zip(batch["body"].to_pylist(), batch["runs"].to_pylist()):
+                for chain in _chains([r for r in runs if r["alone"]]):
+                    head, last = chain[0], chain[-1]
+                    rows.append((head["link"] ^ head["whole"], head["twin"],
+                                 [(r["gram"], r["whole"], 0, r["windows"]) for r in chain],
+                                 body[head["first"]:last["first"] + last["windows"] + width - 1]))
                 for run in runs:
-                    anchor, start = run["anchor"], run["first"]
-                    stop, turn = start + run["windows"], run["anchor"] - middle + 1
-                    known = run["gram"], run["whole"], run["twin"]
                     if run["alone"]:
-                        rows.append((run["whole"], *known, 0, stop - start,
-                                     body[start:stop + width - 1]))
                         continue
+                    anchor, start = run["anchor"], run["first"]
+                    stop, turn = start + run["windows"], run["anchor"] - middle + 1
                     for low, high, core in (
                             (max(start, turn), stop, body[anchor:turn + width]),
                             (start, min(stop, turn), body[turn - 1:anchor + gram])):
                         if low < high:
-                            rows.append((xxhash.xxh3_64_intdigest(core) - (1 << 63), *known,
-                                         low - start, high - low, body[low:high + width - 1]))
+                            rows.append((xxhash.xxh3_64_intdigest(core) - (1 << 63), run["twin"],
+                                         [(run["gram"], run["whole"], low - start, high - low)],
+                                         body[low:high + width - 1]))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, kind) for values, kind in zip(zip(*rows), (
-                        pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(),
-                        pa.int32(), pa.binary()))],
-                    names=["core", "gram", "whole", "twin", "offset", "windows", "piece"])
+                        pa.int64(), pa.int32(), pa.list_(PART), pa.binary()))],
+                    names=["core", "twin", "parts", "piece"])
     return cut
 
 
@@ -143,14 +166,14 @@ def repeated_starts(pieces: list[bytes], windows: np.ndarray, width: int) -> np.
 def _search_shard(width: int):
     """Find repeated windows among pieces that arrive sorted by core."""
     def solve(pieces):
-        windows = np.array([p["windows"] for p in pieces])
-        again = repeated_starts([p["piece"] for p in pieces], windows, width)
+        texts = [p["piece"] for p in pieces]
+        again = repeated_starts(texts, np.array([len(t) - width + 1 for t in texts]), width)
         at = 0
-        for piece, count in zip(pieces, windows.tolist()):
+        for gram, whole, offset, count in (p.values() for ps in pieces for p in ps["parts"]):
             edges = np.flatnonzero(np.diff(again[at:at + count], prepend=False,
                                            append=False)).tolist()
             for low, high in zip(edges[::2], edges[1::2]):
-                yield piece["gram"], piece["whole"], piece["offset"] + low, high - low
+                yield gram, whole, offset + low, high - low
             at += count
 
     def search(batches):
@@ -167,8 +190,7 @@ def _search_shard(width: int):
                         found += solve(chosen)
                         chosen, size = [], 0
                 # rows equal in all columns send the same pieces again
-                group.setdefault((piece["gram"], piece["whole"], piece["twin"],
-                                  piece["offset"]), piece)
+                group.setdefault((piece["twin"], *piece["parts"][0].values()), piece)
             if found:
                 yield _spans(found)
         if len(group) > 1:
@@ -224,10 +246,10 @@ def remove_repeated_bytes(docs: DataFrame, keep: list[str], text: str = "text",
     texts = keyed_texts(docs, text, [F.col(c) for c in keep])
     runs = texts.select(*ROW, "body").mapInArrow(_find_runs(width), RUN_SCHEMA)
     runs, compared = compared_runs(runs)
-    shards = (with_runs(texts, compared, ["gram", "whole", "alone", "twin", "anchor", "first",
-                                          "windows"], "inner")
-              .mapInArrow(_cut_pieces(width), "core long, gram long, whole long, twin int, "
-                          "offset int, windows int, piece binary")
+    shards = (with_runs(texts, compared, ["gram", "whole", "alone", "link", "twin", "anchor",
+                                          "first", "windows"], "inner")
+              .mapInArrow(_cut_pieces(width), "core long, twin int, parts array<struct<gram:long, "
+                          "whole:long, offset:int, windows:int>>, piece binary")
               .repartition("core").sortWithinPartitions("core"))
     found = shards.mapInArrow(_search_shard(width),
                               "gram long, whole long, offset int, again int").distinct()

@@ -55,7 +55,8 @@ def compared_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Of every stretch of text around a gram that occurs more than once, two occurrences are
     returned (``twin`` 0 and 1), or the only one. What holds for these holds for all copies of
-    the stretch. ``alone`` tells that no other stretch has the gram.
+    the stretch. ``alone`` tells that no other stretch has the gram, and ``link`` is the same
+    for stretches whose two occurrences lie in the same texts at the same distance.
     """
     runs = stored(runs, "runs")
     place = F.struct(*ROW, "anchor", "first", "windows")
@@ -65,9 +66,12 @@ def compared_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = stretches.groupBy("gram").agg(
         F.sum("copies").alias("places"), (F.count("*") == 1).alias("alone")).where("places > 1")
     twins = F.when(F.col("copies") > 1, F.array("one", "other")).otherwise(F.array("one"))
+    link = F.xxhash64(*[f"{end}.{key}" for end in ("one", "other") for key in ROW],
+                      F.col("other.first") - F.col("one.first"))
     return runs, stretches.join(shared, "gram").select(
-        "gram", "whole", "alone", F.posexplode(twins).alias("twin", "place")).select(
-        "gram", "whole", "alone", "twin", "place.*")
+        "gram", "whole", "alone", link.alias("link"),
+        F.posexplode(twins).alias("twin", "place")).select(
+        "gram", "whole", "alone", "link", "twin", "place.*")
 
 
 def with_runs(texts: DataFrame, runs: DataFrame, fields: list[str], how: str) -> DataFrame:

@@ -62,6 +62,17 @@ def test_repeated_bytes(spark, seed):
     assert Counter((r[0], bytes(r[1]), r[2], r[3]) for r in got.collect()) == want
 
 
+def test_repeated_bytes_of_long_copies(spark):
+    rng = random.Random(8)
+    long = "".join(rng.choices("abcdefgh ", k=15000))
+    rows = [long, "start " + long, long[:7000] + "!" + long[7000:], long[3000:9000], long]
+    got = remove_repeated_bytes(spark.createDataFrame(
+        [(i % 4, t) for i, t in enumerate(rows)], "doc_id long, text string"), ["doc_id"])
+    left = sorted((r[0], bytes(r[1]), r[2]) for r in got.collect())
+    assert left == [(0, b"", 15000), (0, b"", 15000), (1, b"start ", 15000),
+                    (2, b"!", 15000), (3, b"", 6000)]
+
+
 @pytest.mark.parametrize("width", [11, 35])
 def test_repeated_words(spark, width):
     rows = texts(3)
