@@ -9,7 +9,7 @@ report aggregate that follows combines map-side before its own shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.columns import normalized_category, starts_with_ignoring_case, trim_space
@@ -18,6 +18,8 @@ from cairn.session import checkpointed
 
 LOG_COLUMNS = ["log_id", "log_database", "logged_at", "category", "project_name",
                "package_name", "execution_id", "status", "duration_ms", "message"]
+PARTITION = ["stored_database", "stored_category", "stored_day"]
+MOST_RULES = 200
 
 
 def retention_plan(log: DataFrame, policy: DataFrame, as_of: str) -> DataFrame:
@@ -34,8 +36,7 @@ def retention_plan(log: DataFrame, policy: DataFrame, as_of: str) -> DataFrame:
     tagged = log.withColumn("_category", normalized_category("category"))
     j = tagged.join(rules, (F.col("log_database") == F.col("_p_db")) &
                     (F.col("_category") == F.col("_p_cat")), "left")
-    cutoff = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.col("retention_days"))
-    purged = F.coalesce(F.col("logged_at") < cutoff, F.lit(False))
+    purged = F.coalesce(F.col("logged_at") < _cutoff(as_of), F.lit(False))
     return j.withColumn("purged", purged).drop("_p_db", "_p_cat")
 
 
@@ -54,6 +55,65 @@ def retention_summary(log: DataFrame, policy: DataFrame, as_of: str) -> DataFram
                  F.count(F.when(~F.col("purged"), 1)).alias("kept")))
 
 
+def store_by_day(log: DataFrame, folder: str) -> DataFrame:
+    """Write the log to the new ``folder``, partitioned by ``PARTITION``, and read it back.
+
+    Rows without a database, category or time, and ones whose category is empty, lie in
+    partitions of their own. The log's own columns stay in the files.
+    """
+    placed = log.select("*", F.col("log_database").alias("stored_database"),
+                        normalized_category("category").alias("stored_category"),
+                        F.to_date("logged_at").alias("stored_day"))
+    placed.hint("rebalance", *PARTITION).write.partitionBy(*PARTITION).parquet(folder)
+    return log.sparkSession.read.schema(placed.schema).parquet(folder)
+
+
+def _cutoff(as_of: str) -> Column:
+    return F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.col("retention_days"))
+
+
+def retained_by_day(stored: DataFrame, policy: DataFrame, as_of: str) -> DataFrame:
+    """The rows that ``retention_purge`` keeps, without opening files of expired days.
+
+    ``stored`` comes from ``store_by_day``. The policy's cutoffs become a filter on the
+    partitions, so only days at or after them are read; rows are then checked one by one. A
+    policy of more than ``MOST_RULES`` databases and categories is joined without that filter.
+    """
+    rules = (policy.groupBy("log_database", "category")
+             .agg(F.min("retention_days").alias("retention_days"))
+             .select("log_database", "category", F.to_date(_cutoff(as_of)).alias("day"))
+             .dropna().limit(MOST_RULES + 1).collect())
+    read = stored
+    if len(rules) <= MOST_RULES:
+        for rule in rules:
+            expired = ((F.col("stored_database") == rule["log_database"])
+                       & (F.col("stored_category") == rule["category"])
+                       & (F.col("stored_day") < F.lit(rule["day"])))
+            read = read.where(~F.coalesce(expired, F.lit(False)))
+    return retention_purge(read.drop(*PARTITION), policy, as_of)
+
+
+def stored_days(stored: DataFrame, policy: DataFrame, as_of: str) -> DataFrame:
+    """What retention means for each stored database, category and day, with its rows.
+
+    ``action`` is ``remove`` if every row has expired, so that the partition's folder can go,
+    ``trim`` on the day of the cutoff, unless that is midnight, and ``keep`` otherwise. Only
+    the partitions' names and row counts are read.
+    """
+    rules = policy.groupBy(F.col("log_database").alias("stored_database"),
+                           F.col("category").alias("stored_category")).agg(
+        F.min("retention_days").alias("retention_days"))
+    cutoff = _cutoff(as_of)
+    day = F.col("stored_day").cast("timestamp_ntz")
+    return (stored.groupBy(*PARTITION).agg(F.count("*").alias("n_rows"))
+            .join(rules, ["stored_database", "stored_category"], "left")
+            .select(F.col("stored_database").alias("log_database"),
+                    F.col("stored_category").alias("category"),
+                    F.col("stored_day").alias("day"), "n_rows",
+                    F.when(F.col("stored_day") < F.to_date(cutoff), "remove")
+                    .when(day < cutoff, "trim").otherwise("keep").alias("action")))
+
+
 def distinct_rows(log: DataFrame, within: list[str]) -> DataFrame:
     """One copy per ``log_id``; ``within`` are columns constant over the copies (such as
     the execution) that lead the shuffle key."""

@@ -77,6 +77,37 @@ def log_cleanup(spark: SparkSession, folder: str, as_of: str = PURGE_AS_OF,
 LOG_CLEANUP_SQL = LOG_RETENTION_PURGE_SQL
 
 
+def log_partition_purge(spark: SparkSession, folder: str,
+                        as_of: str = PURGE_AS_OF) -> DataFrame:
+    """Kept rows of a log stored by database, category and day; expired days are not read."""
+    stored = ops.store_by_day(_log(spark, folder), new_run_folder(spark, "log_by_day"))
+    return ops.retained_by_day(stored, _policy(spark, folder), as_of)
+
+
+LOG_PARTITION_PURGE_SQL = LOG_RETENTION_PURGE_SQL
+
+
+def expired_log_days(spark: SparkSession, folder: str, as_of: str = PURGE_AS_OF) -> DataFrame:
+    """Days of the stored log that retention removes, trims or keeps, with their rows."""
+    stored = ops.store_by_day(_log(spark, folder), new_run_folder(spark, "log_by_day"))
+    return ops.stored_days(stored, _policy(spark, folder), as_of)
+
+
+EXPIRED_LOG_DAYS_SQL = f"""
+WITH l AS (SELECT log_database, logged_at::DATE AS day,
+                  nullif(lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')), '') AS category
+           FROM run_log),
+p AS (SELECT log_database, category,
+             TIMESTAMP '{PURGE_AS_OF}' - min(retention_days) * INTERVAL 1 DAY AS cutoff
+      FROM retention_policy GROUP BY ALL)
+SELECT l.log_database, l.category, l.day, count(*) AS n_rows,
+       CASE WHEN l.day < any_value(p.cutoff)::DATE THEN 'remove'
+            WHEN l.day < any_value(p.cutoff) THEN 'trim' ELSE 'keep' END AS action
+FROM l LEFT JOIN p ON p.log_database = l.log_database AND p.category = l.category
+GROUP BY l.log_database, l.category, l.day
+"""
+
+
 def execution_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per execution of the run log."""
     return ops.execution_summary(_log(spark, folder))

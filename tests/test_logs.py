@@ -1,9 +1,11 @@
+import datetime as dt
 import math
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cairn.operators import logs as ops
 from cairn.plans import load, logs
 from cairn.sources.store import TableStore
 from conftest import data_dir
@@ -13,6 +15,8 @@ CASES = [
     (logs.log_retention_purge, logs.LOG_RETENTION_PURGE_SQL),
     (logs.log_retention_summary, logs.LOG_RETENTION_SUMMARY_SQL),
     (logs.log_cleanup, logs.LOG_CLEANUP_SQL),
+    (logs.log_partition_purge, logs.LOG_PARTITION_PURGE_SQL),
+    (logs.expired_log_days, logs.EXPIRED_LOG_DAYS_SQL),
     (logs.execution_summary, logs.EXECUTION_SUMMARY_SQL),
     (logs.project_failure_rates, logs.PROJECT_FAILURE_RATES_SQL),
     (logs.concurrent_run_violations, logs.CONCURRENT_RUN_VIOLATIONS_SQL),
@@ -92,3 +96,31 @@ def test_tables_written_beside_the_results(spark, scale, tmp_path):
         held = store.read(f"quarantine_{view}").select(
             F.from_json("row", load.CATALOG_SCHEMAS[view]).alias("row")).select("row.*")
         assert_same(held, folder, f"SELECT * FROM {view} WHERE NOT ({load._keys_ok(view)})")
+
+
+def test_purge_by_day_reads_no_expired_day(spark, tmp_path):
+    rows = [(1, "a", dt.datetime(2025, 1, 1, 9), " Error"),
+            (2, "a", dt.datetime(2025, 1, 8, 9), "error"),
+            (3, "a", dt.datetime(2025, 1, 8, 15), "error"),
+            (4, "a", dt.datetime(2025, 1, 9), "ERROR"),
+            (5, "b", dt.datetime(2025, 1, 1), "error"), (6, "a", None, "error"),
+            (7, "a", dt.datetime(2025, 1, 1), None), (8, "a", dt.datetime(2025, 1, 1), " "),
+            (8, "a", dt.datetime(2025, 1, 9), "error")]
+    log = spark.createDataFrame(
+        rows, "log_id long, log_database string, logged_at timestamp_ntz, category string")
+    policy = spark.createDataFrame([("a", "error", 2), ("a", "error", 9), ("a", "", 2)],
+                                   "log_database string, category string, retention_days int")
+    as_of = "2025-01-10 12:00:00"
+    stored = ops.store_by_day(log, str(tmp_path / "log"))
+    actions = {(r["log_database"], r["category"], str(r["day"])): (r["action"], r["n_rows"])
+               for r in ops.stored_days(stored, policy, as_of).collect()}
+    assert actions["a", "error", "2025-01-01"] == ("remove", 1)
+    assert actions["a", "error", "2025-01-08"] == ("trim", 2)
+    assert actions["a", "error", "2025-01-09"] == ("keep", 2)
+    assert actions["b", "error", "2025-01-01"] == ("keep", 1)
+    expired = tmp_path / "log/stored_database=a/stored_category=error/stored_day=2025-01-01"
+    for file in expired.glob("*.parquet"):
+        file.write_bytes(b"deliberately unreadable for this test")
+    kept = ops.retained_by_day(stored, policy, as_of)
+    assert kept.columns == log.columns
+    assert sorted(r["log_id"] for r in kept.collect()) == [3, 4, 5, 6, 7, 8]
