@@ -3,6 +3,7 @@
 Grams of about a quarter of the window are counted first. Only where one repeats is it
 extended to twice its length and counted again, and only repeats of that length are
 extended to the whole window. A search ends at the first length at which nothing repeats.
+Of equal stretches of text one is extended; it counts for all and its result holds for all.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.repeats import (ROW, RUN_SCHEMA, keyed_texts, split_runs, stored, with_runs)
+from cairn.llm.repeats import (ROW, RUN_SCHEMA, keyed_texts, repeating, stored, with_runs)
 from cairn.llm.windows import (covered, doubled, joined, owned_runs, row_groups,
                                whole_windows)
 from cairn.llm.words import WordHasher, parted
@@ -79,8 +80,7 @@ def _extend(width: int):
         hasher = WordHasher()
         for batch in batches:
             rows = []
-            for a, b, body, runs in zip(*(batch[k].to_pylist() for k in
-                                          (*ROW, "body", "runs"))):
+            for body, runs in zip(batch["body"].to_pylist(), batch["runs"].to_pylist()):
                 _, _, hashes = hasher(np.frombuffer(body, np.uint8))
                 halves = _grams(hashes, 1, half)
                 windows = _grams(halves, half, width).view(np.int64)
@@ -93,20 +93,47 @@ def _extend(width: int):
                         if low < high:
                             side = np.uint64(at == anchor)
                             key = joined(halves[at:at + 1], side).view(np.int64)[0]
-                            rows.append((key, a, b, low, windows[low:high]))
+                            rows.append((key, run["gram"], run["whole"], run["copies"],
+                                         low - start, high - low, windows[low:high]))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, kind) for values, kind in zip(zip(*rows), (
-                        pa.int64(), pa.int64(), pa.int32(), pa.int32(),
+                        pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(),
                         pa.list_(pa.int64())))],
-                    names=["half", *ROW, "first", "hashes"])
+                    names=["half", "gram", "whole", "copies", "low", "windows", "hashes"])
     return extend
 
 
-def _repeating(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose keys occur more than once."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1")
-    return rows.join(counts, keys, "left_semi")
+def _repeated_windows(halves: DataFrame) -> DataFrame:
+    """Repeated windows of each stretch (gram, whole), as ranges (low, windows) inside it.
+
+    Where all occurrences of a doubled gram lie in equal stretches, their windows are equal
+    too. Elsewhere the gram is extended to every window around it, and these are counted.
+    """
+    groups = halves.groupBy("half").agg(
+        F.sum("copies").alias("places"), F.count("*").alias("stretches")).where("places > 1")
+    equal = halves.join(groups.where("stretches = 1"), "half", "left_semi")
+    windows = halves.join(groups.where("stretches > 1"), "half", "left_semi").select(
+        "half", "gram", "whole", "copies", "low", F.posexplode("hashes").alias("step", "hash"))
+    extended = repeating(windows, ["half", "hash"], "copies")
+    return equal.select("gram", "whole", "low", "windows").unionByName(extended.select(
+        "gram", "whole", (F.col("low") + F.col("step")).alias("low"), F.lit(1).alias("windows")))
+
+
+def _in_all_copies(runs: DataFrame, found: DataFrame) -> DataFrame:
+    """The windows ``found`` in a stretch, at every run that has this stretch.
+
+    A stretch has fewer windows than a window has words, so its list is short.
+    """
+    steps = F.flatten(F.collect_list(F.expr("sequence(low, low + windows - 1)")))
+    spans = found.groupBy("gram", "whole").agg(F.array_sort(steps).alias("steps")).select(
+        "gram", "whole",
+        F.filter("steps", lambda s: ~F.array_contains("steps", s - 1)).alias("low"),
+        F.filter("steps", lambda s: ~F.array_contains("steps", s + 1)).alias("high"))
+    return runs.join(spans, ["gram", "whole"]).select(
+        *ROW, "first", F.explode(F.arrays_zip("low", "high")).alias("span")).select(
+        *ROW, (F.col("first") + F.col("span.low")).alias("first"),
+        (F.col("span.high") - F.col("span.low") + 1).alias("windows"))
 
 
 def _remove(width: int):
@@ -147,17 +174,20 @@ def remove_repeated_words(docs: DataFrame, keep: list[str], text: str = "text",
     other. Columns not named in ``keep`` are ignored.
     """
     texts = keyed_texts(docs, text, [F.col(c) for c in keep])
-    runs = texts.select(*ROW, "body").mapInArrow(_find_runs(width), RUN_SCHEMA)
-    repeated, open_runs = split_runs(runs)
+    bodies = texts.select(*ROW, "body")
+    runs = stored(repeating(bodies.mapInArrow(_find_runs(width), RUN_SCHEMA), ["gram"]),
+                  "repeated-grams")
+    stretches = runs.groupBy("gram", "whole").agg(
+        F.count("*").alias("copies"),
+        F.min(F.struct(*ROW, "anchor", "first", "windows")).alias("one")).select(
+        "gram", "whole", "copies", "one.*")
     halves = stored(
-        with_runs(texts, open_runs, ["anchor", "first", "windows"], "inner").mapInArrow(
-            _extend(width), "half long, row_a long, row_b int, first int, "
-            "hashes array<long>"), "doubled-grams")
-    windows = _repeating(halves, ["half"]).select(
-        "half", *ROW, "first", F.posexplode("hashes").alias("step", "hash"))
-    found = _repeating(windows, ["half", "hash"]).select(
-        *ROW, (F.col("first") + F.col("step")).alias("first"), F.lit(1).alias("windows"))
-    result = with_runs(texts, repeated.unionByName(found), ["first", "windows"], "left")
+        with_runs(bodies.dropDuplicates(ROW), stretches,
+                  ["gram", "whole", "copies", "anchor", "first", "windows"], "inner").mapInArrow(
+            _extend(width), "half long, gram long, whole long, copies long, low int, "
+            "windows int, hashes array<long>"), "doubled-grams")
+    found = _in_all_copies(runs, _repeated_windows(halves))
+    result = with_runs(texts, found, ["first", "windows"], "left")
     kept = texts.schema["kept"].dataType.simpleString()
     return result.mapInArrow(
         _remove(width), f"kept {kept}, kept_text string, n_words long, n_removed long"

@@ -31,23 +31,10 @@ def keyed_texts(docs: DataFrame, text: str, keep: list[Column]) -> DataFrame:
                        body.cast("binary").alias("body"), kept.alias("kept"))
 
 
-def split_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide runs of windows into repeated ones and ones that need a closer look.
-
-    A run whose whole stretch of text occurs more than once is repeated. Of the stretches
-    around one gram that differ, one copy each is returned for comparison; all other runs
-    hold an anchor that occurs nowhere else and drop out.
-    """
-    runs = stored(runs, "runs")
-    stretches = stored(runs.groupBy("gram", "whole").agg(
-        F.count("*").alias("copies"),
-        F.min(F.struct(*ROW, "anchor", "first", "windows")).alias("one")), "stretches")
-    again = stretches.where("copies > 1").select("gram", "whole")
-    repeated = runs.join(again, ["gram", "whole"], "left_semi").select(
-        *ROW, "first", "windows")
-    shared = stretches.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-    open_runs = stretches.join(shared, "gram", "left_semi").select("gram", "one.*")
-    return repeated, open_runs
+def repeating(rows: DataFrame, keys: list[str], weight: str = "1") -> DataFrame:
+    """The rows whose keys occur more than once, each row counted ``weight`` times."""
+    again = rows.groupBy(*keys).agg(F.sum(F.expr(weight)).alias("places")).where("places > 1")
+    return rows.join(again, keys, "left_semi")
 
 
 def compared_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
