@@ -38,7 +38,7 @@ from cairn.operators import sync
 from cairn.plans.state import COLUMN_COMPARE, COLUMN_MERGE_SYNC_SQL, extract_scope
 from cairn.plans.history import OVERWRITTEN, TRACKED
 from cairn.session import new_run_folder
-from cairn.sources.partitions import ServerTables, replace_partitions
+from cairn.sources.partitions import ServerTables, add_partitions
 from cairn.sources.store import TableStore
 from cairn.sources.tables import (COLUMN_HISTORY_SCHEMA, COLUMN_KEY, COLUMN_STATE_SCHEMA,
                                   DATABASE_STATE_SCHEMA, SERVER_REGISTRY_SCHEMA, TABLE_KEY,
@@ -304,7 +304,7 @@ def store_by_server(spark: SparkSession, folder: str, root: str) -> None:
         rows = read_table(spark, folder, table)
         parts = ({name: rows.where(opened), name + CLOSED: rows.where(~opened)}
                  if name in HISTORY_KEYS else {name: rows})
-        jobs += [lambda part=part, rows=rows: replace_partitions(
+        jobs += [lambda part=part, rows=rows: add_partitions(
             rows, f"{root}/{part}", "server_name") for part, rows in parts.items()]
     in_parallel(spark, jobs)
 

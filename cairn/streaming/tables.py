@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -11,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairn.session import new_run_folder
-from cairn.sources.partitions import (finished_folders, folder_exists, replace_partitions,
-                                      written)
+from cairn.sources.partitions import add_partitions, read_partitions, write_exists, written
 
 PART = "table_part"
 
@@ -21,57 +19,44 @@ class FoldedTable:
     """A table stored in partitions, of which a micro-batch replaces only those it has rows for.
 
     ``part`` places a row by its columns and gives a number or a day, so that the rows of one
-    batch fall into few partitions. The folded rows of a batch are written to a folder of its
-    own before Spark puts them in place. If the stream stops in between, the batch is replayed
-    from the checkpoint and the rows in that folder are put in place again.
+    batch fall into few partitions. A batch is one write with the number of the batch. If the
+    stream stops before the write has finished, the batch is replayed from the checkpoint on the
+    table as it was; a batch whose write has finished is not applied again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, part: Column):
         self.spark, self.folder, self.schema = spark, folder.rstrip("/"), schema
         self.part = F.coalesce(part.cast("string"), F.lit("none"))
         self.stored = T.StructType([*schema.fields, T.StructField(PART, T.StringType())])
-        self._done: str | None = None
 
     def exists(self) -> bool:
-        return folder_exists(self.spark, self.folder)
+        return write_exists(self.spark, self.folder)
 
     def _rows(self) -> DataFrame:
-        return (self.spark.read.schema(self.stored).parquet(self.folder) if self.exists()
-                else self.spark.createDataFrame([], self.stored))
+        return read_partitions(self.spark, self.folder, self.stored, PART)
 
     def read(self) -> DataFrame:
         return self._rows().select(self.schema.names)
 
+    def _put(self, rows: DataFrame, number: int) -> None:
+        add_partitions(rows.select(self.schema.names).withColumn(PART, self.part), self.folder,
+                       PART, number)
+
     def fill(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with."""
-        replace_partitions(rows.select(self.schema.names).withColumn(PART, self.part),
-                           self.folder, PART)
+        self._put(rows, 0)
 
     def fold(self, batch: DataFrame, batch_id: int,
              fold: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the rows of the touched partitions by ``fold(stored rows, batch)``."""
-        self._forget_last()
-        folder = f"{self.folder}-batches/{batch_id}"
-        ready = finished_folders(self.spark, f"{folder}/*")
-        if ready:
-            rows = self.spark.read.schema(self.stored).parquet(ready[0])
-        else:
-            # the fold reads the batch more than once, but streaming state is read only here
-            batch = written(batch, new_run_folder(self.spark, "micro-batch"))
-            touched = [r[0] for r in batch.select(self.part).distinct().collect()]
-            stored = self._rows().where(F.col(PART).isin(touched)).select(self.schema.names)
-            ready = [f"{folder}/{uuid.uuid4().hex}"]
-            rows = written(fold(stored, batch).select(self.schema.names)
-                           .withColumn(PART, self.part), ready[0])
-            self._done = ready[0]
-        replace_partitions(rows, self.folder, PART)
-
-    def _forget_last(self) -> None:
-        """Delete the folded rows of this object's last batch, which is in place by now."""
-        if self._done:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._done)
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-            self._done = None
+        number = batch_id + 1
+        if write_exists(self.spark, self.folder, number):
+            return
+        # the fold reads the batch more than once, but streaming state is read only here
+        batch = written(batch, new_run_folder(self.spark, "micro-batch"))
+        touched = [r[0] for r in batch.select(self.part).distinct().collect()]
+        stored = self._rows().where(F.col(PART).isin(touched)).select(self.schema.names)
+        self._put(fold(stored, batch), number)
 
 
 def upsert_batches(table: FoldedTable, keys: list[str]):

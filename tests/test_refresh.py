@@ -132,10 +132,9 @@ def test_delivery_of_some_servers(spark, scale, tmp_path):
     before = files_below(root)
     fleet = refresh.refresh_delivery(spark, root, delivery, refresh.REFRESH_DAY)
     after = files_below(root)
-    others = {f for f in before if not any(f"server_name={n}/" in f for n in sorted(names)[::2])}
-    assert others and all(after.get(f) == before[f] for f in others)
-    closed = {f for f in before if refresh.CLOSED in f}
-    assert closed and all(after.get(f) == before[f] for f in closed)
+    assert before and all(after.get(f) == before[f] for f in before)
+    new = [f for f in after if f not in before and "server_name=" in f]
+    assert new and all(any(f"server_name={n}/" in f for n in sorted(names)[::2]) for f in new)
     whole = TableStore(spark, str(tmp_path / "whole"))
     refresh.seed_store(whole, folder)
     refresh.run_refresh(spark, extracts, whole, refresh.REFRESH_DAY)

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import os
-import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from cairn.plans import history as history_plans
 from cairn.plans import streams
 from cairn.sources.tables import COLUMN_KEY
-from cairn.streaming.tables import PART, FoldedTable, upsert_batches
+from cairn.streaming.tables import FoldedTable, upsert_batches
 from conftest import data_dir
 from oracle import assert_same, duck
 from cairn.plans import logs, documents
@@ -91,28 +90,25 @@ def test_upserts_leave_untouched_parts_alone(spark, tmp_path):
         upsert_batches(table, ["hour_start"])(batch, 1)
         assert {tuple(r) for r in table.read().collect()} == {
             day(1, 1), day(2, 7), day(3, 7), (None, 1)}
-        assert len(before & part_files(folder)) == 2
+        assert before < part_files(folder)
 
 
-def test_stop_while_partitions_are_replaced(spark, tmp_path, monkeypatch):
-    """The replayed batch puts the rows in place that it had folded before the stop."""
+def test_stop_before_a_batch_is_written(spark, tmp_path):
+    """A write that has not finished doesn't count, and the replayed batch is applied once."""
     folder = str(tmp_path / "t")
     schema = spark.range(1).schema
-    table = FoldedTable(spark, folder, schema, F.col("id") % 2)
+    new_table = lambda: FoldedTable(spark, folder, schema, F.col("id") % 2)
+    rows = lambda: sorted(r[0] for r in new_table().read().collect())
     add = lambda stored, batch: stored.unionByName(batch)
-    table.fold(spark.range(4), 0, add)
-
-    def stopped(rows, folder, column):
-        shutil.rmtree(f"{folder}/{PART}=1")  # the old partition is gone, the new one not there
-        raise RuntimeError("made-up stop")
-
-    with monkeypatch.context() as patch:
-        patch.setattr("cairn.streaming.tables.replace_partitions", stopped)
-        with pytest.raises(RuntimeError):
-            table.fold(spark.range(10, 14), 1, add)
-    restarted = FoldedTable(spark, folder, schema, F.col("id") % 2)
-    restarted.fold(spark.range(10, 14), 1, add)
-    assert sorted(r[0] for r in restarted.read().collect()) == [0, 1, 2, 3, 10, 11, 12, 13]
+    new_table().fold(spark.range(4), 0, add)
+    new_table().fold(spark.range(10, 14), 1, add)
+    assert rows() == [0, 1, 2, 3, 10, 11, 12, 13]
+    (last,) = tmp_path.glob("t/*=0000000002-*")
+    (last / "_SUCCESS").unlink()  # as if the stream had stopped during the second batch
+    assert rows() == [0, 1, 2, 3]
+    for _ in range(2):
+        new_table().fold(spark.range(10, 14), 1, add)
+        assert rows() == [0, 1, 2, 3, 10, 11, 12, 13]
 
 
 def test_catalog_history_stream_over_several_batches(spark, tmp_path):
