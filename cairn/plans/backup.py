@@ -1,7 +1,7 @@
 """Table snapshots and database backups as distributed exports.
 
-A snapshot writes each table to every destination folder, replacing the previous
-snapshot there, and reports a manifest counted from what was written. The copy to a
+A snapshot writes each table to every destination folder, where it takes the place of the
+previous one, whose files stay, and reports a manifest counted from what was written. The copy to a
 second destination reads the first destination's files, so the manifest also checks the
 copy. A backup holds all that the catalog stores about each database. It is told by digests
 which databases have changed since the last one, and only their rows are written again.
@@ -35,27 +35,29 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame],
     """Export every table to every destination; returns (table_name, destination,
     row_count) counted from the exported files.
 
-    The tables are computed into the work folder first, so one that fails leaves the previous
-    snapshots as they were. All but the first destination get copies of the first one.
+    Each snapshot is a new folder ``<destination>/<table>/<run>``; ``latest_snapshot`` reads the
+    last one. The tables are computed into the work folder first, so one that fails leaves the
+    previous snapshots as they were. All but the first destination get copies of the first one.
     """
-    labels = list(destinations)
-    first = labels[0]
-    run = new_run_folder(spark, "snapshot")
-    ready = {name: written(df, f"{run}/{name}") for name, df in tables.items()}
-    for name, df in ready.items():
-        df.write.mode("overwrite").parquet(f"{destinations[first]}/{name}")
-    for label in labels[1:]:
-        for name in tables:
-            (spark.read.parquet(f"{destinations[first]}/{name}")
-             .write.mode("overwrite").parquet(f"{destinations[label]}/{name}"))
-    counts = [spark.read.parquet(f"{destinations[label]}/{name}").groupBy()
-              .agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("table_name"), F.lit(label).alias("destination"),
-                      "row_count")
-              for name in tables for label in labels]
+    labels, run = list(destinations), _run_name()
+    work = new_run_folder(spark, "snapshot")
+    source = {name: written(df, f"{work}/{name}") for name, df in tables.items()}
+    counts = []
+    for label in labels:
+        copies = {name: written(df, f"{destinations[label]}/{name}/{run}")
+                  for name, df in source.items()}
+        counts += [df.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(label).alias("destination"), "row_count")
+            for name, df in copies.items()]
+        source = copies if label == labels[0] else source
     return reduce(DataFrame.unionByName, counts)
 
 
+def latest_snapshot(spark: SparkSession, destination: str, name: str) -> DataFrame:
+    """The last finished snapshot of a table in a destination folder."""
+    return spark.read.parquet(finished_folders(spark, f"{destination}/{name}/*")[-1])
+
+
 def table_snapshot_export(spark: SparkSession, folder: str,
                           destinations: dict[str, str] | None = None) -> DataFrame:
     """Snapshot the state, history and project tables to a primary and a copy folder."""

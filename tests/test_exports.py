@@ -42,8 +42,13 @@ def test_failed_snapshot_leaves_the_last_one(spark, tmp_path):
     backup.snapshot_tables(spark, {"a": good, "b": good}, dest).collect()
     with pytest.raises(Exception, match="made-up failure"):
         backup.snapshot_tables(spark, {"a": spark.range(9), "b": bad}, dest)
-    for path in dest.values():
-        assert [spark.read.parquet(f"{path}/{name}").count() for name in "ab"] == [5, 5]
+    sizes = lambda: [backup.latest_snapshot(spark, path, name).count()
+                     for path in dest.values() for name in "ab"]
+    assert sizes() == [5, 5, 5, 5]
+    before = set(tmp_path.rglob("*.parquet"))
+    backup.snapshot_tables(spark, {"a": spark.range(9), "b": good}, dest)
+    assert sizes() == [9, 5, 9, 5]
+    assert before < set(tmp_path.rglob("*.parquet"))  # earlier snapshots are not deleted
 
 
 def same_rows(a, b):
