@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.columns import all_not_null, differs, is_open, open_end, run_date
 from cairn.operators.ordering import running_totals
-from cairn.operators.sync import (fail_on_duplicate_keys, match_columns,
-                                  with_match_columns)
+from cairn.operators.sync import NAME_COLLATION
 
 EFFECTIVE, EXPIRES = "row_effective_date", "row_expiration_date"
 INSERTED, UPDATED, CURRENT = "row_insert_date", "row_update_date", "row_is_current"
@@ -60,62 +59,81 @@ def scd_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked: l
     the result is computed, so write the result before using it twice.
 
     Key columns named in ``ignoring_case`` also match when they differ in case or trailing
-    spaces; versions keep the spelling of the history.
+    spaces; versions keep the spelling of the history. Where open versions of one key are
+    spelled in several ways, it is unclear which one a source row means: they stay as they are
+    and the source row is left out.
 
-    Open versions are shuffled once, to the source rows with their key; closed ones only
-    pass by.
+    Open versions, source rows and current keys are shuffled together by their key, once, and
+    compared inside their group; closed versions only pass by.
     """
     day = run_date(as_of)
     attrs = tracked + overwritten
     may_match = F.coalesce(is_open(EXPIRES) & all_not_null(keys), F.lit(False))
-    on = match_columns(keys, ignoring_case)
-    opened = with_match_columns(history.filter(may_match), ignoring_case)
-    source = with_match_columns(source.select(*keys, *attrs), ignoring_case)
-    joined = opened.join(source.select(*on, F.struct(*attrs).alias("_new")), on, "left")
-    found = F.col("_new").isNotNull()
-    gone = F.lit(False)
+
+    def side(rows, columns, name):
+        return rows.select(*[F.collate(F.col(c), NAME_COLLATION).alias(c) if c in ignoring_case
+                             else F.col(c) for c in columns], F.lit(name).alias("_side"))
+
+    rows = side(history.filter(may_match), history.columns, 0).unionByName(
+        side(source, keys + attrs, 1), allowMissingColumns=True)
     if current is not None:
-        present = with_match_columns(current.select(*keys), ignoring_case).select(
-            *on).distinct().withColumn("_present", F.lit(True))
-        joined = joined.join(present, on, "left")
-        gone = ~found & F.col("_present").isNull()
+        rows = rows.unionByName(side(current, keys, 2),
+                                allowMissingColumns=True)
+    stored, staged = F.col("_side") == 0, F.col("_side") == 1
+    by_key = Window.partitionBy(*keys).orderBy("_side", F.col(sk).asc_nulls_last())
+    whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spelling = {k: F.collate(F.col(k), "UTF8_BINARY") if k in ignoring_case else F.col(k)
+                for k in keys}
+    unclear = F.lit(False)
+    if ignoring_case:
+        spelled = F.when(stored, F.struct(*[spelling[k] for k in ignoring_case]))
+        unclear = F.coalesce(F.min(spelled).over(whole) != F.max(spelled).over(whole),
+                             F.lit(False))
+    joined = rows.withColumns({
+        "_new": F.first(F.when(staged, F.struct(*attrs)), ignorenulls=True).over(whole),
+        "_staged": F.count(F.when(staged, 1)).over(whole),
+        "_known": F.min("_side").over(whole) == 0,
+        "_present": F.max("_side").over(whole) > 0,
+        "_unclear": unclear,
+        "_first": F.row_number().over(by_key) == 1})
+    message = F.concat(F.lit("two source rows share the key "),
+                       F.to_json(F.struct(*[v.alias(k) for k, v in spelling.items()])))
+    joined = joined.filter(F.when((F.col("_staged") > 1) & all_not_null(keys),
+                                  F.raise_error(message)).otherwise(F.lit(True)))
+    found = (F.col("_staged") > 0) & ~F.col("_unclear")
+    gone = F.lit(False) if current is None else ~F.col("_present")
 
     def changed(columns):
         return found & _any([differs(F.col(f"_new.{c}"), F.col(c), True) for c in columns])
 
-    by_key = Window.partitionBy(*on).orderBy(F.col(sk).asc_nulls_last())
-    whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    joined = (joined.withColumn("_close", F.max(changed(tracked)).over(whole))
-              .withColumn("_first", F.row_number().over(by_key) == 1))
+    joined = joined.withColumn("_close", F.max(stored & changed(tracked)).over(whole)).filter(
+        stored | (staged & ~F.col("_known")))
     close = F.col("_close")
     overwrite = ~close & changed(overwritten)
-    stored = {EXPIRES: F.when(close | gone, day), CURRENT: F.when(close, F.lit("N")),
-              UPDATED: F.when(close | overwrite | gone, day),
-              **{c: F.when(overwrite, F.col(f"_new.{c}")) for c in overwritten}}
+    updated = {EXPIRES: F.when(close | gone, day), CURRENT: F.when(close, F.lit("N")),
+               UPDATED: F.when(close | overwrite | gone, day),
+               **{c: F.when(overwrite, F.col(f"_new.{c}")) for c in overwritten}}
     fresh = {EFFECTIVE: day, INSERTED: day, UPDATED: day, EXPIRES: open_end(),
              CURRENT: F.lit("Y")}
 
     def version(values, action):
-        return F.struct(*[values(c).cast(history.schema[c].dataType).alias(c)
-                          for c in history.columns], action.cast("string").alias("_action"))
-
-    def new_version(new):
-        return version(lambda c: fresh[c] if c in fresh else F.col(c) if c in keys
-                       else new(c) if c in attrs else F.lit(None), F.lit("opened"))
+        return F.struct(*[(spelling[c] if c in keys else values(c)).cast(
+            history.schema[c].dataType).alias(c) for c in history.columns],
+            action.cast("string").alias("_action"))
 
-    kept = version(lambda c: stored[c].otherwise(F.col(c)) if c in stored else F.col(c),
+    kept = version(lambda c: updated[c].otherwise(F.col(c)) if c in updated else F.col(c),
                    F.when(close, "closed").when(overwrite, "overwritten").when(gone, "expired"))
-    versions = F.when(close & F.col("_first"),
-                      F.array(kept, new_version(lambda c: F.col(f"_new.{c}"))))
-    merged = joined.select(F.inline(versions.otherwise(F.array(kept))))
-    # every source row passes here, so this is where repeated keys are found
-    added = (fail_on_duplicate_keys(source, on)
-             .join(opened.select(*on), on, "left_anti")
-             .select(F.inline(F.array(new_version(F.col)))))
+    opened = version(lambda c: fresh[c] if c in fresh else F.col(f"_new.{c}") if c in attrs
+                     else F.lit(None), F.lit("opened"))
+    added = version(lambda c: fresh[c] if c in fresh else F.col(c) if c in attrs
+                    else F.lit(None), F.lit("opened"))
+    merged = joined.select(F.inline(
+        F.when(staged, F.array(added)).when(close & F.col("_first"), F.array(kept, opened))
+        .otherwise(F.array(kept))))
     passive = history.filter(~may_match).withColumn("_action", F.lit(None).cast("string"))
     floor = (history if key_floor is None else key_floor).agg(
         F.coalesce(F.max(sk), F.lit(0)).cast("long")).scalar()
-    out = (passive.unionByName(merged).unionByName(added)
+    out = (passive.unionByName(merged)
            .withColumn("_id", F.monotonically_increasing_id() + 1)
            .withColumn(sk, F.when(F.col("_action") == "opened", floor + F.col("_id"))
                        .otherwise(F.col(sk)).cast(history.schema[sk].dataType)).drop("_id"))

@@ -167,12 +167,18 @@ def _merge_columns(store, extracts, as_of, server_type):
     return _write_counted(store, "dim_column", plan, "merge_columns", sync.CHANGES)
 
 
+def _outside(state: DataFrame, extracts) -> DataFrame:
+    """State rows of databases that the extracts do not cover. All others are staged rows."""
+    return state.join(extract_scope(extracts["cat_databases"]),
+                      ["server_name", "database_name"], "left_anti")
+
+
 def _history_tables(store, extracts, as_of, server_type):
     name = "dim_table_history"
     plan = hist.scd_merge(_table(store, name), store.read("stg_dim_table"), TABLE_KEY,
                           TABLE_TRACKED, TABLE_OVERWRITTEN, as_of, "table_sk",
                           with_actions=True, key_floor=_highest_key(store, name),
-                          current=store.read("dim_table"))
+                          current=_outside(store.read("dim_table"), extracts))
     return _write_history(store, name, plan, "history_tables")
 
 
@@ -180,7 +186,8 @@ def _history_columns(store, extracts, as_of, server_type):
     name = "dim_column_history"
     plan = hist.scd_merge(_table(store, name), store.read("stg_dim_column"), COLUMN_KEY,
                           TRACKED, OVERWRITTEN, as_of, "column_sk", with_actions=True,
-                          key_floor=_highest_key(store, name), current=store.read("dim_column"))
+                          key_floor=_highest_key(store, name),
+                          current=_outside(store.read("dim_column"), extracts))
     return _write_history(store, name, plan, "history_columns")
 
 

@@ -107,6 +107,36 @@ def test_scd_merge_rejects_duplicate_keys(spark):
                       "2026-01-02", "column_sk").collect()
 
 
+@pytest.mark.parametrize("ignoring_case", [[], COLUMN_KEY[1:]])
+def test_scd_merge_shuffles_its_rows_once(spark, ignoring_case, tmp_path):
+    spark.createDataFrame([hist_row(1, "a")], COLUMN_HISTORY_SCHEMA).write.parquet(
+        f"{tmp_path}/history")
+    staged(spark, [("a", "int", 1, "N")]).write.parquet(f"{tmp_path}/staged")
+    hist, src = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("history", "staged"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for large tables
+    try:
+        plan = ops.scd_merge(hist, src, COLUMN_KEY, history.TRACKED, history.OVERWRITTEN,
+                             "2026-01-02", "column_sk", current=src,
+                             ignoring_case=ignoring_case)
+        text = plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_scd_merge_leaves_names_of_several_spellings(spark):
+    hist = spark.createDataFrame([hist_row(1, "Id"), hist_row(2, "ID"), hist_row(3, "Name")],
+                                 COLUMN_HISTORY_SCHEMA)
+    src = staged(spark, [("id", "bigint", 1, "N"), ("NAME ", "bigint", 1, "N")])
+    out = by_name(ops.scd_merge(hist, src, COLUMN_KEY, history.TRACKED, history.OVERWRITTEN,
+                                "2026-01-02", "column_sk", ignoring_case=COLUMN_KEY[1:]))
+    assert {name: [r["row_expiration_date"] for r in rows] for name, rows in out.items()
+            if name != "Name"} == {"Id": [OPEN], "ID": [OPEN]}
+    assert sorted(r["data_type"] for r in out["Name"]) == ["bigint", "int"]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_column_scd_merge_properties(spark, scale):
     folder = data_dir(scale)
