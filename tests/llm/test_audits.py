@@ -15,7 +15,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from cairn.llm import queries
+from cairn.llm import queries, token_alignment
 from cairn.llm.vector_forest import near_duplicate_vectors
 
 
@@ -133,6 +133,26 @@ def test_token_alignment(spark, folder, frequent, monkeypatch):
     assert Counter(map(tuple, queries.token_alignment(spark, path).collect())) == want
 
 
+def test_long_link_lists_reach_python_in_pieces(spark, monkeypatch):
+    look_up = token_alignment._look_up
+
+    def strict(*frequent):
+        run = look_up(*frequent)
+
+        def checked(batches):
+            for batch in batches:
+                assert max(map(len, batch["links"].to_pylist())) <= 128
+                yield from run([batch])
+        return checked
+
+    monkeypatch.setattr(token_alignment, "_look_up", strict)
+    sizes = [0, 1, 127, 128, 129, 256, 1000]
+    rows = spark.createDataFrame([(n, list(range(n))) for n in sizes], "n long, links array<long>")
+    found = token_alignment.with_link_counts(rows, frequent=300).collect()
+    assert {(r.n, r.n_best, r.count_sum) for r in found} == {
+        (n, n, sum(sum(i < m for m in sizes) for i in range(n))) for n in sizes}
+
+
 def vector_rows():
     rng = np.random.default_rng(5)
     rows = [[float(x) for x in v] for v in rng.normal(size=(300, 24))]
